@@ -134,3 +134,10 @@ GOLD = _fields(
         ("processed_at", T.TimestampType()),
     ]
 )
+
+# Bronze files: the bronze row plus the UTC fetch date that partitions the folder.
+BRONZE_FILES = _fields([(f.name, f.dataType) for f in BRONZE.fields] + [("fetch_date", T.DateType())])
+
+VEHICLE_EXPORT_ROWS = _fields(
+    [("export_file", T.StringType()), ("position", T.LongType())] + [(c, T.StringType()) for c in VEHICLE_COLUMNS]
+)

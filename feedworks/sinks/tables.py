@@ -90,9 +90,9 @@ def publish(
 
 
 def current(spark: SparkSession, name: str, root: str) -> DataFrame | None:
-    """The current version of a published table, or None if it has none yet."""
-    if spark.catalog.tableExists(name):
-        return spark.table(name)
+    """The current version of a published table under ``root``, or None if
+    it has none yet. The log under ``root`` is authoritative, so tables of
+    the same name under different roots never mix."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{root}/{LOG_DIR}")
     except AnalysisException:

@@ -12,10 +12,6 @@ from pyspark.sql import types as T
 
 from feedworks import schemas
 
-# Line breaks recognised when a text file is split into lines, as Python's
-# universal-newline text mode does: CRLF, LF and a lone CR.
-LINE_BREAK = r"\r\n|\r|\n"
-
 
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or directory. With a schema, only its columns are
@@ -30,40 +26,44 @@ def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> Data
     return df.alias(alias) if alias else df
 
 
-def scan_gzip_jsonl(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    """Read gzipped (or plain) JSON-lines files as one row per line.
+def scan_gzip_jsonl(
+    spark: SparkSession, paths: str | list[str], numbered: bool = True, max_broadcast_files: int = 200_000
+) -> DataFrame:
+    """Read gzipped JSON-lines files as one row per line, streaming each file.
 
     Returns ``feed_file, line_no, received_at, line`` like the decode-lines
-    table: ``line_no`` is 1-based within its file and ``received_at`` is the
-    file's modification time. A gzip file cannot be split, so each file is
-    read whole by one task; numbering the lines inside that task keeps file
-    order exactly without a shuffle. A missing path is an error.
+    table, plus any partition columns of the folder layout. ``received_at``
+    is the file's modification time. A missing path is an error.
+
+    A gzip file cannot be split, so each file is read start to end by one
+    task and ``monotonically_increasing_id`` increases along its lines. With
+    ``numbered=False`` ``line_no`` is that id: it orders the lines of a file
+    exactly but is not 1-based, and the scan stays a single pass. With
+    ``numbered=True`` the first id of every file (one small row per file)
+    is subtracted; that side is broadcast when the listing holds at most
+    ``max_broadcast_files`` files and is shuffle-joined otherwise.
     """
-    raw = spark.read.option("wholetext", True).text(paths)
-    files = raw.select(
+    raw = spark.read.text(paths)
+    extra = [c for c in raw.columns if c != "value"]
+    lines = raw.select(
         F.col("_metadata.file_path").alias("feed_file"),
+        F.monotonically_increasing_id().alias("line_no"),
         F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value"),
-    )
-    parts = files.select(
-        "feed_file",
-        "received_at",
-        F.split(F.col("value"), LINE_BREAK).alias("parts"),
-    )
-    # A final line break ends the last line; it does not start an empty one.
-    lines = parts.select(
-        "feed_file",
-        "received_at",
-        F.when(F.element_at("parts", -1) == "", F.slice("parts", 1, F.size("parts") - 1))
-        .otherwise(F.col("parts"))
-        .alias("parts"),
+        F.col("value").alias("line"),
+        *extra,
     )
-    exploded = lines.select("feed_file", "received_at", F.posexplode("parts").alias("pos", "line"))
-    return exploded.select(
+    if not numbered:
+        return lines
+    firsts = lines.groupBy("feed_file").agg(F.min("line_no").alias("_first"))
+    if len(raw.inputFiles()) <= max_broadcast_files:
+        firsts = F.broadcast(firsts)
+    joined = lines.join(firsts, "feed_file")
+    return joined.select(
         "feed_file",
-        (F.col("pos") + 1).cast("long").alias("line_no"),
+        (F.col("line_no") - F.col("_first") + 1).alias("line_no"),
         "received_at",
         "line",
+        *extra,
     )
 
 
