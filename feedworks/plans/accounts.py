@@ -395,10 +395,11 @@ def login_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field name of the account objects: how many objects carry it,
     how many as JSON null, in how many fetches, first and last seen. Keys
-    come from ``variant_explode``, so names are exact and unknown fields
+    come from casting each object to a map, so names are exact and unknown fields
     appear as soon as the API sends them."""
     e = account_elements(bronze_of_input(spark, tables_dir)).where(F.col("acct").isNotNull())
-    fields = e.select("fetch_id", "fetched_at", F.variant_explode("acct").alias("pos", "field", "value"))
+    as_map = F.try_variant_get("acct", "$", "map<string,variant>")
+    fields = e.select("fetch_id", "fetched_at", F.explode(as_map).alias("field", "value"))
     return fields.groupBy("field").agg(
         F.count(F.lit(1)).alias("n_objects"),
         F.count_if(F.is_variant_null("value")).alias("n_null"),
