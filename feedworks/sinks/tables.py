@@ -109,3 +109,20 @@ def current(spark: SparkSession, name: str, root: str) -> DataFrame | None:
     schema = T.StructType.fromJson(json.loads(row["schema_json"]))
     _register(spark, name, row["path"], row["format"], schema)
     return spark.table(name)
+
+
+def upsert(spark: SparkSession, updates: DataFrame, name: str, root: str, key: list[str]) -> DataFrame:
+    """Replace the rows of ``name`` whose ``key`` appears in ``updates`` and
+    add the others, as a new table version. Keys compare null-safely, so a
+    null key column matches null. Rerunning with the same updates gives the
+    same table, which makes a replayed micro-batch harmless."""
+    existing = current(spark, name, root)
+    if existing is None:
+        return publish(spark, updates, name, root)
+    upd_keys = updates.select(*[F.col(k).alias(f"_u_{k}") for k in key])
+    cond = None
+    for k in key:
+        c = existing[k].eqNullSafe(upd_keys[f"_u_{k}"])
+        cond = c if cond is None else cond & c
+    kept = existing.join(upd_keys, cond, "left_anti")
+    return publish(spark, kept.unionByName(updates.select(*existing.columns)), name, root)
