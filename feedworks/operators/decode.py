@@ -168,7 +168,20 @@ RECORD_COLUMNS = [
 ]
 
 
-def records(lines: DataFrame, shape: str = "any", keep: list[str] | None = None) -> DataFrame:
+def _fault(where: str) -> Column:
+    return F.raise_error(
+        F.concat(
+            F.lit(f"malformed {where}: feed_file "),
+            F.col("feed_file"),
+            F.lit(" line_no "),
+            F.col("line_no").cast("string"),
+        )
+    )
+
+
+def records(
+    lines: DataFrame, shape: str = "any", keep: list[str] | None = None, on_error: str = "drop"
+) -> DataFrame:
     """One row per response record of the feed.
 
     A record is an object line (``element`` 0) or an object element of an
@@ -186,9 +199,15 @@ def records(lines: DataFrame, shape: str = "any", keep: list[str] | None = None)
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
+    if on_error not in ("drop", "fail"):
+        raise ValueError(f"on_error must be 'drop' or 'fail', got {on_error!r}")
     keep = keep or []
     parsed = parse_lines(lines)
     doc, kind = F.col("doc"), F.col("kind")
+    if on_error == "fail":
+        # The check runs inside the scan's stage: the first invalid line a
+        # task meets fails the job, without a separate validation pass.
+        parsed = parsed.where(F.when(kind == "invalid", _fault("line")).isNull())
     as_list = F.array(doc)
     if shape == "any":
         elements = F.when(kind == "array", as_array(doc)).when(kind == "object", as_list)
@@ -260,6 +279,16 @@ def text_records(recs: DataFrame) -> DataFrame:
     return kept.select(*ARRIVAL_ORDER, "Sent_VIN", *text_attributes())
 
 
+def strict_text_records(recs: DataFrame) -> DataFrame:
+    """Text-profile records that fail the job on a malformed record: a
+    ``SearchCriteria`` that is null or not a string, or an object item
+    without ``Variable``. Records without ``SearchCriteria`` or with an
+    empty key are skipped, as in the text profile."""
+    bad = F.col("criteria_kind").isin("null", "number", "other") | has_item_without_variable()
+    checked = recs.where(F.when(bad, _fault("record")).isNull())
+    return text_records(checked)
+
+
 def typed_records(recs: DataFrame) -> DataFrame:
     """Records that the typed profile keeps, typed: ``SearchCriteria`` must be
     a string with a ``VIN:`` marker and a non-empty key after it; ``Results``

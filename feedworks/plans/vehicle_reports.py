@@ -9,6 +9,8 @@ The lookup side of joins is broadcast after a size check.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +29,12 @@ from feedworks.sinks.tables import publish
 MODEL_KEYS = ["Model_Year", "Make", "Model"]
 
 
+def input_tag(tables_dir: str) -> str:
+    """Short digest of an input folder's path, to keep outputs of different
+    inputs apart."""
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def text_vehicles_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_vehicles(decode_lines_of(spark, tables_dir))
 

@@ -42,6 +42,13 @@ def text_vehicles(lines: DataFrame, shape: str = "any") -> DataFrame:
     return decode.vehicle_columns(first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER))
 
 
+def strict_text_vehicles(lines: DataFrame, shape: str = "any") -> DataFrame:
+    """Text profile that fails, naming the feed file and line, on the first
+    malformed line or record it meets instead of dropping it."""
+    recs = decode.strict_text_records(decode.records(lines, shape, on_error="fail"))
+    return decode.vehicle_columns(first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER))
+
+
 def typed_vehicles(lines: DataFrame, shape: str = "any") -> DataFrame:
     """Typed profile: one typed row per ``Sent_VIN``, first record wins."""
     recs = decode.typed_records(decode.records(lines, shape))
@@ -150,6 +157,13 @@ def vehicle_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_vehicles(spark, vehicles, schemas.VEHICLES_TYPED, work_dir(spark, "warehouse"))
 
 
+def vehicle_load_fail_fast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Strict daily load: any malformed line or record aborts the write, so
+    the previous vehicles table stays current and nothing is published."""
+    vehicles = strict_text_vehicles(decode_lines_of(spark, tables_dir))
+    return load_vehicles(spark, vehicles, schemas.VEHICLES_TEXT, work_dir(spark, "warehouse"))
+
+
 def vehicle_typed_load_object_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed profile that reads only lines holding one JSON object."""
     return typed_vehicles(decode_lines_of(spark, tables_dir), shape="object")
