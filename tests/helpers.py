@@ -1,11 +1,14 @@
 """Comparison helpers shared by the tests."""
 
 import math
+from datetime import datetime, timezone
 
 import duckdb
 
 
 def _norm(v):
+    if isinstance(v, datetime) and v.tzinfo is not None:
+        v = v.astimezone(timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
