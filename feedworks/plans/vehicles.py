@@ -22,6 +22,7 @@ from feedworks.functions.text import text_key, typed_key
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
 from feedworks.operators.keyed import any_per_key, first_by_order
+from feedworks.operators.partitioning import spread_if_few
 from feedworks.session import work_dir
 from feedworks.sinks.tables import publish, version_path, write_ndjson
 from feedworks.sources.files import read_decode_lines, scan_ndjson, table_path
@@ -30,7 +31,9 @@ VEHICLES_TABLE = "vehicles"
 
 
 def decode_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_decode_lines(spark, table_path(tables_dir, "decode_lines"))
+    """The decode feed of a folder of tables, spread over all cores when the
+    file has too few splits for the parsing work."""
+    return spread_if_few(read_decode_lines(spark, table_path(tables_dir, "decode_lines")))
 
 
 # ---------------------------------------------------------------- transforms
