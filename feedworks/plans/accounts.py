@@ -417,3 +417,61 @@ def account_value_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     q = F.percentile_approx("marketValueUSD", [0.5, 0.9, 0.99], accuracy)
     out = v.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_values"), q.alias("_q"))
     return out.select("year", "month", "n_values", *[F.col("_q")[i].alias(n) for i, n in enumerate(["p50", "p90", "p99"])])
+
+
+# ---------------------------------------------------------------- anomalies
+
+# A snapshot is compared with the account's snapshots of the previous
+# BASELINE_DAYS days and flagged when it lies ANOMALY_Z standard deviations
+# or more from their mean (or differs at all from a constant history).
+BASELINE_DAYS = 30
+MIN_BASELINE = 5
+ANOMALY_Z = 4.0
+
+
+def value_anomalies(snapshots: DataFrame, spark: SparkSession) -> DataFrame:
+    """Every valued snapshot with its account's trailing baseline and flag.
+
+    Per account and UTC day the count, sum and sum of squares are partial
+    aggregates; the trailing window runs over those daily rows (one per
+    account and day), never over raw snapshots, so a hot account's history
+    is not pulled into one task. Snapshots join their own day's baseline."""
+    v = snapshots.where(F.col("marketValueUSD").isNotNull() & ~F.isnan("marketValueUSD"))
+    v = v.withColumn("_day", F.unix_date(utc_date("processed_at", spark)))
+    daily = v.groupBy("accountId", "_day").agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("marketValueUSD").alias("_s"),
+        F.sum(F.col("marketValueUSD") * F.col("marketValueUSD")).alias("_ss"),
+    )
+    w = Window.partitionBy("accountId").orderBy("_day").rangeBetween(-BASELINE_DAYS, -1)
+    base = daily.select(
+        "accountId", "_day", F.sum("_n").over(w).alias("n"), F.sum("_s").over(w).alias("s"), F.sum("_ss").over(w).alias("ss")
+    )
+    mean = F.col("s") / F.col("n")
+    var = F.greatest(F.col("ss") / F.col("n") - mean * mean, F.lit(0.0))
+    base = base.select("accountId", "_day", F.col("n").alias("baseline_n"), mean.alias("baseline_mean"), F.sqrt(var).alias("baseline_std"))
+    j = v.join(base, ["accountId", "_day"], "left")
+    z = (F.col("marketValueUSD") - F.col("baseline_mean")) / F.col("baseline_std")
+    # Cancellation makes a constant history's deviation tiny but not zero.
+    flat = F.col("baseline_std") <= F.abs(F.col("baseline_mean")) * 1e-9
+    flagged = F.coalesce(F.col("baseline_n") >= MIN_BASELINE, F.lit(False)) & F.when(
+        flat, F.abs(F.col("marketValueUSD") - F.col("baseline_mean")) > F.abs(F.col("baseline_mean")) * 1e-6
+    ).otherwise(F.abs(z) >= ANOMALY_Z)
+    return j.select(
+        "accountId",
+        "fetch_id",
+        "position",
+        F.col("processed_at").alias("fetched_at"),
+        "marketValueUSD",
+        F.coalesce("baseline_n", F.lit(0)).cast("long").alias("baseline_n"),
+        "baseline_mean",
+        "baseline_std",
+        F.when(~flat, z).alias("z_score"),
+        F.coalesce(flagged, F.lit(False)).alias("is_anomaly"),
+    )
+
+
+def account_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots flagged as departing sharply from the account's own last
+    30 days of snapshots."""
+    return value_anomalies(keyed_snapshots(spark, tables_dir), spark).where(F.col("is_anomaly"))
