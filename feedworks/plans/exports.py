@@ -1,4 +1,4 @@
-"""Vehicle files written by the older single-process parser.
+"""Vehicle files written by an older exporter.
 
 Each input row is one whole file: ``.json`` files hold one indented JSON
 array of records, ``.ndjson`` files one record per non-blank line. Both are
