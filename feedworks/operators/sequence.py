@@ -72,3 +72,24 @@ def runs(
         F.lead(order_names[0]).over(per_key).alias("next_start"),
     )
     return out
+
+
+def merge_history(existing: DataFrame | None, fresh: DataFrame, key: list[str]) -> DataFrame:
+    """Merge recomputed versions into a history table: every version of a
+    key present in ``fresh`` is replaced (its open version closed, new ones
+    inserted); other keys keep their rows untouched."""
+    if existing is None:
+        return fresh
+    kept = existing.join(fresh.select(*key).distinct(), key, "left_anti")
+    return kept.unionByName(fresh.select(*existing.columns))
+
+
+def touched_rows(rows: DataFrame, key: list[str], mark: str, high_water) -> DataFrame:
+    """All rows of the keys that have a row beyond ``high_water`` in column
+    ``mark`` (every row when there is no mark yet). Recomputing runs over
+    these keys' whole rows keeps a late row that falls inside an old
+    version correct."""
+    if high_water is None:
+        return rows
+    keys = rows.where(F.col(mark) > F.lit(high_water)).select(*key).distinct()
+    return rows.join(keys, key, "left_semi")

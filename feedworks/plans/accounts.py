@@ -23,7 +23,7 @@ from feedworks import schemas
 from feedworks.functions.json import as_array, parse_json_text
 from feedworks.functions.time import run_stamp, snapshot_name, stamp_literal, utc_date, utc_month, utc_year
 from feedworks.operators.keyed import latest_per_key
-from feedworks.operators.sequence import runs
+from feedworks.operators.sequence import merge_history, runs, touched_rows
 from feedworks.session import work_dir
 from feedworks.sinks.tables import current, publish, write_parquet
 from feedworks.sources.files import read_account_fetches, table_path
@@ -347,8 +347,22 @@ def status_history(snapshots: DataFrame, spark: SparkSession) -> DataFrame:
     )
 
 
+STATUS_HISTORY_TABLE = "account_status_history"
+STATUS_HISTORY_COLUMNS = ["accountId", "status", "type", "valid_from", "valid_to", "n_snapshots"]
+
+
 def account_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return status_history(keyed_snapshots(spark, tables_dir), spark)
+    """Maintain the status history table by merge. Snapshots with a fetch
+    id beyond the table's high-water mark select the accounts to update;
+    their versions are recomputed and merged in as a new table version."""
+    root = layer_root(spark, tables_dir)
+    snaps = keyed_snapshots(spark, tables_dir)
+    existing = current(spark, STATUS_HISTORY_TABLE, root)
+    mark = None if existing is None else existing.agg(F.max("through_fetch_id")).first()[0]
+    fresh = status_history(touched_rows(snaps, ["accountId"], "fetch_id", mark), spark)
+    fresh = fresh.withColumn("through_fetch_id", snaps.select(F.max("fetch_id")).scalar())
+    merged = merge_history(existing, fresh, ["accountId"])
+    return publish(spark, merged, STATUS_HISTORY_TABLE, root).select(*STATUS_HISTORY_COLUMNS)
 
 
 def account_daily_value_change(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -73,3 +73,23 @@ SELECT accountId, number, type, status, marketValueUSD, processed_at AS fetched_
                                ORDER BY processed_at DESC, fetch_id DESC, position ASC) AS rn
   FROM ({SILVER_BY_SNAPSHOT_SQL}) WHERE accountId IS NOT NULL) WHERE rn = 1
 """
+
+# Per field name of the account objects: objects carrying it, those with a
+# JSON null, fetches holding them, first and last fetch time.
+ACCOUNT_FIELD_DRIFT_SQL = f"""
+WITH landed AS (
+  SELECT fetch_id, fetched_at, body::JSON AS doc FROM account_fetches WHERE {_OUTCOME} = 'landed'
+),
+objs AS (
+  SELECT fetch_id, fetched_at, json_extract(doc, '$.accounts[' || i || ']') AS a
+  FROM landed,
+       range(CASE WHEN json_type(doc, '$.accounts') = 'ARRAY' THEN json_array_length(doc, '$.accounts')::BIGINT ELSE 0 END) t(i)
+),
+fields AS (
+  SELECT fetch_id, fetched_at, k AS field, json_type(a, '$."' || k || '"') AS t
+  FROM (SELECT *, unnest(json_keys(a)) AS k FROM objs WHERE json_type(a) = 'OBJECT')
+)
+SELECT field, count(*) AS n_objects, count(*) FILTER (WHERE t = 'NULL') AS n_null,
+       count(DISTINCT fetch_id) AS n_fetches, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+FROM fields GROUP BY field
+"""

@@ -19,12 +19,12 @@ from feedworks.functions.time import batch_date_from_path
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
 from feedworks.operators.keyed import broadcast_if_small
-from feedworks.operators.sequence import runs
+from feedworks.operators.sequence import merge_history, runs, touched_rows
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicles import decode_lines_of, decode_record_facts, text_vehicles
 from feedworks.schemas import ATTRIBUTE_COLUMNS
 from feedworks.session import work_dir
-from feedworks.sinks.tables import publish
+from feedworks.sinks.tables import current, publish
 
 MODEL_KEYS = ["Model_Year", "Make", "Model"]
 
@@ -234,10 +234,9 @@ def vin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def vehicle_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def version_history(recs: DataFrame) -> DataFrame:
     """Every distinct consecutive decode of each VIN as a dated version,
     found with the skew-safe run operator (sliced by landing date)."""
-    recs = kept_text_records(decode_lines_of(spark, tables_dir))
     order = [F.col(c) for c in ARRIVAL_ORDER]
     r = runs(recs, ["Sent_VIN"], order, ARRIVAL_ORDER, ATTRIBUTE_COLUMNS, F.to_date("received_at"))
     return r.select(
@@ -250,6 +249,24 @@ def vehicle_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+VERSION_HISTORY_TABLE = "vehicle_version_history"
+VERSION_HISTORY_COLUMNS = ["Sent_VIN", "version_no", "valid_from", "valid_to", "n_records", *ATTRIBUTE_COLUMNS]
+
+
+def vehicle_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Maintain the version history table by merge: records landed after
+    the table's high-water mark select the VINs whose versions are
+    recomputed and merged in as a new table version."""
+    root = work_dir(spark, "warehouse", "history", input_tag(tables_dir))
+    recs = kept_text_records(decode_lines_of(spark, tables_dir))
+    existing = current(spark, VERSION_HISTORY_TABLE, root)
+    mark = None if existing is None else existing.agg(F.max("through_received_at")).first()[0]
+    fresh = version_history(touched_rows(recs, ["Sent_VIN"], "received_at", mark))
+    fresh = fresh.withColumn("through_received_at", recs.select(F.max("received_at")).scalar())
+    merged = merge_history(existing, fresh, ["Sent_VIN"])
+    return publish(spark, merged, VERSION_HISTORY_TABLE, root).select(*VERSION_HISTORY_COLUMNS)
+
+
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = decode_lines_of(spark, tables_dir)
     per_file = lines.groupBy("feed_file").agg(

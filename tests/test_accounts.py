@@ -75,3 +75,22 @@ def test_land_bronze_twice_lands_nothing_twice(spark):
     root = A.layer_root(spark, d)
     stored = A.read_bronze(spark, f"{root}/bronze")
     assert first == again == stored.count() == stored.select("fetch_id").distinct().count()
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_account_field_drift(spark, folder):
+    df = A.account_field_drift(spark, data_dir(folder))
+    got, want = both(spark, folder, df, S.ACCOUNT_FIELD_DRIFT_SQL)
+    assert got == want
+
+
+def test_status_history_merge_equals_full_recompute(spark):
+    from feedworks.operators.sequence import merge_history, touched_rows
+
+    d = data_dir("odd")
+    snaps = A.keyed_snapshots(spark, d)
+    cut = snaps.approxQuantile("fetch_id", [0.5], 0.0)[0]
+    first = A.status_history(snaps.where(F.col("fetch_id") <= cut), spark)
+    fresh = A.status_history(touched_rows(snaps, ["accountId"], "fetch_id", int(cut)), spark)
+    merged = merge_history(first, fresh, ["accountId"])
+    assert rows_of(merged) == rows_of(A.status_history(snaps, spark))
