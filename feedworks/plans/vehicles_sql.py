@@ -148,3 +148,39 @@ TYPED_VEHICLES_SQL = _vehicles(
     absent_sql="NULL",
     typed=True,
 )
+
+# Distinct VINs per model year, make and model of the text-profile vehicles.
+MODEL_COUNTS_SQL = f"""
+SELECT Model_Year, Make, Model, count(DISTINCT Sent_VIN) AS total_count
+FROM ({TEXT_VEHICLES_SQL}) GROUP BY ALL
+"""
+
+# The ten largest groups; ties by the keys ascending, nulls first.
+TOP_MODELS_SQL = f"""
+SELECT * FROM ({MODEL_COUNTS_SQL})
+ORDER BY total_count DESC, Model_Year ASC NULLS FIRST, Make ASC NULLS FIRST, Model ASC NULLS FIRST
+LIMIT 10
+"""
+
+# Null, empty and filled counts per attribute column of the vehicles.
+ATTRIBUTE_FILL_RATES_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{col}' AS column_name, count(*) FILTER (WHERE {col} IS NULL) AS n_null, "
+    f"count(*) FILTER (WHERE {col} = '') AS n_empty, count(*) FILTER (WHERE {col} <> '') AS n_filled "
+    f"FROM ({TEXT_VEHICLES_SQL})"
+    for _, col in ATTRIBUTES
+)
+
+# Every response record with its position and shape facts.
+DECODE_RECORDS_SQL = f"""
+WITH {RECORDS_SQL}
+SELECT r.feed_file, r.line_no, r.element, r.received_at,
+  CASE WHEN json_type(sc) = 'VARCHAR' THEN json_extract_string(sc, '$') END AS search_criteria,
+  CASE WHEN sc IS NULL THEN 'absent' WHEN json_type(sc) = 'NULL' THEN 'null' WHEN json_type(sc) = 'VARCHAR' THEN 'string'
+       WHEN json_type(sc) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE 'other' END AS criteria_kind,
+  CASE WHEN res IS NULL THEN 'absent' WHEN json_type(res) = 'NULL' THEN 'null' WHEN json_type(res) = 'ARRAY' THEN 'array'
+       ELSE 'other' END AS results_kind,
+  CASE WHEN json_type(res) = 'ARRAY' THEN
+    (SELECT count(*) FROM items i WHERE i.feed_file = r.feed_file AND i.line_no = r.line_no AND i.element = r.element
+       AND i.item_type = 'OBJECT') END AS n_items
+FROM records r
+"""

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from conftest import data_dir
 from feedworks import schemas
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
+from feedworks.plans import vehicles_sql as VS
 from feedworks.plans.vehicles_sql import TEXT_VEHICLES_SQL, TYPED_VEHICLES_SQL
 from helpers import duck_rows, rows_of
 
@@ -95,3 +97,21 @@ def test_feed_file_summary_counts_every_distinct_line(spark):
     lines = V.decode_lines_of(spark, d)
     summary = R.feed_file_summary(spark, d)
     assert summary.agg(F.sum("n_lines")).first()[0] == lines.select("feed_file", "line_no").distinct().count()
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_model_reports_match_sql(spark, folder):
+    d = data_dir(folder)
+    top = R.top_models(spark, d)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW decode_lines AS SELECT * FROM read_parquet('{d}/decode_lines.parquet')")
+    assert [tuple(r) for r in top.collect()] == [tuple(r) for r in con.execute(VS.TOP_MODELS_SQL).fetchall()]
+    fill = R.attribute_fill_rates(spark, d)
+    assert rows_of(fill) == duck_rows(d, ["decode_lines"], VS.ATTRIBUTE_FILL_RATES_SQL, fill.columns)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+def test_decode_records_match_sql(spark, folder):
+    d = data_dir(folder)
+    df = V.decode_records(spark, d)
+    assert rows_of(df) == duck_rows(d, ["decode_lines"], VS.DECODE_RECORDS_SQL, df.columns)
