@@ -25,7 +25,7 @@ from feedworks.operators.keyed import any_per_key, first_by_order
 from feedworks.operators.partitioning import spread_if_few
 from feedworks.session import work_dir
 from feedworks.sinks.tables import publish, version_path, write_ndjson
-from feedworks.sources.files import read_decode_lines, scan_ndjson, table_path
+from feedworks.sources.files import read_decode_lines, scan_gzip_jsonl, scan_ndjson, table_path
 
 VEHICLES_TABLE = "vehicles"
 
@@ -148,6 +148,20 @@ def load_vehicles(
     return publish(spark, loaded, table, root)
 
 
+PROFILES = {"text": (text_vehicles, schemas.VEHICLES_TEXT), "typed": (typed_vehicles, schemas.VEHICLES_TYPED)}
+
+
+def load_vehicle_files(
+    spark: SparkSession, paths: str | list[str], profile: str = "text", table: str = VEHICLES_TABLE
+) -> DataFrame:
+    """Daily load straight from delivered ``.jsonl.gz`` feed files: each
+    file is one arrival, landing at its modification time. Malformed lines
+    and records are dropped; the table is replaced."""
+    parse, schema = PROFILES[profile]
+    lines = spread_if_few(scan_gzip_jsonl(spark, paths))
+    return load_vehicles(spark, parse(lines), schema, work_dir(spark, "warehouse"), table)
+
+
 def vehicle_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily load, text profile: decode feed -> vehicles table."""
     vehicles = text_vehicles(decode_lines_of(spark, tables_dir))

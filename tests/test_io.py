@@ -60,3 +60,26 @@ def test_publish_replaces_and_upsert_merges(spark, scratch):
     upsert(spark, spark.createDataFrame([("k2", 20), (None, 0)], "k string, v int"), "t_io", root, ["k"])
     upsert(spark, spark.createDataFrame([(None, 5)], "k string, v int"), "t_io", root, ["k"])
     assert rows_of(current(spark, "t_io", root)) == sorted([("k1", "1"), ("k2", "20"), (None, "5")], key=repr)
+
+
+def write_feed_files(lines, folder):
+    """Write each feed file's distinct lines as a gzip file whose
+    modification time is the file's landing time."""
+    by_file = {}
+    for r in lines.dropDuplicates(["feed_file", "line_no"]).collect():
+        by_file.setdefault(r["feed_file"], (r["received_at"], []))[1].append((r["line_no"], r["line"]))
+    for name, (landed, rows) in by_file.items():
+        path = f"{folder}/{name.replace('/', '_')}"
+        with gzip.open(path, "wt", encoding="utf-8", newline="\n") as f:
+            f.write("".join(text + "\n" for _, text in sorted(rows)))
+        os.utime(path, (landed.timestamp(), landed.timestamp()))
+
+
+def test_load_from_gzip_files_equals_table_load(spark, scratch):
+    lines = V.decode_lines_of(spark, data_dir("odd"))
+    os.makedirs(f"{scratch}/feed")
+    write_feed_files(lines, f"{scratch}/feed")
+    for profile in ("text", "typed"):
+        loaded = V.load_vehicle_files(spark, f"{scratch}/feed", profile, table=f"vehicles_{profile}_files")
+        parse = V.text_vehicles if profile == "text" else V.typed_vehicles
+        assert rows_of(loaded) == rows_of(parse(lines))
