@@ -14,6 +14,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedworks.functions.json import as_array
 from feedworks.functions.text import strip_unicode, text_key
 from feedworks.functions.time import batch_date_from_path
 from feedworks.operators import decode
@@ -274,8 +275,8 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_distinct("line_no").alias("n_lines"),
         F.min("received_at").alias("first_received_at"),
     )
-    parsed = decode.parse_lines(lines.dropDuplicates(["feed_file", "line_no"]))
-    invalid = parsed.groupBy("feed_file").agg(F.count_if(F.col("kind") == "invalid").alias("n_invalid"))
+    parsed = decode.parse_lines(lines).where(F.col("kind") == "invalid")
+    invalid = parsed.groupBy("feed_file").agg(F.count_distinct("line_no").alias("n_invalid"))
     recs = decode.records(lines).dropDuplicates(POSITION)
     rec_counts = recs.groupBy("feed_file").agg(
         F.count(F.lit(1)).alias("n_records"),
@@ -333,31 +334,27 @@ def decode_record_sample(spark: SparkSession, tables_dir: str, fraction: float =
 
 
 def decode_quarantine_rows(lines: DataFrame) -> DataFrame:
-    """Lines and records the text profile drops as malformed, with the reason."""
-    distinct = lines.dropDuplicates(["feed_file", "line_no"])
-    parsed = decode.parse_lines(distinct)
-    recs = decode.records(distinct, keep=["line"])
-    with_records = recs.select("feed_file", "line_no").distinct()
-    bad_lines = parsed.where(F.col("kind") == "invalid").select(
-        "feed_file", "line_no", F.lit(None).cast("int").alias("element"), F.lit("invalid_json").alias("reason"), "line"
-    )
-    no_records = (
-        parsed.where(F.col("kind") != "invalid")
-        .join(with_records, ["feed_file", "line_no"], "left_anti")
-        .select(
-            "feed_file",
-            "line_no",
-            F.lit(None).cast("int").alias("element"),
-            F.lit("no_records").alias("reason"),
-            "line",
-        )
+    """Lines and records the text profile drops as malformed, with the reason.
+
+    Every rule is decided per line or per record while parsing, so the raw
+    lines are never shuffled; only the quarantined rows, a small share, are
+    deduplicated to count a line delivered twice once."""
+    parsed = decode.parse_lines(lines)
+    kind = F.col("kind")
+    has_object = F.exists(as_array("doc"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
+    line_reason = F.when(kind == "invalid", "invalid_json").when(
+        (kind == "scalar") | ((kind == "array") & ~F.coalesce(has_object, F.lit(False))), "no_records"
     )
+    bad_lines = parsed.select(
+        "feed_file", "line_no", F.lit(None).cast("int").alias("element"), line_reason.alias("reason"), "line"
+    ).where(F.col("reason").isNotNull())
+    recs = decode.records(lines, keep=["line"])
     key_ok = (F.col("criteria_kind") == "string") & text_key("search_criteria").isNotNull()
     reason = F.when(~key_ok, "bad_key").when(decode.has_item_without_variable(), "item_without_variable")
     bad_records = recs.select("feed_file", "line_no", "element", reason.alias("reason"), "line").where(
         F.col("reason").isNotNull()
     )
-    return bad_lines.unionByName(no_records).unionByName(bad_records)
+    return bad_lines.unionByName(bad_records).dropDuplicates(["feed_file", "line_no", "element"])
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -108,7 +108,6 @@ def attributes_long(lines: DataFrame) -> DataFrame:
     recs = decode.records(lines).where(F.col("criteria_kind") == "string")
     recs = recs.withColumn("Sent_VIN", text_key("search_criteria"))
     recs = recs.where(F.col("Sent_VIN").isNotNull() & ~decode.has_item_without_variable())
-    recs = recs.dropDuplicates(POSITION)
     # Index the object items with a string Variable, keep each name's last
     # occurrence (no later item with the same name), then explode.
     named = F.filter("items", lambda i: i["is_object"] & i["variable"].isNotNull())
@@ -123,9 +122,12 @@ def attributes_long(lines: DataFrame) -> DataFrame:
     rows = recs.select("feed_file", "line_no", "element", "Sent_VIN", F.explode(last).alias("x"))
     item = F.col("x.item")
     value = F.when(~item["has_value"], F.lit("")).otherwise(item["value"])
-    return rows.select(
+    out = rows.select(
         "feed_file", "line_no", "element", "Sent_VIN", F.col("x.variable").alias("variable"), value.alias("value")
     )
+    # A line delivered twice yields the same rows; dropping them here ships
+    # narrow rows instead of whole records with their item arrays.
+    return out.dropDuplicates([*POSITION, "variable"])
 
 
 # ---------------------------------------------------------------- loads
