@@ -80,13 +80,15 @@ def top_models_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -
 # ---------------------------------------------------------------- segments
 
 
-def resolved_vehicles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.resolve_lookup_ids(text_vehicles_of(spark, tables_dir), L.body_lookup(spark, tables_dir))
+def resolved_vehicles(spark: SparkSession, tables_dir: str, lookup: DataFrame | None = None) -> DataFrame:
+    lookup = L.body_lookup(spark, tables_dir) if lookup is None else lookup
+    return L.resolve_lookup_ids(text_vehicles_of(spark, tables_dir), lookup)
 
 
 def segment_vehicles(spark: SparkSession, tables_dir: str, null_safe: bool = False) -> DataFrame:
     """Vehicles the segment report keeps, with their lookup segment."""
-    joined = L.segment_join(resolved_vehicles(spark, tables_dir), L.body_lookup(spark, tables_dir), null_safe)
+    lookup = L.body_lookup(spark, tables_dir)
+    joined = L.segment_join(resolved_vehicles(spark, tables_dir, lookup), lookup, null_safe)
     return joined.where(L.segment_filter())
 
 
@@ -124,7 +126,7 @@ def lookup_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles assigned to every lookup row by the plain-equality join,
     zero for unused rows (the lookup is the small, preserved side)."""
     lk = L.body_lookup(spark, tables_dir)
-    v = resolved_vehicles(spark, tables_dir)
+    v = resolved_vehicles(spark, tables_dir, lk)
     per_pair = v.where(F.col("Vehicle_Type_ID").isNotNull() & F.col("Body_Class_ID").isNotNull()).groupBy(
         "Vehicle_Type_ID", "Body_Class_ID"
     ).agg(F.count_distinct("Sent_VIN").alias("n_vehicles"))
