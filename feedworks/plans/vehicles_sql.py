@@ -184,3 +184,30 @@ SELECT r.feed_file, r.line_no, r.element, r.received_at,
        AND i.item_type = 'OBJECT') END AS n_items
 FROM records r
 """
+
+# Label to lookup ID: digit-only labels are their own ID; otherwise the ID
+# whose lookup label matches after upper-casing and keeping only A-Z, 0-9.
+def _resolve(col: str, label_col: str, id_col: str) -> str:
+    norm = f"NULLIF(regexp_replace(upper({{x}}), '[^A-Z0-9]', '', 'g'), '')"
+    return (
+        f"CASE WHEN regexp_full_match(v.{col}, '[0-9]+') THEN TRY_CAST(v.{col} AS BIGINT) ELSE "
+        f"(SELECT min(l.{id_col}) FROM body_lookup l WHERE {norm.format(x='l.' + label_col)} = "
+        f"{norm.format(x='v.' + col)}) END"
+    )
+
+
+# Distinct VINs per level-1 segment, after resolving labels, the inner join
+# on both IDs and the exclusions. Needs a view body_lookup of typed rows.
+SEGMENT_COUNTS_SQL = f"""
+WITH v AS ({TEXT_VEHICLES_SQL}),
+r AS (
+  SELECT v.Sent_VIN, {_resolve("Vehicle_Type_ID", "Vehicle_Type", "Vehicle_Type_ID")} AS t,
+         {_resolve("Body_Class_ID", "Body_Class", "Body_Class_ID")} AS b
+  FROM v
+)
+SELECT l.LX_BodyClass_lvl1 AS bodysegment, count(DISTINCT r.Sent_VIN) AS total_count
+FROM r JOIN body_lookup l ON r.t = l.Vehicle_Type_ID AND r.b = l.Body_Class_ID
+WHERE l.LX_BodyClass_lvl1 NOT IN ('MOTORCYCLE', 'BUS')
+  AND NOT (l.LX_BodyClass_lvl1 = 'PASSENGER CAR' AND l.LX_BodyClass_lvl2 = 'CONVERTIBLE')
+GROUP BY 1
+"""

@@ -115,3 +115,21 @@ def test_decode_records_match_sql(spark, folder):
     d = data_dir(folder)
     df = V.decode_records(spark, d)
     assert rows_of(df) == duck_rows(d, ["decode_lines"], VS.DECODE_RECORDS_SQL, df.columns)
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001", "sf0.01"])
+def test_segment_counts_match_sql(spark, folder, scratch):
+    d = data_dir(folder)
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW decode_lines AS SELECT * FROM read_parquet('{d}/decode_lines.parquet')")
+    text = [r[0] for r in con.execute(
+        f"SELECT line FROM read_parquet('{d}/body_class_csv.parquet') ORDER BY line_no").fetchall()]
+    with open(f"{scratch}/lookup.csv", "w", encoding="utf-8") as f:
+        f.write("\n".join(text) + "\n")
+    con.execute(
+        f"CREATE VIEW body_lookup AS SELECT * FROM read_csv('{scratch}/lookup.csv', header=true, quote='\"', "
+        "types={'Vehicle_Type_ID': 'BIGINT', 'Body_Class_ID': 'BIGINT', 'Incomplete_Chassis': 'BOOLEAN'})"
+    )
+    want = sorted((tuple(r) for r in con.execute(VS.SEGMENT_COUNTS_SQL).fetchall()), key=repr)
+    got = sorted((tuple(r) for r in R.segment_counts(spark, d).collect()), key=repr)
+    assert got == want and len(got) > 0
