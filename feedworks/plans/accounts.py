@@ -175,16 +175,20 @@ def bronze_of_input(spark: SparkSession, tables_dir: str) -> DataFrame:
     return bronze_rows(fetches_of(spark, tables_dir), spark).drop("fetch_date")
 
 
-def rebuild_silver(spark: SparkSession, bronze: DataFrame, silver_dir: str, stamp: datetime) -> DataFrame:
-    """Replace the silver folder with Parquet built from ``bronze``."""
-    write_parquet(to_silver(bronze, spark, stamp), silver_dir, mode="overwrite")
-    return spark.read.parquet(silver_dir)
+SILVER_TABLE = "silver_accounts"
+GOLD_TABLE = "gold_account_months"
+
+
+def rebuild_silver(spark: SparkSession, bronze: DataFrame, root: str, stamp: datetime) -> DataFrame:
+    """Replace silver with Parquet built from ``bronze``: a new version
+    folder under ``root`` becomes current; earlier versions stay intact."""
+    return publish(spark, to_silver(bronze, spark, stamp), SILVER_TABLE, root)
 
 
 def silver_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = layer_root(spark, tables_dir)
     land_bronze_rows(spark, fetches_of(spark, tables_dir), f"{root}/bronze")
-    return rebuild_silver(spark, read_bronze(spark, f"{root}/bronze"), f"{root}/silver", run_stamp())
+    return rebuild_silver(spark, read_bronze(spark, f"{root}/bronze"), root, run_stamp())
 
 
 def silver_accounts_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,18 +231,18 @@ def to_gold(silver: DataFrame, stamp: datetime | None = None) -> DataFrame:
     )
 
 
-def rebuild_gold(spark: SparkSession, silver: DataFrame, gold_dir: str, stamp: datetime) -> DataFrame:
-    """Replace the gold folder with Parquet sorted by year, month, accountId."""
+def rebuild_gold(spark: SparkSession, silver: DataFrame, root: str, stamp: datetime) -> DataFrame:
+    """Replace gold with Parquet sorted by year, month, accountId, as a new
+    current version under ``root``."""
     gold = to_gold(silver, stamp).orderBy("year", "month", "accountId")
-    write_parquet(gold, gold_dir, mode="overwrite")
-    return spark.read.parquet(gold_dir)
+    return publish(spark, gold, GOLD_TABLE, root)
 
 
 def gold_account_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     stamp = run_stamp()
     root = layer_root(spark, tables_dir)
     silver = to_silver(bronze_of_input(spark, tables_dir), spark, stamp)
-    return rebuild_gold(spark, silver, f"{root}/gold", stamp)
+    return rebuild_gold(spark, silver, root, stamp)
 
 
 def gold_account_table(spark: SparkSession, tables_dir: str, output_table: str | None = "gold_accounts") -> DataFrame:
@@ -257,8 +261,8 @@ def accounts_daily_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     stamp = run_stamp()
     root = layer_root(spark, tables_dir)
     land_bronze_rows(spark, fetches_of(spark, tables_dir), f"{root}/bronze")
-    silver = rebuild_silver(spark, read_bronze(spark, f"{root}/bronze"), f"{root}/silver", stamp)
-    return rebuild_gold(spark, silver, f"{root}/gold", stamp)
+    silver = rebuild_silver(spark, read_bronze(spark, f"{root}/bronze"), root, stamp)
+    return rebuild_gold(spark, silver, root, stamp)
 
 
 def snapshot_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

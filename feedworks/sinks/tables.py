@@ -40,7 +40,7 @@ def write_ndjson(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def write_parquet(
-    df: DataFrame, path: str, mode: str = "overwrite", partition_by: list[str] | None = None
+    df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None
 ) -> None:
     w = df.write.mode(mode)
     if partition_by:
