@@ -289,16 +289,17 @@ def strict_text_records(recs: DataFrame) -> DataFrame:
     return text_records(checked)
 
 
-def typed_records(recs: DataFrame) -> DataFrame:
+def typed_records(recs: DataFrame, on_error: str = "drop") -> DataFrame:
     """Records that the typed profile keeps, typed: ``SearchCriteria`` must be
     a string with a ``VIN:`` marker and a non-empty key after it; ``Results``
-    must be absent or an array of objects only."""
-    keyed = recs.where(F.col("criteria_kind") == "string").withColumn("Sent_VIN", typed_key("search_criteria"))
-    kept = keyed.where(
-        F.col("Sent_VIN").isNotNull()
-        & F.col("results_kind").isin("absent", "array")
-        & ~has_non_object_item()
-    )
+    must be absent or an array of objects only. With ``on_error="fail"`` a
+    record breaking these rules fails the job instead of being dropped."""
+    key = F.when(F.col("criteria_kind") == "string", typed_key("search_criteria"))
+    ok = key.isNotNull() & F.col("results_kind").isin("absent", "array") & ~has_non_object_item()
+    ok = F.coalesce(ok, F.lit(False))
+    if on_error == "fail":
+        recs = recs.where(F.when(~ok, _fault("record")).isNull())
+    kept = recs.withColumn("Sent_VIN", key).where(ok)
     return kept.select(*ARRIVAL_ORDER, "Sent_VIN", *typed_attributes())
 
 

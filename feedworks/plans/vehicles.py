@@ -52,9 +52,10 @@ def strict_text_vehicles(lines: DataFrame, shape: str = "any") -> DataFrame:
     return decode.vehicle_columns(first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER))
 
 
-def typed_vehicles(lines: DataFrame, shape: str = "any") -> DataFrame:
-    """Typed profile: one typed row per ``Sent_VIN``, first record wins."""
-    recs = decode.typed_records(decode.records(lines, shape))
+def typed_vehicles(lines: DataFrame, shape: str = "any", on_error: str = "drop") -> DataFrame:
+    """Typed profile: one typed row per ``Sent_VIN``, first record wins.
+    ``on_error="fail"`` fails on the first line or record it would drop."""
+    recs = decode.typed_records(decode.records(lines, shape, on_error=on_error), on_error)
     return decode.vehicle_columns(first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER))
 
 

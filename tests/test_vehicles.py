@@ -133,3 +133,12 @@ def test_segment_counts_match_sql(spark, folder, scratch):
     want = sorted((tuple(r) for r in con.execute(VS.SEGMENT_COUNTS_SQL).fetchall()), key=repr)
     got = sorted((tuple(r) for r in R.segment_counts(spark, d).collect()), key=repr)
     assert got == want and len(got) > 0
+
+
+def test_typed_profile_fail_mode(spark):
+    good = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[{"Variable":"Model Year","Value":"2020"}]}'])
+    assert [(r["Sent_VIN"], r["Model_Year"]) for r in V.typed_vehicles(good, on_error="fail").collect()] == [("A", 2020)]
+    bad = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[]}', '{"SearchCriteria":"K1"}'])
+    assert [r["Sent_VIN"] for r in V.typed_vehicles(bad).collect()] == ["A"]
+    with pytest.raises(Exception, match=r"line_no 2"):
+        V.typed_vehicles(bad, on_error="fail").collect()
