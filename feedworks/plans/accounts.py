@@ -375,7 +375,8 @@ def account_daily_value_change(spark: SparkSession, tables_dir: str) -> DataFram
     runs over one row per account and day, never over raw snapshots."""
     s = keyed_snapshots(spark, tables_dir).withColumn("day", utc_date("processed_at", spark))
     days = s.groupBy("accountId", "day").agg(
-        F.max_by("marketValueUSD", F.struct(*snapshot_order())).alias("day_value"),
+        # last row of the day: greatest fetch time, then fetch id, then position
+        F.max_by("marketValueUSD", F.struct("processed_at", "fetch_id", "position")).alias("day_value"),
         F.count(F.lit(1)).alias("n_snapshots"),
     )
     w = Window.partitionBy("accountId").orderBy("day")

@@ -93,3 +93,68 @@ SELECT field, count(*) AS n_objects, count(*) FILTER (WHERE t = 'NULL') AS n_nul
        count(DISTINCT fetch_id) AS n_fetches, min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
 FROM fields GROUP BY field
 """
+
+# Landed payloads under their UTC snapshot names.
+LAND_BRONZE_SQL = f"""
+SELECT fetch_id, 'accounts_raw_' || strftime(fetched_at, '%Y%m%dT%H%M%S%f') AS snapshot, fetched_at, body AS payload
+FROM account_fetches WHERE {_OUTCOME} = 'landed'
+"""
+
+# Account elements dropped by silver, with the missing required fields.
+_ELEMENTS_SQL = SILVER_BY_SNAPSHOT_SQL.split("SELECT fetch_id, position, type, number, status, isPrimary")[0]
+SILVER_REJECTS_SQL = f"""
+{_ELEMENTS_SQL}
+SELECT fetch_id, position, accountId,
+       concat_ws(',', CASE WHEN number IS NULL THEN 'number' END, CASE WHEN type IS NULL THEN 'type' END,
+                 CASE WHEN status IS NULL THEN 'status' END) AS missing
+FROM typed WHERE number IS NULL OR type IS NULL OR status IS NULL
+"""
+
+# Each account's monthly total beside its month's total and its share.
+GOLD_MONTH_SHARE_SQL = f"""
+WITH t AS ({SNAPSHOT_MONTH_TOTALS_SQL})
+SELECT accountId, year, month, total_market_value,
+       CAST(sum(total_market_value) OVER (PARTITION BY year, month) AS DECIMAL(38, 2)) AS month_total,
+       CASE WHEN sum(total_market_value) OVER (PARTITION BY year, month) <> 0
+            THEN total_market_value::DOUBLE / (sum(total_market_value) OVER (PARTITION BY year, month))::DOUBLE END AS share
+FROM t
+"""
+
+_KEYED = f"(SELECT * FROM ({SILVER_BY_SNAPSHOT_SQL}) WHERE accountId IS NOT NULL)"
+
+# Value at the last snapshot of each account and month.
+ACCOUNT_MONTH_END_VALUE_SQL = f"""
+SELECT accountId, year, month, processed_at AS as_of, marketValueUSD AS market_value FROM (
+  SELECT *, row_number() OVER (PARTITION BY accountId, year, month
+                               ORDER BY processed_at DESC, fetch_id DESC, position ASC) AS rn FROM {_KEYED})
+WHERE rn = 1
+"""
+
+# Day-end value per account and change since the previous day with a snapshot.
+ACCOUNT_DAILY_VALUE_CHANGE_SQL = f"""
+WITH d AS (
+  SELECT accountId, date AS day, count(*) AS n_snapshots,
+         arg_max_null(marketValueUSD, (processed_at, fetch_id, position)) AS day_value
+  FROM {_KEYED} GROUP BY accountId, date
+)
+SELECT accountId, day, day_value, lag(day) OVER w AS prev_day, day_value - lag(day_value) OVER w AS change, n_snapshots
+FROM d WINDOW w AS (PARTITION BY accountId ORDER BY day)
+"""
+
+# Per login: fetches, landed fetches, last landing, distinct accounts seen.
+LOGIN_FETCH_SUMMARY_SQL = f"""
+WITH f AS (SELECT *, {_OUTCOME} AS outcome FROM account_fetches),
+a AS (
+  SELECT f.login_id, count(DISTINCT s.accountId) AS n_accounts
+  FROM {_KEYED} s JOIN f USING (fetch_id) GROUP BY f.login_id
+)
+SELECT f.login_id, count(*) AS n_fetches, count(*) FILTER (WHERE outcome = 'landed') AS n_landed,
+       max(fetched_at) FILTER (WHERE outcome = 'landed') AS last_landed_at, coalesce(any_value(a.n_accounts), 0) AS n_accounts
+FROM f LEFT JOIN a USING (login_id) GROUP BY f.login_id
+"""
+
+# Fetch outcomes per UTC hour of fetch time.
+FETCH_OUTCOMES_HOURLY_SQL = f"""
+SELECT date_trunc('hour', fetched_at) AS window_start, {_OUTCOME} AS outcome, count(*) AS n_fetches
+FROM account_fetches GROUP BY ALL
+"""

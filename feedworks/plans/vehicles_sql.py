@@ -211,3 +211,64 @@ WHERE l.LX_BodyClass_lvl1 NOT IN ('MOTORCYCLE', 'BUS')
   AND NOT (l.LX_BodyClass_lvl1 = 'PASSENGER CAR' AND l.LX_BodyClass_lvl2 = 'CONVERTIBLE')
 GROUP BY 1
 """
+
+# Records kept by the text profile's rules, before deduplication by VIN.
+TEXT_RECORDS_SQL = TEXT_VEHICLES_SQL.replace(
+    f"SELECT {', '.join(_VEHICLE_COLUMNS)} FROM ranked WHERE pick = 1",
+    "SELECT * FROM pivoted",
+)
+
+# Per VIN: first and last landing, records and files.
+VIN_FIRST_SEEN_SQL = f"""
+SELECT Sent_VIN, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(*) AS n_records, count(DISTINCT feed_file) AS n_files
+FROM ({TEXT_RECORDS_SQL}) GROUP BY Sent_VIN
+"""
+
+_TUPLE = "(" + ", ".join(c for _, c in ATTRIBUTES) + ")"
+
+# VINs with two or more records and their number of distinct attribute tuples.
+VIN_CONFLICTS_SQL = f"""
+SELECT Sent_VIN, count(*) AS n_records, count(DISTINCT {_TUPLE}) AS n_versions,
+       count(DISTINCT {_TUPLE}) > 1 AS first_differs
+FROM ({TEXT_RECORDS_SQL}) GROUP BY Sent_VIN HAVING count(*) >= 2
+"""
+
+# VINs holding at least one percent of all kept records, with exact counts.
+FREQUENT_VINS_SQL = f"""
+WITH c AS (SELECT Sent_VIN, count(*) AS est_count FROM ({TEXT_RECORDS_SQL}) GROUP BY Sent_VIN),
+t AS (SELECT sum(est_count) AS n_total FROM c)
+SELECT Sent_VIN, est_count, n_total FROM c, t WHERE est_count >= 0.01 * n_total
+"""
+
+# Runs of equal attribute tuples per VIN in arrival order.
+VEHICLE_VERSION_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, lag({_TUPLE}) OVER (PARTITION BY Sent_VIN ORDER BY received_at, feed_file, line_no, element) AS prev_t
+  FROM ({TEXT_RECORDS_SQL})
+),
+s AS (
+  SELECT *, sum(CASE WHEN prev_t IS NOT DISTINCT FROM {_TUPLE} THEN 0 ELSE 1 END)
+              OVER (PARTITION BY Sent_VIN ORDER BY received_at, feed_file, line_no, element) AS version_no
+  FROM r
+),
+v AS (
+  SELECT Sent_VIN, version_no, min(received_at) AS valid_from, count(*) AS n_records,
+         {", ".join(f"any_value({c}) AS {c}" for _, c in ATTRIBUTES)}
+  FROM s GROUP BY Sent_VIN, version_no
+)
+SELECT Sent_VIN, version_no::INTEGER AS version_no, valid_from,
+       lead(valid_from) OVER (PARTITION BY Sent_VIN ORDER BY version_no) AS valid_to,
+       n_records, {", ".join(c for _, c in ATTRIBUTES)}
+FROM v
+"""
+
+# Lines, files and late lines per UTC landing hour.
+FEED_ARRIVAL_HOURLY_SQL = """
+SELECT date_trunc('hour', received_at) AS window_start, count(*) AS n_lines, count(DISTINCT feed_file) AS n_files,
+       count(*) FILTER (WHERE CAST(received_at AS DATE) >
+         TRY_CAST(regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 2) || '-' ||
+                  regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 3) || '-' ||
+                  regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 4) AS DATE)) AS n_late_lines
+FROM decode_lines GROUP BY ALL
+"""
