@@ -272,3 +272,109 @@ SELECT date_trunc('hour', received_at) AS window_start, count(*) AS n_lines, cou
                   regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 4) AS DATE)) AS n_late_lines
 FROM decode_lines GROUP BY ALL
 """
+
+# The lookup parsed from its CSV lines: fields split on commas outside double
+# quotes, quotes removed and doubled quotes unescaped, empty fields null.
+_FIELD = "NULLIF(regexp_replace(regexp_replace(f[{i}], '^\"(.*)\"$', '\\1'), '\"\"', '\"', 'g'), '')"
+BODY_LOOKUP_SQL = f"""
+SELECT TRY_CAST({_FIELD.format(i=1)} AS BIGINT) AS Vehicle_Type_ID, {_FIELD.format(i=2)} AS Vehicle_Type,
+       TRY_CAST({_FIELD.format(i=3)} AS BIGINT) AS Body_Class_ID, {_FIELD.format(i=4)} AS Body_Class,
+       {_FIELD.format(i=5)} AS LX_BodyClass_lvl1, {_FIELD.format(i=6)} AS LX_BodyClass_lvl2,
+       TRY_CAST({_FIELD.format(i=7)} AS BOOLEAN) AS Incomplete_Chassis
+FROM (SELECT regexp_extract_all(line || ',', '("(?:[^"]|"")*"|[^,]*),', 1) AS f
+      FROM body_class_csv WHERE line_no > 1)
+"""
+
+_NORM = "NULLIF(regexp_replace(upper({x}), '[^A-Z0-9]', '', 'g'), '')"
+
+
+def _resolved(col: str, label_col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(v.{col}, '[0-9]+') THEN TRY_CAST(v.{col} AS BIGINT) ELSE "
+        f"(SELECT min(l.{col}) FROM lk l WHERE {_NORM.format(x='l.' + label_col)} = {_NORM.format(x='v.' + col)}) END"
+    )
+
+
+# Text-profile vehicles with both label columns resolved to lookup IDs.
+RESOLVED_SQL = f"""
+lk AS ({BODY_LOOKUP_SQL}),
+v AS ({TEXT_VEHICLES_SQL}),
+rv AS (
+  SELECT v.* REPLACE ({_resolved("Vehicle_Type_ID", "Vehicle_Type")} AS Vehicle_Type_ID,
+                      {_resolved("Body_Class_ID", "Body_Class")} AS Body_Class_ID)
+  FROM v
+)
+"""
+
+
+def _segment_rows(null_safe: bool) -> str:
+    body = "rv.Body_Class_ID IS NOT DISTINCT FROM lk.Body_Class_ID" if null_safe else "rv.Body_Class_ID = lk.Body_Class_ID"
+    return f"""
+kept AS (
+  SELECT rv.*, lk.LX_BodyClass_lvl1, lk.LX_BodyClass_lvl2 FROM rv JOIN lk
+    ON rv.Vehicle_Type_ID = lk.Vehicle_Type_ID AND {body}
+  WHERE lk.LX_BodyClass_lvl1 NOT IN ('MOTORCYCLE', 'BUS')
+    AND NOT (lk.LX_BodyClass_lvl1 = 'PASSENGER CAR' AND lk.LX_BodyClass_lvl2 = 'CONVERTIBLE')
+)
+"""
+
+
+# Segment report from the table's own lookup lines.
+SEGMENT_COUNTS_FROM_LINES_SQL = f"""
+WITH {RESOLVED_SQL}, {_segment_rows(False)}
+SELECT LX_BodyClass_lvl1 AS bodysegment, count(DISTINCT Sent_VIN) AS total_count FROM kept GROUP BY 1
+"""
+
+# Segment report where a vehicle without a body class matches its type's default row.
+SEGMENT_COUNTS_NULL_SAFE_SQL = f"""
+WITH {RESOLVED_SQL}, {_segment_rows(True)}
+SELECT LX_BodyClass_lvl1 AS bodysegment, count(DISTINCT Sent_VIN) AS total_count FROM kept GROUP BY 1
+"""
+
+# Distinct VINs per segment and model year.
+SEGMENT_YEAR_COUNTS_SQL = f"""
+WITH {RESOLVED_SQL}, {_segment_rows(False)}
+SELECT LX_BodyClass_lvl1 AS bodysegment, Model_Year, count(DISTINCT Sent_VIN) AS total_count FROM kept GROUP BY 1, 2
+"""
+
+# Price statistics per segment over usable prices.
+PRICE_BY_SEGMENT_SQL = f"""
+WITH {RESOLVED_SQL}, {_segment_rows(False)},
+p AS (
+  SELECT LX_BodyClass_lvl1 AS bodysegment,
+    CASE WHEN regexp_full_match(trim(Base_Price, {WS}), '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+         THEN TRY_CAST(trim(Base_Price, {WS}) AS DOUBLE) END AS price
+  FROM kept
+),
+q AS (SELECT bodysegment, CASE WHEN isfinite(price) THEN price END AS price FROM p)
+SELECT bodysegment, count(price) AS n_priced, min(price) AS min_price, max(price) AS max_price, avg(price) AS avg_price
+FROM q GROUP BY 1
+"""
+
+# Vehicles matched to every lookup row by plain equality of both IDs.
+LOOKUP_MATCH_COUNTS_SQL = f"""
+WITH {RESOLVED_SQL}
+SELECT lk.Vehicle_Type_ID, lk.Body_Class_ID, lk.LX_BodyClass_lvl1, lk.LX_BodyClass_lvl2,
+       count(DISTINCT rv.Sent_VIN) AS n_vehicles
+FROM lk LEFT JOIN rv ON rv.Vehicle_Type_ID = lk.Vehicle_Type_ID AND rv.Body_Class_ID = lk.Body_Class_ID
+GROUP BY ALL
+"""
+
+# Every distinct label of the two ID columns with its resolved ID and use count.
+BODY_LABEL_RESOLUTION_SQL = f"""
+WITH lk AS ({BODY_LOOKUP_SQL}), v AS ({TEXT_VEHICLES_SQL}),
+labels AS (
+  SELECT 'Vehicle_Type_ID' AS source_column, Vehicle_Type_ID AS label, count(*) AS n_vehicles FROM v
+  WHERE Vehicle_Type_ID IS NOT NULL GROUP BY 2
+  UNION ALL
+  SELECT 'Body_Class_ID', Body_Class_ID, count(*) FROM v WHERE Body_Class_ID IS NOT NULL GROUP BY 2
+)
+SELECT source_column, label,
+  CASE WHEN regexp_full_match(label, '[0-9]+') THEN TRY_CAST(label AS BIGINT)
+       WHEN source_column = 'Vehicle_Type_ID' THEN
+         (SELECT min(l.Vehicle_Type_ID) FROM lk l WHERE {_NORM.format(x='l.Vehicle_Type')} = {_NORM.format(x='label')})
+       ELSE (SELECT min(l.Body_Class_ID) FROM lk l WHERE {_NORM.format(x='l.Body_Class')} = {_NORM.format(x='label')})
+  END AS resolved_id,
+  n_vehicles
+FROM labels
+"""

@@ -5,6 +5,7 @@ import pytest
 from conftest import data_dir
 from feedworks.plans import accounts as A
 from feedworks.plans import accounts_sql as AS
+from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles_sql as VS
 from helpers import duck_rows, rows_of
@@ -34,3 +35,25 @@ def test_report_matches_sql(spark, name, folder):
     d = data_dir(folder)
     df = fn(spark, d)
     assert rows_of(df) == duck_rows(d, [table], sql, df.columns)
+
+
+
+
+LOOKUP_CASES = {
+    "body_lookup": (lambda s, d: L.body_lookup(s, d), VS.BODY_LOOKUP_SQL),
+    "segment_counts": (R.segment_counts, VS.SEGMENT_COUNTS_FROM_LINES_SQL),
+    "segment_counts_null_safe": (R.segment_counts_null_safe, VS.SEGMENT_COUNTS_NULL_SAFE_SQL),
+    "segment_year_counts": (R.segment_year_counts, VS.SEGMENT_YEAR_COUNTS_SQL),
+    "price_by_segment": (R.price_by_segment, VS.PRICE_BY_SEGMENT_SQL),
+    "lookup_match_counts": (R.lookup_match_counts, VS.LOOKUP_MATCH_COUNTS_SQL),
+    "body_label_resolution": (R.body_label_resolution, VS.BODY_LABEL_RESOLUTION_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.001"])
+@pytest.mark.parametrize("name", sorted(LOOKUP_CASES))
+def test_lookup_report_matches_sql(spark, name, folder):
+    fn, sql = LOOKUP_CASES[name]
+    d = data_dir(folder)
+    df = fn(spark, d)
+    assert rows_of(df) == duck_rows(d, ["decode_lines", "body_class_csv"], sql, df.columns)
