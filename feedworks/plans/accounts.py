@@ -336,9 +336,10 @@ def account_month_end_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def status_history(snapshots: DataFrame, spark: SparkSession) -> DataFrame:
-    order = [F.col("processed_at"), F.col("fetch_id"), -F.col("position")]
+    # fetch order: fetch time, then fetch id, then position in the payload
+    order = [F.col("processed_at"), F.col("fetch_id"), F.col("position")]
     r = runs(
-        snapshots, ["accountId"], order, ["fetched_at", "fetch_id", "_neg_pos"], ["status", "type"],
+        snapshots, ["accountId"], order, ["fetched_at", "fetch_id", "_pos"], ["status", "type"],
         utc_date("processed_at", spark),
     )
     return r.select(

@@ -158,3 +158,24 @@ FETCH_OUTCOMES_HOURLY_SQL = f"""
 SELECT date_trunc('hour', fetched_at) AS window_start, {_OUTCOME} AS outcome, count(*) AS n_fetches
 FROM account_fetches GROUP BY ALL
 """
+
+# Runs of equal status and type per account, in fetch order.
+ACCOUNT_STATUS_HISTORY_SQL = f"""
+WITH r AS (
+  SELECT *, lag((status, type)) OVER (PARTITION BY accountId ORDER BY processed_at, fetch_id, position) AS prev
+  FROM {_KEYED}
+),
+g AS (
+  SELECT *, sum(CASE WHEN prev IS NOT DISTINCT FROM (status, type) THEN 0 ELSE 1 END)
+              OVER (PARTITION BY accountId ORDER BY processed_at, fetch_id, position) AS vno
+  FROM r
+),
+v AS (
+  SELECT accountId, vno, any_value(status) AS status, any_value(type) AS type, min(processed_at) AS valid_from,
+         count(*) AS n_snapshots
+  FROM g GROUP BY accountId, vno
+)
+SELECT accountId, status, type, valid_from, lead(valid_from) OVER (PARTITION BY accountId ORDER BY vno) AS valid_to,
+       n_snapshots
+FROM v
+"""

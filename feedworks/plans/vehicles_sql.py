@@ -378,3 +378,48 @@ SELECT source_column, label,
   n_vehicles
 FROM labels
 """
+
+# Both key rules side by side for every record whose criteria is a string.
+VIN_KEY_COMPARE_SQL = f"""
+WITH {RECORDS_SQL},
+string_keyed AS (SELECT feed_file, line_no, element, json_extract_string(sc, '$') AS search_criteria
+      FROM records WHERE json_type(sc) = 'VARCHAR'),
+k AS (
+  SELECT *, NULLIF(trim(replace(search_criteria, 'VIN:', ''), {WS}), '') AS text_key,
+         CASE WHEN contains(search_criteria, 'VIN:')
+              THEN NULLIF(trim(split_part(search_criteria, 'VIN:', 2), {WS}), '') END AS typed_key
+  FROM string_keyed
+)
+SELECT *, CASE WHEN text_key IS NULL AND typed_key IS NULL THEN NULL
+               ELSE coalesce(text_key = typed_key, FALSE) END AS same
+FROM k
+"""
+
+# Which keys each profile publishes.
+PROFILE_KEY_DIFF_SQL = f"""
+WITH t AS (SELECT Sent_VIN FROM ({TEXT_VEHICLES_SQL})), y AS (SELECT Sent_VIN FROM ({TYPED_VEHICLES_SQL}))
+SELECT coalesce(t.Sent_VIN, y.Sent_VIN) AS Sent_VIN, t.Sent_VIN IS NOT NULL AS in_text, y.Sent_VIN IS NOT NULL AS in_typed
+FROM t FULL OUTER JOIN y ON t.Sent_VIN = y.Sent_VIN
+"""
+
+# Makes spelled several ways that agree after stripping and upper-casing.
+MAKE_SPELLING_VARIANTS_SQL = f"""
+WITH k AS (
+  SELECT Sent_VIN, Make, upper(trim(Make, {WS})) AS make_key FROM ({TEXT_VEHICLES_SQL})
+  WHERE Make IS NOT NULL AND Make <> ''
+),
+sp AS (SELECT make_key, Make, count(DISTINCT Sent_VIN) AS n FROM k GROUP BY ALL),
+agg AS (
+  SELECT make_key, count(*) AS n_spellings, arg_min(Make, (-n, Make)) AS top_spelling
+  FROM sp GROUP BY make_key HAVING count(*) >= 2
+)
+SELECT a.make_key, a.n_spellings, count(DISTINCT k.Sent_VIN) AS n_vins, any_value(a.top_spelling) AS top_spelling
+FROM agg a JOIN k USING (make_key) GROUP BY a.make_key, a.n_spellings
+"""
+
+# Every distinct variable of every kept record, valued by its last item.
+VEHICLE_ATTRIBUTES_LONG_SQL = TEXT_VEHICLES_SQL.replace(
+    f"SELECT {', '.join(_VEHICLE_COLUMNS)} FROM ranked WHERE pick = 1",
+    "SELECT k.feed_file, k.line_no, k.element, k.Sent_VIN, n.variable, n.val AS value "
+    "FROM kept k JOIN last_named n USING (feed_file, line_no, element)",
+)

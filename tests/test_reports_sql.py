@@ -7,6 +7,7 @@ from feedworks.plans import accounts as A
 from feedworks.plans import accounts_sql as AS
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
+from feedworks.plans import vehicles as V
 from feedworks.plans import vehicles_sql as VS
 from helpers import duck_rows, rows_of
 
@@ -18,6 +19,15 @@ CASES = {
     "account_daily_value_change": (A.account_daily_value_change, AS.ACCOUNT_DAILY_VALUE_CHANGE_SQL, "account_fetches"),
     "login_fetch_summary": (A.login_fetch_summary, AS.LOGIN_FETCH_SUMMARY_SQL, "account_fetches"),
     "vin_first_seen": (R.vin_first_seen, VS.VIN_FIRST_SEEN_SQL, "decode_lines"),
+    "vin_key_compare": (V.vin_key_compare, VS.VIN_KEY_COMPARE_SQL, "decode_lines"),
+    "profile_key_diff": (V.profile_key_diff, VS.PROFILE_KEY_DIFF_SQL, "decode_lines"),
+    "make_spelling_variants": (R.make_spelling_variants, VS.MAKE_SPELLING_VARIANTS_SQL, "decode_lines"),
+    "vehicle_attributes_long": (V.vehicle_attributes_long, VS.VEHICLE_ATTRIBUTES_LONG_SQL, "decode_lines"),
+    "status_history": (
+        lambda s, d: A.status_history(A.keyed_snapshots(s, d), s),
+        AS.ACCOUNT_STATUS_HISTORY_SQL,
+        "account_fetches",
+    ),
     "vin_conflicts": (R.vin_conflicts, VS.VIN_CONFLICTS_SQL, "decode_lines"),
     "frequent_vins": (R.frequent_vins, VS.FREQUENT_VINS_SQL, "decode_lines"),
     "version_history": (
