@@ -34,13 +34,14 @@ l AS (SELECT DISTINCT feed_file, line_no, received_at, line FROM decode_lines),
 s AS (SELECT feed_file, line_no, received_at, trim(line, {WS}) AS s FROM l),
 v AS (SELECT feed_file, line_no, received_at, s::JSON AS j FROM s WHERE s <> '' AND json_valid(s)),
 e AS (
-  SELECT feed_file, line_no, received_at, 0 AS element, j AS rec FROM v WHERE json_type(j) = 'OBJECT'
+  SELECT feed_file, line_no, received_at, 0 AS element, j AS rec, 'object' AS shape FROM v WHERE json_type(j) = 'OBJECT'
   UNION ALL
-  SELECT feed_file, line_no, received_at, i::INTEGER AS element, json_extract(j, '$[' || i || ']') AS rec
+  SELECT feed_file, line_no, received_at, i::INTEGER AS element, json_extract(j, '$[' || i || ']') AS rec,
+         'array' AS shape
   FROM v, range(CASE WHEN json_type(j) = 'ARRAY' THEN json_array_length(j)::BIGINT ELSE 0 END) t(i)
 ),
 records AS (
-  SELECT feed_file, line_no, received_at, element,
+  SELECT feed_file, line_no, received_at, element, shape,
          json_extract(rec, '$.SearchCriteria') AS sc, json_extract(rec, '$.Results') AS res
   FROM e WHERE json_type(rec) = 'OBJECT'
 ),
@@ -78,7 +79,7 @@ def _typed(col: str, raw: str) -> str:
     return raw
 
 
-def _vehicles(key_sql: str, drop_sql: str, absent_sql: str, typed: bool) -> str:
+def _vehicles(key_sql: str, drop_sql: str, absent_sql: str, typed: bool, shape: str = "any") -> str:
     pivot = []
     for name, col in ATTRIBUTES:
         name_sql = name.replace("'", "''")
@@ -96,6 +97,7 @@ keyed AS (
 kept AS (
   SELECT k.* FROM keyed k
   WHERE k.Sent_VIN IS NOT NULL AND k.Sent_VIN <> '' AND NOT ({drop_sql})
+    AND {"TRUE" if shape == "any" else f"k.shape = '{shape}'"}
     AND NOT EXISTS (SELECT 1 FROM items b WHERE b.feed_file = k.feed_file AND b.line_no = k.line_no
                     AND b.element = k.element AND b.item_type = 'OBJECT' AND b.var IS NULL
                     AND {'FALSE' if typed else 'TRUE'})
@@ -130,23 +132,24 @@ SELECT {", ".join(_VEHICLE_COLUMNS)} FROM ranked WHERE pick = 1
 
 # Text profile: key is SearchCriteria without any 'VIN:' marker, stripped;
 # drop a record with an object item lacking Variable; absent -> ''.
-TEXT_VEHICLES_SQL = _vehicles(
-    key_sql=f"NULLIF(trim(replace(json_extract_string(sc, '$'), 'VIN:', ''), {WS}), '')",
-    drop_sql="FALSE",
-    absent_sql="''",
-    typed=False,
+_TEXT_KEY = f"NULLIF(trim(replace(json_extract_string(sc, '$'), 'VIN:', ''), {WS}), '')"
+TEXT_VEHICLES_SQL = _vehicles(key_sql=_TEXT_KEY, drop_sql="FALSE", absent_sql="''", typed=False)
+# Text profile over array lines only.
+TEXT_VEHICLES_ARRAY_LINES_SQL = _vehicles(
+    key_sql=_TEXT_KEY, drop_sql="FALSE", absent_sql="''", typed=False, shape="array"
 )
 
 # Typed profile: key is the text between the first and second 'VIN:';
 # Results must be absent or an array of objects; absent -> null.
-TYPED_VEHICLES_SQL = _vehicles(
-    key_sql=(
-        f"CASE WHEN contains(json_extract_string(sc, '$'), 'VIN:') THEN "
-        f"NULLIF(trim(split_part(json_extract_string(sc, '$'), 'VIN:', 2), {WS}), '') END"
-    ),
-    drop_sql="res IS NOT NULL AND json_type(res) <> 'ARRAY'",
-    absent_sql="NULL",
-    typed=True,
+_TYPED_KEY = (
+    f"CASE WHEN contains(json_extract_string(sc, '$'), 'VIN:') THEN "
+    f"NULLIF(trim(split_part(json_extract_string(sc, '$'), 'VIN:', 2), {WS}), '') END"
+)
+_TYPED_DROP = "res IS NOT NULL AND json_type(res) <> 'ARRAY'"
+TYPED_VEHICLES_SQL = _vehicles(key_sql=_TYPED_KEY, drop_sql=_TYPED_DROP, absent_sql="NULL", typed=True)
+# Typed profile over object lines only.
+TYPED_VEHICLES_OBJECT_LINES_SQL = _vehicles(
+    key_sql=_TYPED_KEY, drop_sql=_TYPED_DROP, absent_sql="NULL", typed=True, shape="object"
 )
 
 # Distinct VINs per model year, make and model of the text-profile vehicles.
@@ -423,3 +426,65 @@ VEHICLE_ATTRIBUTES_LONG_SQL = TEXT_VEHICLES_SQL.replace(
     "SELECT k.feed_file, k.line_no, k.element, k.Sent_VIN, n.variable, n.val AS value "
     "FROM kept k JOIN last_named n USING (feed_file, line_no, element)",
 )
+
+_BATCH_DATE = (
+    "TRY_CAST(regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 2) || '-' || "
+    "regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 3) || '-' || "
+    "regexp_extract(feed_file, '(^|/)([0-9]{4})/([0-9]{2})/([0-9]{2})(/|$)', 4) AS DATE)"
+)
+
+# Per delivered file: lines, deliveries, lateness, invalid lines, records, keyed records.
+FEED_FILE_SUMMARY_SQL = f"""
+WITH {RECORDS_SQL},
+pf AS (
+  SELECT feed_file, count(*) AS n_rows, count(DISTINCT line_no) AS n_lines, min(received_at) AS first_received_at
+  FROM decode_lines GROUP BY 1
+),
+ok AS (SELECT DISTINCT feed_file, line_no FROM s WHERE s <> '' AND json_valid(s)),
+inv AS (
+  SELECT l.feed_file, count(*) AS n_invalid FROM (SELECT DISTINCT feed_file, line_no FROM decode_lines) l
+  ANTI JOIN ok USING (feed_file, line_no) GROUP BY 1
+),
+rc AS (
+  SELECT feed_file, count(*) AS n_records,
+         count(*) FILTER (WHERE json_type(sc) = 'VARCHAR' AND {_TEXT_KEY} IS NOT NULL) AS n_keyed
+  FROM records GROUP BY 1
+)
+SELECT pf.feed_file, {_BATCH_DATE} AS batch_date, n_lines, (n_rows // n_lines)::BIGINT AS deliveries, first_received_at,
+       date_diff('day', {_BATCH_DATE}, CAST(first_received_at AS DATE))::INTEGER AS late_days,
+       coalesce(n_invalid, 0) AS n_invalid, coalesce(n_records, 0) AS n_records, coalesce(n_keyed, 0) AS n_keyed
+FROM pf LEFT JOIN inv USING (feed_file) LEFT JOIN rc USING (feed_file)
+"""
+
+# Lines and records the text profile drops as malformed, with the reason.
+DECODE_QUARANTINE_SQL = f"""
+WITH {RECORDS_SQL},
+dl AS (SELECT DISTINCT feed_file, line_no, line FROM decode_lines),
+valid AS (SELECT feed_file, line_no, s FROM s WHERE s <> '' AND json_valid(s)),
+kinds AS (SELECT feed_file, line_no, json_type(s::JSON) AS t FROM valid),
+with_recs AS (SELECT DISTINCT feed_file, line_no FROM records),
+line_rows AS (
+  SELECT dl.feed_file, dl.line_no, NULL::INTEGER AS element,
+    CASE WHEN k.t IS NULL THEN 'invalid_json'
+         WHEN w.line_no IS NULL THEN 'no_records' END AS reason, dl.line
+  FROM dl LEFT JOIN kinds k USING (feed_file, line_no) LEFT JOIN with_recs w USING (feed_file, line_no)
+),
+rec_rows AS (
+  SELECT r.feed_file, r.line_no, r.element,
+    CASE WHEN NOT coalesce(json_type(r.sc) = 'VARCHAR' AND {_TEXT_KEY.replace("sc", "r.sc")} IS NOT NULL, FALSE)
+           THEN 'bad_key'
+         WHEN EXISTS (SELECT 1 FROM items b WHERE b.feed_file = r.feed_file AND b.line_no = r.line_no
+                        AND b.element = r.element AND b.item_type = 'OBJECT' AND b.var IS NULL)
+           THEN 'item_without_variable' END AS reason, dl.line
+  FROM records r JOIN dl USING (feed_file, line_no)
+)
+SELECT * FROM line_rows WHERE reason IS NOT NULL
+UNION ALL
+SELECT * FROM rec_rows WHERE reason IS NOT NULL
+"""
+
+# Text-profile vehicles with the UTC date of the record that supplied them.
+VEHICLE_BACKFILL_SQL = TEXT_VEHICLES_SQL.replace(
+    f"SELECT {', '.join(_VEHICLE_COLUMNS)} FROM ranked WHERE pick = 1",
+    f"SELECT {', '.join(_VEHICLE_COLUMNS)}, CAST(received_at AS DATE) AS loaded_on FROM ranked WHERE pick = 1",
+)

@@ -20,6 +20,14 @@ CASES = {
     "login_fetch_summary": (A.login_fetch_summary, AS.LOGIN_FETCH_SUMMARY_SQL, "account_fetches"),
     "vin_first_seen": (R.vin_first_seen, VS.VIN_FIRST_SEEN_SQL, "decode_lines"),
     "vin_key_compare": (V.vin_key_compare, VS.VIN_KEY_COMPARE_SQL, "decode_lines"),
+    "text_array_lines": (V.vehicle_text_load_array_lines, VS.TEXT_VEHICLES_ARRAY_LINES_SQL, "decode_lines"),
+    "typed_object_lines": (V.vehicle_typed_load_object_lines, VS.TYPED_VEHICLES_OBJECT_LINES_SQL, "decode_lines"),
+    "feed_file_summary": (R.feed_file_summary, VS.FEED_FILE_SUMMARY_SQL, "decode_lines"),
+    "decode_quarantine": (
+        lambda s, d: R.decode_quarantine_rows(V.decode_lines_of(s, d)),
+        VS.DECODE_QUARANTINE_SQL,
+        "decode_lines",
+    ),
     "profile_key_diff": (V.profile_key_diff, VS.PROFILE_KEY_DIFF_SQL, "decode_lines"),
     "make_spelling_variants": (R.make_spelling_variants, VS.MAKE_SPELLING_VARIANTS_SQL, "decode_lines"),
     "vehicle_attributes_long": (V.vehicle_attributes_long, VS.VEHICLE_ATTRIBUTES_LONG_SQL, "decode_lines"),
