@@ -66,10 +66,10 @@ def _fallback(targets: DataFrame, stats: list[tuple[str, list[str], DataFrame]],
 # ---------------------------------------------------------------- body class
 
 
-def body_class_modes(train: DataFrame, keys: list[str]) -> DataFrame:
+def body_class_modes(class_counts: DataFrame, keys: list[str]) -> DataFrame:
     """Most common body class per peer group (ties: smallest ID), with the
-    group's size and the mode's share of it."""
-    per_class = train.groupBy(*keys, "Body_Class_ID").agg(F.count(F.lit(1)).alias("_n"))
+    group's size and the mode's share of it, from per-class counts ``_n``."""
+    per_class = class_counts.groupBy(*keys, "Body_Class_ID").agg(F.sum("_n").alias("_n"))
     per_group = per_class.groupBy(*keys).agg(
         F.min_by("Body_Class_ID", F.struct((-F.col("_n")).alias("n"), F.col("Body_Class_ID").alias("id"))).alias(
             "predicted_body_class_id"
@@ -84,11 +84,17 @@ def body_class_modes(train: DataFrame, keys: list[str]) -> DataFrame:
 
 def impute_body_class(train: DataFrame, targets: DataFrame) -> DataFrame:
     """Predict ``Body_Class_ID`` of ``targets`` from ``train`` (vehicles with
-    resolved IDs and name keys), falling back through ``BODY_LEVELS``."""
+    resolved IDs and name keys), falling back through ``BODY_LEVELS``.
+
+    The vehicles are counted once, per class at the finest level (a partial
+    aggregate); broader levels roll up from those counts, so the vehicles
+    are not scanned again per level."""
     known = train.where(F.col("Body_Class_ID").isNotNull() & F.col("Vehicle_Type_ID").isNotNull())
+    finest = BODY_LEVELS[0][1]
+    counts = known.groupBy(*finest, "Body_Class_ID").agg(F.count(F.lit(1)).alias("_n"))
     stats = []
     for name, keys in BODY_LEVELS:
-        complete = known
+        complete = counts
         for k in keys:
             complete = complete.where(F.col(k).isNotNull())
         stats.append((name, keys, body_class_modes(complete, keys)))
