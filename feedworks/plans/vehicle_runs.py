@@ -9,6 +9,8 @@ that already committed writes nothing, and a failed day can be rerun alone.
 
 from __future__ import annotations
 
+from datetime import date, datetime, time, timedelta, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from feedworks import schemas
 from feedworks.functions.time import utc_date
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER
-from feedworks.operators.keyed import first_by_order
+from feedworks.operators.keyed import broadcast_if_small, first_by_order
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans.vehicles import decode_lines_of, load_vehicles, text_vehicles
@@ -46,12 +48,20 @@ BACKFILL_SCHEMA = T.StructType(schemas.VEHICLES_TEXT.fields + [T.StructField("lo
 def backfill_day(spark: SparkSession, lines: DataFrame, day, root: str) -> bool:
     """Merge one landing day's new VINs into the backfilled table. The day
     number is the batch id, so a day commits at most once."""
-    day_no = (day - day.__class__(1970, 1, 1)).days
-    todays = lines.where(utc_date("received_at", spark) == F.lit(day))
+    day_no = (day - date(1970, 1, 1)).days
+    # A half-open range of UTC instants (not a function of the column), so
+    # the filter reaches the Parquet scan and skips other days' row groups.
+    start = datetime.combine(day, time(0), timezone.utc)
+    todays = lines.where(
+        (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(start + timedelta(days=1)))
+    )
     recs = decode.text_records(decode.records(todays))
     first = first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER)
-    seen = read_appended(spark, root, BACKFILL_TABLE, BACKFILL_SCHEMA, below=day_no)
-    new = first.join(seen.select("Sent_VIN"), "Sent_VIN", "left_anti")
+    # VINs loaded on earlier days, found by scanning the stored keys against
+    # this day's VIN set; earlier days are never shuffled.
+    seen = read_appended(spark, root, BACKFILL_TABLE, BACKFILL_SCHEMA, below=day_no).select("Sent_VIN")
+    known = seen.join(broadcast_if_small(first.select("Sent_VIN")), "Sent_VIN", "left_semi")
+    new = first.join(known, "Sent_VIN", "left_anti")
     rows = new.select(*schemas.VEHICLE_COLUMNS, utc_date("received_at", spark).alias("loaded_on"))
     return write_batch(rows, root, BACKFILL_TABLE, day_no)
 
