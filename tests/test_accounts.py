@@ -94,3 +94,33 @@ def test_status_history_merge_equals_full_recompute(spark):
     fresh = A.status_history(touched_rows(snaps, ["accountId"], "fetch_id", int(cut)), spark)
     merged = merge_history(first, fresh, ["accountId"])
     assert rows_of(merged) == rows_of(A.status_history(snaps, spark))
+
+
+def test_silver_carries_one_run_stamp_and_snapshot_rows(spark):
+    d = data_dir("odd")
+    silver = A.silver_accounts(spark, d)
+    stamps = silver.select("processed_at", "date", "year", "month").distinct().collect()
+    assert len(stamps) == 1
+    cols = [n for n, _ in schemas.ACCOUNT_FIELDS]
+    assert rows_of(silver.select(*cols)) == rows_of(A.silver_accounts_by_snapshot(spark, d).select(*cols))
+
+
+def test_gold_one_row_per_account_and_table_parameter(spark):
+    d = data_dir("odd")
+    gold = A.gold_account_months(spark, d)
+    assert gold.count() == gold.select("accountId").distinct().count()
+    silver = A.silver_accounts_by_snapshot(spark, d)
+    want = silver.groupBy("accountId").agg(F.sum(A.cents("marketValueUSD")).alias("t"))
+    assert rows_of(gold.select("accountId", "total_market_value")) == rows_of(want)
+    with pytest.raises(ValueError):
+        A.gold_account_table(spark, d, output_table="")
+    first = A.gold_account_table(spark, d, output_table="gold_test_table").count()
+    assert A.gold_account_table(spark, d, output_table="gold_test_table").count() == first == gold.count()
+
+
+def test_daily_refresh_rerun_keeps_figures(spark):
+    d = data_dir("odd")
+    a = A.accounts_daily_refresh(spark, d).select("accountId", "total_market_value")
+    a_rows = rows_of(a)
+    b = A.accounts_daily_refresh(spark, d).select("accountId", "total_market_value")
+    assert rows_of(b) == a_rows
