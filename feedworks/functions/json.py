@@ -58,9 +58,6 @@ def as_array(v: Column | str) -> Column:
     return F.try_variant_get(_col(v), "$", "array<variant>")
 
 
-def is_json_null(v: Column | str) -> Column:
-    return F.is_variant_null(_col(v))
-
 
 def json_type(v: Column | str) -> Column:
     """Coarse JSON type of a variant: ``string``, ``number``, ``boolean``,
@@ -77,11 +74,6 @@ def json_type(v: Column | str) -> Column:
     )
 
 
-def string_value(v: Column | str) -> Column:
-    """The text of a JSON string, else null (numbers are not turned into text)."""
-    v = _col(v)
-    return F.when(F.schema_of_variant(v) == "STRING", F.variant_get(v, "$", "string"))
-
 
 def value_as_text(v: Column | str) -> Column:
     """A JSON value as text: strings verbatim, ``null`` as SQL null and any

@@ -39,9 +39,6 @@ def strip_unicode(c: Column | str) -> Column:
     return F.btrim(_col(c), F.lit(UNICODE_WHITESPACE))
 
 
-def strip_json_whitespace(c: Column | str) -> Column:
-    return F.btrim(_col(c), F.lit(JSON_WHITESPACE))
-
 
 def empty_to_null(c: Column | str) -> Column:
     c = _col(c)

@@ -45,12 +45,6 @@ def utc_month(ts: Column | str, spark: SparkSession) -> Column:
     return F.month(utc_wall_clock(ts, spark))
 
 
-def utc_hour_start(ts: Column | str, spark: SparkSession) -> Column:
-    """Start of the UTC hour holding ``ts``, as an instant."""
-    # Whole hours since the epoch do not depend on any time zone.
-    secs = F.unix_seconds(_col(ts))
-    return F.timestamp_seconds(secs - F.pmod(secs, F.lit(3600)))
-
 
 def snapshot_name(ts: Column | str, spark: SparkSession, prefix: str = SNAPSHOT_PREFIX) -> Column:
     """Name of a landed snapshot: the prefix and the UTC fetch time."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.json import as_array
 from feedworks.functions.text import strip_unicode, text_key
-from feedworks.functions.time import batch_date_from_path
+from feedworks.functions.time import batch_date_from_path, utc_date
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
 from feedworks.operators.keyed import broadcast_if_small
@@ -294,7 +294,7 @@ def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         "n_lines",
         (F.col("_rows") / F.col("n_lines")).cast("long").alias("deliveries"),
         "first_received_at",
-        F.date_diff(F.to_date("first_received_at"), batch).cast("int").alias("late_days"),
+        F.date_diff(utc_date("first_received_at", spark), batch).cast("int").alias("late_days"),
         F.coalesce("n_invalid", F.lit(0)).alias("n_invalid"),
         F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
         F.coalesce("n_keyed", F.lit(0)).cast("long").alias("n_keyed"),

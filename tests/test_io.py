@@ -10,6 +10,7 @@ from conftest import data_dir
 from feedworks import schemas
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicles as V
+from feedworks.functions.json import to_json_keep_nulls
 from feedworks.sinks.tables import current, publish, upsert, write_ndjson
 from feedworks.sources import files as S
 from helpers import rows_of
@@ -83,3 +84,17 @@ def test_load_from_gzip_files_equals_table_load(spark, scratch):
         loaded = V.load_vehicle_files(spark, f"{scratch}/feed", profile, table=f"vehicles_{profile}_files")
         parse = V.text_vehicles if profile == "text" else V.typed_vehicles
         assert rows_of(loaded) == rows_of(parse(lines))
+
+
+def test_json_glob_and_table_scans_and_null_keeping_encode(spark, scratch):
+    # Made-up API payloads for the test.
+    docs = ['{"accounts":[{"number":"1","type":null}],"userId":1}', '{"accounts":[],"userId":2}']
+    for i, doc in enumerate(docs):
+        with open(f"{scratch}/snap_{i}.json", "w", encoding="utf-8") as f:
+            f.write(doc + "\n")
+    df = S.scan_json_glob(spark, f"{scratch}/snap_*.json")
+    assert sorted(r["userId"] for r in df.collect()) == [1, 2]
+    encoded = df.where(F.col("userId") == 1).select(to_json_keep_nulls(F.col("accounts")[0])).first()[0]
+    assert json.loads(encoded) == {"number": "1", "type": None}
+    publish(spark, df, "t_glob", f"{scratch}/warehouse")
+    assert S.scan_table(spark, "t_glob", alias="g").select("g.userId").count() == 2
