@@ -142,3 +142,15 @@ def test_typed_profile_fail_mode(spark):
     assert [r["Sent_VIN"] for r in V.typed_vehicles(bad).collect()] == ["A"]
     with pytest.raises(Exception, match=r"line_no 2"):
         V.typed_vehicles(bad, on_error="fail").collect()
+
+
+def test_dedup_any_picks_one_typed_record_per_vin(spark):
+    d = data_dir("odd")
+    lines = V.decode_lines_of(spark, d)
+    anyrow = rows_of(V.typed_vehicles_any(lines))
+    first = rows_of(V.typed_vehicles(lines))
+    assert [r[0] for r in anyrow] == [r[0] for r in first]
+    from feedworks.operators import decode
+
+    candidates = set(rows_of(decode.vehicle_columns(decode.typed_records(decode.records(lines)))))
+    assert all(r in candidates for r in anyrow)
