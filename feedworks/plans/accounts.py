@@ -495,3 +495,23 @@ def account_value_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshots flagged as departing sharply from the account's own last
     30 days of snapshots."""
     return value_anomalies(keyed_snapshots(spark, tables_dir), spark).where(F.col("is_anomaly"))
+
+
+# ---------------------------------------------------------------- closures
+
+
+def closures(history: DataFrame, spark: SparkSession) -> DataFrame:
+    """Status changes from Active to Closed, counted per UTC month of the
+    first Closed snapshot. The window runs over one row per version of an
+    account (its changes), never over its raw snapshots."""
+    w = Window.partitionBy("accountId").orderBy("valid_from")
+    h = history.withColumn("_prev", F.lag("status").over(w))
+    closed = h.where((F.col("status") == "Closed") & (F.col("_prev") == "Active"))
+    return closed.groupBy(
+        utc_year("valid_from", spark).alias("year"), utc_month("valid_from", spark).alias("month")
+    ).agg(F.count(F.lit(1)).alias("n_closures"), F.count_distinct("accountId").alias("n_accounts"))
+
+
+def account_closures_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that turned from Active to Closed, per month."""
+    return closures(status_history(keyed_snapshots(spark, tables_dir), spark), spark)

@@ -124,3 +124,20 @@ def test_daily_refresh_rerun_keeps_figures(spark):
     a_rows = rows_of(a)
     b = A.accounts_daily_refresh(spark, d).select("accountId", "total_market_value")
     assert rows_of(b) == a_rows
+
+
+def test_account_closures_match_brute_force(spark):
+    d = data_dir("odd")
+    rows = A.keyed_snapshots(spark, d).select("accountId", "processed_at", "fetch_id", "position", "status").collect()
+    by_acct = {}
+    for r in rows:
+        by_acct.setdefault(r["accountId"], []).append(r)
+    want = {}
+    for snaps in by_acct.values():
+        snaps.sort(key=lambda r: (r["processed_at"], r["fetch_id"], r["position"]))
+        for prev, cur in zip(snaps, snaps[1:]):
+            if prev["status"] == "Active" and cur["status"] == "Closed":
+                key = (cur["processed_at"].year, cur["processed_at"].month)
+                want[key] = want.get(key, 0) + 1
+    got = {(r["year"], r["month"]): r["n_closures"] for r in A.account_closures_monthly(spark, d).collect()}
+    assert got == want
