@@ -29,7 +29,7 @@ from feedworks.llm.text_bytes import PrefixHash, blocks, mix
 LENGTH = 100
 GRAM = 32
 #: Anchors with more different runs than this are compared by grouping their windows, which any number of tasks can share.
-MAX_RUNS_SORTED = 20_000
+MAX_RUNS_SORTED = 2_000
 #: Suffixes that are sorted at once, about.
 SORTED_AT_ONCE = 500_000
 
