@@ -35,8 +35,10 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
     """
     if min_sites < 2:
         return lines.where("site is not null").select("line").distinct()
-    shared = lines.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a <> b").select("line")
-    candidates = stored(lines.join(shared, "line", "left_semi").groupBy("line", "site").count().select("line", "site"), "line-sites")
+    # each site counts once before a frequent line's rows meet
+    pairs = stored(lines.where("site is not null").select("line", "site").distinct(), "line-sites")
+    shared = pairs.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a <> b").select("line")
+    candidates = pairs.join(shared, "line", "left_semi")
     spread = candidates.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
     spread = stored(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
     near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
