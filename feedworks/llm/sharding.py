@@ -8,11 +8,13 @@ say where in the global order each record lies.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_right
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -80,6 +82,20 @@ def sampled_splitters(records: DataFrame, ranges: int) -> tuple[list[tuple], dic
     return splitters, sizes
 
 
+def range_number(key: Column, bounds: list[int]) -> Column:
+    """How many of the ascending ``bounds`` are not above an integer key.
+
+    Bounds are looked up in two short steps, so that thousands of ranges cost little per row.
+    """
+    if not bounds:
+        return F.lit(0)
+    step = math.isqrt(len(bounds)) + 1
+    parts = [np.array(bounds[i : i + step], np.int64) for i in range(0, len(bounds), step)]
+    part = F.size(F.filter(F.lit(np.array([p[0] for p in parts])), lambda b: b <= key))
+    inside = F.element_at(F.array(*map(F.lit, parts)), F.greatest(part, F.lit(1)))
+    return F.when(part == 0, 0).otherwise((part - 1) * step + F.size(F.filter(inside, lambda b: b <= key)))
+
+
 def shard_by_bytes(
     docs: DataFrame,
     shards: int = SHARDS,

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedworks.llm.benchmark_overlap import words_of
@@ -115,17 +116,19 @@ def with_fingerprint(docs: DataFrame, lexicon: np.ndarray, text_col: str = "text
     return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(scan, schema)
 
 
-def likeness(a: Column, b: Column) -> Column:
+@F.pandas_udf("double")
+def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How alike two fingerprints are, from 0 to 1.
 
     It is the share of equal hashes among the subsets in which either document has terms,
-    taken at the finest kind of subset that has enough of them.
+    taken at the finest kind of subset that has enough of them. Equal fingerprints give 1; a null counts as all zeros.
     """
-    empty, result = "0" * DIGITS, F.when(a == b, 1.0)
-    for k in reversed(range(len(RATES))):
-        places = F.sequence(F.lit(k * SUBSETS * DIGITS + 1), F.lit((k + 1) * SUBSETS * DIGITS), F.lit(DIGITS))
-        parts = F.transform(places, lambda p: F.struct(F.substring(a, p, F.lit(DIGITS)).alias("a"), F.substring(b, p, F.lit(DIGITS)).alias("b")))
-        filled = F.size(F.filter(parts, lambda p: (p["a"] != empty) | (p["b"] != empty)))
-        same = F.size(F.filter(parts, lambda p: (p["a"] == p["b"]) & (p["a"] != empty)))
-        result = result.when(filled >= (MIN_FILLED if k else 1), same / filled)
-    return result.otherwise(0.0)
+    empty = "0" * (DIGITS * SUBSETS * len(RATES))
+    x, y = (np.frombuffer(bytes.fromhex("".join(s.fillna(empty))), ">u2").reshape(len(s), len(RATES), SUBSETS) for s in (a, b))
+    filled = ((x != 0) | (y != 0)).sum(axis=2)
+    same = ((x == y) & (x != 0)).sum(axis=2)
+    enough = filled >= np.where(np.arange(len(RATES)) > 0, MIN_FILLED, 1)
+    kind = np.where(enough.any(axis=1), len(RATES) - 1 - enough[:, ::-1].argmax(axis=1), 0)
+    rows = np.arange(len(a))
+    share = same[rows, kind] / np.maximum(1, filled[rows, kind])
+    return pd.Series(np.where((x == y).all(axis=(1, 2)), 1.0, share))

@@ -21,7 +21,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm.sharding import sampled_splitters
+from feedworks.llm.sharding import range_number, sampled_splitters
 from feedworks.llm.storage import stored
 from feedworks.session import work_dir
 
@@ -154,10 +154,9 @@ def write_archives(
     revisits = long_enough.join(originals, "digest").where("key > original").select("key", "original").distinct()
     rows = pages.select(key.alias("key"), F.lit(None).cast("long").alias("original"), F.col(url_col).alias("url"), payload.alias("payload"))
     marks = revisits.select("key", "original", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"))
-    part = F.size(F.filter(F.array(*map(F.lit, bounds)), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
     ordered = (
         rows.unionAll(marks)
-        .withColumn("range", F.when(F.col("key").isNull(), 0).otherwise(part).cast("int"))
+        .withColumn("range", F.when(F.col("key").isNull(), 0).otherwise(range_number(F.col("key"), bounds)).cast("int"))
         .repartitionById(len(bounds) + 1, F.col("range"))
         .sortWithinPartitions("range", "key", F.col("original").isNull(), "url", F.xxhash64("payload"))
     )
