@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from feedworks.llm.benchmark_overlap import words_of
 from feedworks.llm.storage import stored
@@ -116,7 +117,7 @@ def with_fingerprint(docs: DataFrame, lexicon: np.ndarray, text_col: str = "text
     return docs.select(*kept, F.col(text_col).alias("_text")).mapInArrow(scan, schema)
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     """How alike two fingerprints are, from 0 to 1.
 
