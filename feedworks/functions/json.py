@@ -14,15 +14,6 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.text import JSON_WHITESPACE, UNICODE_WHITESPACE
 
-# First and last characters that a complete JSON document of each kind has.
-# The variant parser reads one value and ignores what follows it, so this
-# check turns text such as ``{"a":1} x`` into invalid JSON as it should be.
-_COMPLETE_DOCUMENT = {
-    "{": "}",
-    "[": "]",
-    '"': '"',
-}
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,19 +23,15 @@ def parse_json_text(text: Column | str, whitespace: str = JSON_WHITESPACE) -> Co
     """Decode JSON text to a variant; null when the text is not one valid
     JSON document. ``whitespace`` lists the characters stripped first:
     JSON's own by default, or ``UNICODE_WHITESPACE`` to mirror a reader that
-    applies Python's ``str.strip()`` to each line."""
+    applies Python's ``str.strip()`` to each line.
+
+    The variant parser reads one value and ignores what follows it. The text is
+    therefore parsed as the first element of an array that ends in a digest of
+    the text: only one complete document leaves the digest in second place."""
     s = F.btrim(_col(text), F.lit(whitespace))
-    first = F.substring(s, 1, 1)
-    last = F.substring(s, -1, 1)
-    complete = F.lit(False)
-    for open_char, close_char in _COMPLETE_DOCUMENT.items():
-        complete = complete | ((first == open_char) & (last == close_char))
-    complete = (
-        complete
-        | (first.rlike(r"\A[-0-9]\z") & last.rlike(r"\A[0-9]\z"))
-        | s.isin("true", "false", "null")
-    )
-    return F.when(complete, F.try_parse_json(s))
+    digest = F.xxhash64(s)
+    pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), digest.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == digest, F.variant_get(pair, "$[0]", "variant"))
 
 
 def parse_json_line(line: Column | str) -> Column:
@@ -95,8 +82,3 @@ def members(v: Column | str, names: list[str]) -> Column:
     """
     fields = ", ".join(f"`{n}`: variant" for n in names)
     return F.try_variant_get(_col(v), "$", f"struct<{fields}>")
-
-
-def to_json_keep_nulls(c: Column | str) -> Column:
-    """Encode a nested column as JSON text, keeping null fields."""
-    return F.to_json(_col(c), {"ignoreNullFields": "false"})

@@ -1,4 +1,4 @@
-"""Keyed operators: deduplication, latest-per-key and size-checked broadcast.
+"""Keyed operators: deduplication and latest-per-key.
 
 Per-key choices are written so that a hot key (one holding a large share of
 all rows) never lands whole in one task: ``row_number() == 1`` becomes a
@@ -12,10 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of rows a join side may have to be broadcast. Dimension
-# tables such as the segment lookup hold a few hundred rows at most.
-BROADCAST_MAX_ROWS = 1_000_000
-
 
 def first_by_order(df: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """Keep the first row of every key in the given order (ties keep any one
@@ -34,14 +30,3 @@ def latest_per_key(df: DataFrame, key: list[str], order: list[Column], columns:
     with a partial ``max_by`` aggregate (map-side combine, skew-safe)."""
     picked = df.groupBy(*key).agg(F.max_by(F.struct(*columns), F.struct(*order)).alias("_row"))
     return picked.select(*key, *[F.col(f"_row.{c}").alias(c) for c in columns if c not in key])
-
-
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most one more."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for a broadcast join only after checking its size; a larger
-    side is left to the planner, which then shuffles both sides."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df

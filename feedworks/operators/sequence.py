@@ -5,11 +5,11 @@ the whole key would put every row of a hot key (an account fetched a
 million times, a VIN decoded in every file) into one task. Instead:
 
 1. rows are split by ``(key, bucket)``, where the bucket is a coarse,
-   order-compatible slice of time such as the UTC date; a window inside each
+   order-compatible slice such as the hour or the feed file; a window inside each
    slice finds the predecessor of every row but the slice's first;
-2. one summary row per ``(key, bucket)`` (row count and last value, a
-   partial aggregate) gives the slice's first row its predecessor from the
-   previous non-empty slice, and the number of rows before the slice;
+2. the last row of every slice (its number is the slice's row count) gives
+   the next non-empty slice's first row its predecessor, and the number of
+   rows before the slice and in the whole key;
 3. only rows that start a run are kept; a window over those (one row per
    change, not per snapshot) closes each run at the next one's start.
 
@@ -40,30 +40,30 @@ def runs(
     ``order_names[0]`` of the next run, null for the last run).
     """
     vals = F.struct(*[F.col(v) for v in values])
-    ordered = F.struct(*order)
     t = df.select(*key, *[o.alias(n) for o, n in zip(order, order_names)], *values, bucket.alias("_b"))
     in_slice = Window.partitionBy(*key, "_b").orderBy(*[F.col(n) for n in order_names])
-    t = t.withColumn("_rn", F.row_number().over(in_slice)).withColumn("_prev", F.lag(vals).over(in_slice))
+    t = t.withColumns({
+        "_rn": F.row_number().over(in_slice),
+        "_prev": F.lag(vals).over(in_slice),
+        "_more": F.lead(F.lit(True)).over(in_slice),
+    })
 
-    summary = t.groupBy(*key, "_b").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max_by(vals, F.struct(*[F.col(n) for n in order_names])).alias("_last"),
-    )
+    summary = t.where(F.col("_more").isNull()).select(*key, "_b", F.col("_rn").cast("long").alias("_n"), vals.alias("_last"))
     across = Window.partitionBy(*key).orderBy("_b")
     summary = summary.select(
         *key,
         "_b",
         F.lag("_last").over(across).alias("_prev_last"),
         F.coalesce(F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_before"),
+        F.sum("_n").over(Window.partitionBy(*key)).alias("_total"),
     )
     j = t.join(summary, [*key, "_b"])
     prev = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev"))
     starts = j.where(prev.isNull() | ~vals.eqNullSafe(prev)).select(
-        *key, *order_names, *values, (F.col("_before") + F.col("_rn")).alias("_ord")
+        *key, *order_names, *values, (F.col("_before") + F.col("_rn")).alias("_ord"), "_total"
     )
-    totals = t.groupBy(*key).agg(F.count(F.lit(1)).alias("_total"))
     per_key = Window.partitionBy(*key).orderBy("_ord")
-    out = starts.join(totals, key).select(
+    out = starts.select(
         *key,
         *order_names,
         *values,
@@ -85,11 +85,11 @@ def merge_history(existing: DataFrame | None, fresh: DataFrame, key: list[str])
 
 
 def touched_rows(rows: DataFrame, key: list[str], mark: str, high_water) -> DataFrame:
-    """All rows of the keys that have a row beyond ``high_water`` in column
-    ``mark`` (every row when there is no mark yet). Recomputing runs over
+    """All rows of the keys that have a row at or beyond ``high_water`` in
+    column ``mark`` (every row when there is no mark yet). Recomputing runs over
     these keys' whole rows keeps a late row that falls inside an old
-    version correct."""
+    version correct, and rows that share the mark's time may have landed after it."""
     if high_water is None:
         return rows
-    keys = rows.where(F.col(mark) > F.lit(high_water)).select(*key).distinct()
+    keys = rows.where(F.col(mark) >= F.lit(high_water)).select(*key).distinct()
     return rows.join(keys, key, "left_semi")

@@ -29,7 +29,7 @@ from feedworks.sinks.tables import current, publish, write_parquet
 from feedworks.sources.files import read_account_fetches, table_path
 
 ACCOUNT_FIELD_NAMES = [n for n, _ in schemas.ACCOUNT_FIELDS]
-MONEY_ROW = "decimal(18,2)"
+MONEY_ROW = "decimal(28,2)"
 MONEY_SUM = "decimal(28,2)"
 MONEY_TOTAL = "decimal(38,2)"
 
@@ -245,7 +245,7 @@ def gold_account_months(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rebuild_gold(spark, silver, root, stamp)
 
 
-def gold_account_table(spark: SparkSession, tables_dir: str, output_table: str | None = "gold_accounts") -> DataFrame:
+def gold_account_table(spark: SparkSession, tables_dir: str, output_table: str) -> DataFrame:
     """Publish gold to the table named by ``output_table`` (replaced on
     every run). A missing name fails before anything is written."""
     if not output_table:
@@ -340,7 +340,7 @@ def status_history(snapshots: DataFrame, spark: SparkSession) -> DataFrame:
     order = [F.col("processed_at"), F.col("fetch_id"), F.col("position")]
     r = runs(
         snapshots, ["accountId"], order, ["fetched_at", "fetch_id", "_pos"], ["status", "type"],
-        utc_date("processed_at", spark),
+        F.date_trunc("hour", "processed_at"),
     )
     return r.select(
         "accountId",

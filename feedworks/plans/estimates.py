@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import strip_unicode
-from feedworks.operators.keyed import broadcast_if_small
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicle_reports import text_vehicles_of, usable_price
 
@@ -110,7 +109,7 @@ def body_class_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     lacking = v.where(F.col("_raw_body").isNull() | (strip_unicode("_raw_body") == ""))
     targets = lacking.select("Sent_VIN", "Make", "Model", "Vehicle_Type_ID", "make_key", "model_key")
     predicted = impute_body_class(v, targets)
-    labels = broadcast_if_small(
+    labels = (
         lookup.where(F.col("Body_Class_ID").isNotNull())
         .groupBy(F.col("Body_Class_ID").alias("predicted_body_class_id"))
         .agg(F.min("Body_Class").alias("predicted_body_class"))
@@ -152,7 +151,7 @@ def vehicles_with_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
     matches) and their usable price."""
     lookup = L.body_lookup(spark, tables_dir)
     v = L.resolve_lookup_ids(text_vehicles_of(spark, tables_dir), lookup)
-    seg = broadcast_if_small(
+    seg = (
         lookup.select(
             F.col("Vehicle_Type_ID").alias("_t"), F.col("Body_Class_ID").alias("_b"),
             F.col("LX_BodyClass_lvl1").alias("bodysegment"),

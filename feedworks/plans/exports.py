@@ -16,6 +16,7 @@ from feedworks.functions.json import as_array
 from feedworks.operators.keyed import latest_per_key
 from feedworks.plans.vehicles import text_vehicles, decode_lines_of
 from feedworks.schemas import ATTRIBUTE_COLUMNS, VEHICLE_COLUMNS
+from feedworks.plans.vehicle_reports import input_tag
 from feedworks.session import work_dir
 from feedworks.sinks.tables import current, publish
 from feedworks.sources.files import read_vehicle_exports, table_path
@@ -99,7 +100,7 @@ def vehicle_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame
     the freshest exports): known VINs keep their first record. The merge
     writes a new table version, so a rerun reads the merged table and adds
     nothing."""
-    root = work_dir(spark, "warehouse", "merge")
+    root = work_dir(spark, "warehouse", "merge", input_tag(tables_dir))
     existing = current(spark, MERGED_TABLE, root)
     if existing is None:
         seed = export_latest_vehicles(spark, tables_dir).select(*VEHICLE_COLUMNS)

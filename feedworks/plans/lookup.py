@@ -3,7 +3,7 @@
 The lookup arrives as CSV lines (line 1 is the header). Each data line is
 parsed with Spark's CSV parser (RFC 4180 quoting, empty field -> null) into
 the declared types. The lookup is a small dimension table of a few hundred
-rows at most; joins to it broadcast only after its size is checked.
+rows at most, which the planner broadcasts by its measured size.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from feedworks import schemas
 from feedworks.functions.text import normalize_label, resolve_label_id
-from feedworks.operators.keyed import broadcast_if_small
 from feedworks.session import work_dir
 from feedworks.sinks.tables import publish
 from feedworks.sources.files import read_body_csv_lines, table_path
@@ -29,10 +28,10 @@ def parse_lookup_lines(lines: DataFrame, schema=schemas.BODY_LOOKUP) -> DataFram
     """Parse CSV data lines (every line after line 1) into typed lookup rows.
 
     ``from_csv`` applies the CSV reader's quoting rules to each line, so a
-    quoted field may hold commas; an empty field is null and ``TRUE`` /
+    quoted field may hold commas and doubled quotes; an empty field is null and ``TRUE`` /
     ``FALSE`` become booleans.
     """
-    parsed = F.from_csv(F.col("line"), _ddl(schema), {"mode": "PERMISSIVE", "nullValue": ""})
+    parsed = F.from_csv(F.col("line"), _ddl(schema), {"mode": "PERMISSIVE", "nullValue": "", "escape": '"'})
     data = lines.where(F.col("line_no") > 1)
     return data.select(parsed.alias("r")).select(*[F.col(f"r.`{n}`").alias(n) for n in schema.fieldNames()])
 
@@ -76,7 +75,7 @@ def label_ids(lookup: DataFrame, label_col: str, id_col: str) -> DataFrame:
 
 
 def _resolve(vehicles: DataFrame, lookup: DataFrame, column: str, label_col: str) -> DataFrame:
-    pairs = broadcast_if_small(label_ids(lookup, label_col, column))
+    pairs = label_ids(lookup, label_col, column)
     norm = f"_norm_{column}"
     joined = vehicles.withColumn(norm, normalize_label(column)).join(
         pairs.withColumnRenamed("_norm", norm), norm, "left"
@@ -104,7 +103,7 @@ def label_resolution(vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
             .groupBy(F.col(column).alias("label"))
             .agg(F.count(F.lit(1)).alias("n_vehicles"))
         )
-        pairs = broadcast_if_small(label_ids(lookup, label_col, column))
+        pairs = label_ids(lookup, label_col, column)
         j = counts.withColumn("_norm", normalize_label("label")).join(pairs, "_norm", "left")
         parts.append(
             j.select(
@@ -121,9 +120,9 @@ def segment_join(vehicles: DataFrame, lookup: DataFrame, null_safe: bool = False
     """Vehicles (with resolved IDs) joined to their lookup row on both IDs.
 
     With ``null_safe`` a vehicle without a body class matches its type's
-    default row (the one with a null ``Body_Class_ID``). The lookup side is
-    broadcast after a size check."""
-    lk = broadcast_if_small(
+    default row (the one with a null ``Body_Class_ID``). The planner
+    broadcasts the lookup side by its measured size."""
+    lk = (
         lookup.select(
             F.col("Vehicle_Type_ID").alias("_t"),
             F.col("Body_Class_ID").alias("_b"),

@@ -19,7 +19,6 @@ from feedworks.functions.text import strip_unicode, text_key
 from feedworks.functions.time import batch_date_from_path, utc_date
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
-from feedworks.operators.keyed import broadcast_if_small
 from feedworks.operators.sequence import merge_history, runs, touched_rows
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicles import decode_lines_of, decode_record_facts, text_vehicles
@@ -134,7 +133,7 @@ def lookup_match_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     cond = (rows["Vehicle_Type_ID"] == per_pair["Vehicle_Type_ID"]) & (
         rows["Body_Class_ID"] == per_pair["Body_Class_ID"]
     )
-    j = broadcast_if_small(rows).join(per_pair, cond, "left")
+    j = rows.join(per_pair, cond, "left")
     return j.select(
         rows["Vehicle_Type_ID"],
         rows["Body_Class_ID"],
@@ -239,9 +238,9 @@ def vin_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def version_history(recs: DataFrame) -> DataFrame:
     """Every distinct consecutive decode of each VIN as a dated version,
-    found with the skew-safe run operator (sliced by landing date)."""
+    found with the skew-safe run operator (sliced by feed file)."""
     order = [F.col(c) for c in ARRIVAL_ORDER]
-    r = runs(recs, ["Sent_VIN"], order, ARRIVAL_ORDER, ATTRIBUTE_COLUMNS, F.to_date("received_at"))
+    r = runs(recs, ["Sent_VIN"], order, ARRIVAL_ORDER, ATTRIBUTE_COLUMNS, F.struct("received_at", "feed_file"))
     return r.select(
         "Sent_VIN",
         F.col("run_no").alias("version_no"),

@@ -3,8 +3,8 @@
 The daily refresh publishes the vehicles and lookup tables and then builds
 both reports from the tables just published, so the reports always describe
 the versions readers see. The backfill replays landing days in order and
-commits one table version per day through the batch log: rerunning a day
-that already committed writes nothing, and a failed day can be rerun alone.
+commits one batch per day through the batch log: rerunning a day that has not
+grown writes nothing, and a failed day can be rerun alone.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ from feedworks import schemas
 from feedworks.functions.time import utc_date
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER
-from feedworks.operators.keyed import broadcast_if_small, first_by_order
+from feedworks.operators.keyed import first_by_order
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans.vehicles import decode_lines_of, load_vehicles, text_vehicles
 from feedworks.session import work_dir
-from feedworks.sinks.batches import read_appended, write_batch
+from feedworks.sinks.batches import is_committed, read_appended, write_batch
 from feedworks.sinks.tables import publish
 
 TOP_MODELS_TABLE = "top_models_report"
@@ -45,10 +45,15 @@ BACKFILL_TABLE = "vehicles_backfill"
 BACKFILL_SCHEMA = T.StructType(schemas.VEHICLES_TEXT.fields + [T.StructField("loaded_on", T.DateType())])
 
 
-def backfill_day(spark: SparkSession, lines: DataFrame, day, root: str) -> bool:
-    """Merge one landing day's new VINs into the backfilled table. The day
-    number is the batch id, so a day commits at most once."""
-    day_no = (day - date(1970, 1, 1)).days
+def backfill_day(spark: SparkSession, lines: DataFrame, day: date, n_lines: int, root: str) -> bool:
+    """Merge one landing day's new VINs into the backfilled table.
+
+    The batch id holds the day and its number of lines: a day commits once in
+    each state, and once more after further files have landed. VINs already in
+    the table keep their record."""
+    batch_id = ((day - date(1970, 1, 1)).days << 40) + n_lines
+    if is_committed(spark, root, BACKFILL_TABLE, batch_id):
+        return False
     # A half-open range of UTC instants (not a function of the column), so
     # the filter reaches the Parquet scan and skips other days' row groups.
     start = datetime.combine(day, time(0), timezone.utc)
@@ -57,23 +62,20 @@ def backfill_day(spark: SparkSession, lines: DataFrame, day, root: str) -> bool:
     )
     recs = decode.text_records(decode.records(todays))
     first = first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER)
-    # VINs loaded on earlier days, found by scanning the stored keys against
-    # this day's VIN set; earlier days are never shuffled.
-    seen = read_appended(spark, root, BACKFILL_TABLE, BACKFILL_SCHEMA, below=day_no).select("Sent_VIN")
-    known = seen.join(broadcast_if_small(first.select("Sent_VIN")), "Sent_VIN", "left_semi")
-    new = first.join(known, "Sent_VIN", "left_anti")
+    seen = read_appended(spark, root, BACKFILL_TABLE, BACKFILL_SCHEMA).select("Sent_VIN")
+    new = first.join(seen, "Sent_VIN", "left_anti")
     rows = new.select(*schemas.VEHICLE_COLUMNS, utc_date("received_at", spark).alias("loaded_on"))
-    return write_batch(rows, root, BACKFILL_TABLE, day_no)
+    return write_batch(rows, root, BACKFILL_TABLE, batch_id)
 
 
 def vehicle_daily_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replay every landing day (UTC date of ``received_at``) in order.
 
-    Only the list of days reaches the driver; each day is its own Spark job
+    Only the days and their line counts reach the driver; each day is its own Spark job
     whose scan reads just that day's row groups."""
     lines = decode_lines_of(spark, tables_dir)
     root = work_dir(spark, "warehouse", "backfill", R.input_tag(tables_dir))
-    days = sorted(r[0] for r in lines.select(utc_date("received_at", spark).alias("d")).distinct().collect())
-    for day in days:
-        backfill_day(spark, lines, day, root)
+    days = lines.groupBy(utc_date("received_at", spark).alias("day")).count().where("day is not null").collect()
+    for day, n_lines in sorted(days):
+        backfill_day(spark, lines, day, n_lines, root)
     return read_appended(spark, root, BACKFILL_TABLE, BACKFILL_SCHEMA)

@@ -22,7 +22,7 @@ from feedworks.functions.text import text_key, typed_key
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
 from feedworks.operators.keyed import any_per_key, first_by_order
-from feedworks.operators.partitioning import spread_if_few
+from feedworks.operators.partitioning import spread
 from feedworks.session import work_dir
 from feedworks.sinks.tables import publish, version_path, write_ndjson
 from feedworks.sources.files import read_decode_lines, scan_gzip_jsonl, scan_ndjson, table_path
@@ -31,9 +31,9 @@ VEHICLES_TABLE = "vehicles"
 
 
 def decode_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The decode feed of a folder of tables, spread over all cores when the
-    file has too few splits for the parsing work."""
-    return spread_if_few(read_decode_lines(spark, table_path(tables_dir, "decode_lines")))
+    """The decode feed of a folder of tables, spread before parsing
+    if the session asks for it."""
+    return spread(read_decode_lines(spark, table_path(tables_dir, "decode_lines")))
 
 
 # ---------------------------------------------------------------- transforms
@@ -66,12 +66,6 @@ def typed_vehicles_any(lines: DataFrame) -> DataFrame:
     return decode.vehicle_columns(any_per_key(recs, ["Sent_VIN"]))
 
 
-def distinct_text_records(lines: DataFrame) -> DataFrame:
-    """Records kept by the text profile's record rules, before deduplication
-    by VIN; a line delivered twice contributes its records once."""
-    return decode.text_records(decode.records(lines)).dropDuplicates(POSITION)
-
-
 def decode_record_facts(lines: DataFrame) -> DataFrame:
     """Every response record with its position and shape facts."""
     recs = decode.records(lines)
@@ -161,7 +155,7 @@ def load_vehicle_files(
     file is one arrival, landing at its modification time. Malformed lines
     and records are dropped; the table is replaced."""
     parse, schema = PROFILES[profile]
-    lines = spread_if_few(scan_gzip_jsonl(spark, paths))
+    lines = spread(scan_gzip_jsonl(spark, paths))
     return load_vehicles(spark, parse(lines), schema, work_dir(spark, "warehouse"), table)
 
 
@@ -232,7 +226,6 @@ def profile_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 __all__ = [
     "attributes_long",
     "decode_record_facts",
-    "distinct_text_records",
     "key_comparison",
     "load_vehicles",
     "text_vehicles",

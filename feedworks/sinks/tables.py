@@ -107,8 +107,7 @@ def current(spark: SparkSession, name: str, root: str) -> DataFrame | None:
         return None
     row = latest[0]
     schema = T.StructType.fromJson(json.loads(row["schema_json"]))
-    _register(spark, name, row["path"], row["format"], schema)
-    return spark.table(name)
+    return spark.read.schema(schema).format(row["format"]).load(row["path"])
 
 
 def upsert(spark: SparkSession, updates: DataFrame, name: str, root: str, key: list[str]) -> DataFrame:

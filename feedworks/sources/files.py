@@ -26,9 +26,7 @@ def scan_table(spark: SparkSession, name: str, alias: str | None = None) -> Data
     return df.alias(alias) if alias else df
 
 
-def scan_gzip_jsonl(
-    spark: SparkSession, paths: str | list[str], numbered: bool = True, max_broadcast_files: int = 200_000
-) -> DataFrame:
+def scan_gzip_jsonl(spark: SparkSession, paths: str | list[str], numbered: bool = True) -> DataFrame:
     """Read gzipped JSON-lines files as one row per line, streaming each file.
 
     Returns ``feed_file, line_no, received_at, line`` like the decode-lines
@@ -40,8 +38,7 @@ def scan_gzip_jsonl(
     ``numbered=False`` ``line_no`` is that id: it orders the lines of a file
     exactly but is not 1-based, and the scan stays a single pass. With
     ``numbered=True`` the first id of every file (one small row per file)
-    is subtracted; that side is broadcast when the listing holds at most
-    ``max_broadcast_files`` files and is shuffle-joined otherwise.
+    is subtracted.
     """
     raw = spark.read.text(paths)
     extra = [c for c in raw.columns if c != "value"]
@@ -55,8 +52,6 @@ def scan_gzip_jsonl(
     if not numbered:
         return lines
     firsts = lines.groupBy("feed_file").agg(F.min("line_no").alias("_first"))
-    if len(raw.inputFiles()) <= max_broadcast_files:
-        firsts = F.broadcast(firsts)
     joined = lines.join(firsts, "feed_file")
     return joined.select(
         "feed_file",
@@ -86,9 +81,9 @@ def scan_json_array(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType = schemas.BODY_LOOKUP) -> DataFrame:
-    """Read CSV with one header row; empty fields are null and ``TRUE`` /
+    """Read CSV with one header row; quotes inside fields are doubled, empty fields are null and ``TRUE`` /
     ``FALSE`` are booleans."""
-    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).csv(path)
+    return spark.read.schema(schema).option("header", True).option("enforceSchema", False).option("escape", '"').csv(path)
 
 
 def read_decode_lines(spark: SparkSession, path: str) -> DataFrame:

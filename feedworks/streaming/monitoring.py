@@ -19,8 +19,6 @@ from feedworks.streaming.runner import run, stream_parquet, stream_root
 
 ARRIVALS_BY_FILE = "feed_arrivals_by_file"
 OUTCOMES_TABLE = "fetch_outcomes_hourly"
-# Fetches land at most 72 hours after later-fetched rows; an hour of margin.
-FETCH_LATENESS = "73 hours"
 
 
 def feed_arrivals_to(spark: SparkSession, lines: DataFrame, root: str, until_caught_up: bool = True) -> None:
@@ -51,10 +49,10 @@ def feed_arrival_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fetch_outcomes_to(spark: SparkSession, fetches: DataFrame, root: str, until_caught_up: bool = True) -> None:
-    """Fetch outcomes per fetch hour. The watermark lets state for an hour
-    go once no row of it can still arrive."""
-    f = A.with_outcome(fetches).withWatermark("fetched_at", FETCH_LATENESS)
-    counts = f.groupBy(F.window("fetched_at", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("n_fetches"))
+    """Fetch outcomes per fetch hour. A fetch counts in its own hour however
+    late it lands: there is no watermark, and the state is at most one row per
+    hour and outcome."""
+    counts = A.with_outcome(fetches).groupBy(F.window("fetched_at", "1 hour"), "outcome").agg(F.count(F.lit(1)).alias("n_fetches"))
     counts = counts.select(F.col("window.start").alias("window_start"), "outcome", "n_fetches")
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from feedworks import schemas
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER
-from feedworks.operators.keyed import broadcast_if_small, first_by_order
+from feedworks.operators.keyed import first_by_order
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicle_reports import MODEL_KEYS, decode_quarantine_rows, top_k_models
 from feedworks.sinks.batches import read_appended, read_batch, read_state, write_batch
@@ -63,12 +63,10 @@ def process_batch(root: str, lookup: DataFrame):
             recs = decode.text_records(decode.records(batch))
             first = first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER).persist()
             # Which of this batch's VINs were appended before: the stored
-            # keys are scanned against the batch's own VIN set (broadcast
-            # when its size is proven small), so earlier batches are never
-            # shuffled; the anti join then runs between two batch-sized sides.
+            # keys are scanned against the batch's own VIN set;
+            # the anti join then runs between two batch-sized sides.
             seen = read_appended(spark, root, VEHICLES, schemas.VEHICLES_TEXT, below=batch_id).select("Sent_VIN")
-            vins = broadcast_if_small(first.select("Sent_VIN"))
-            known = seen.join(vins, "Sent_VIN", "left_semi")
+            known = seen.join(first.select("Sent_VIN"), "Sent_VIN", "left_semi")
             new = first.join(known, "Sent_VIN", "left_anti")
             write_batch(decode.vehicle_columns(new), root, VEHICLES, batch_id)
             write_batch(decode_quarantine_rows(batch), root, QUARANTINE, batch_id)

@@ -27,3 +27,13 @@ def test_export_jobs_match_sql(spark, folder):
         V.text_vehicles(V.decode_lines_of(spark, d)).select(*schemas.VEHICLE_COLUMNS),
     )
     assert rows_of(merged) == duck_rows(d, TABLES, XS.VEHICLE_INCREMENTAL_MERGE_SQL, merged.columns)
+
+
+def test_merges_of_two_input_folders_stay_apart(spark):
+    counts = {}
+    for name in ("odd", "sf0.001", "odd", "sf0.001"):
+        counts.setdefault(name, set()).add(X.vehicle_incremental_merge(spark, data_dir(name)).count())
+    for name, n in counts.items():
+        old = X.export_latest_vehicles(spark, data_dir(name)).select("Sent_VIN")
+        new = V.text_vehicles(V.decode_lines_of(spark, data_dir(name))).select("Sent_VIN")
+        assert n == {old.unionAll(new).distinct().count()}

@@ -65,3 +65,11 @@ def test_json_kinds_and_values(spark):
     assert kinds == ["object", "array", "string", "number", "null", None, None, None, "array"]
     texts = [r[0] for r in df.select(value_as_text("j")).collect()]
     assert texts[2] == "s" and texts[3] == "12" and texts[4] is None
+
+
+def test_text_after_a_document_is_invalid_json(spark):
+    bad = ['{"a":1} {"b":2}', '{"a":1}}', "1 2", "1,2", "[1],[2]", '{"a":1}],[1', "", "nul", '"a" "b"']
+    good = ['{"a":[1,{"b":null}]}', " [1, 2] ", "null", "-1.5", '"x\\"y"', "true", "{}", "[]"]
+    df = spark.createDataFrame([(v,) for v in bad + good], "line string")
+    got = {r[0]: r[1] for r in df.select("line", parse_json_line("line").isNotNull()).collect()}
+    assert got == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}

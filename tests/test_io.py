@@ -10,7 +10,6 @@ from conftest import data_dir
 from feedworks import schemas
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicles as V
-from feedworks.functions.json import to_json_keep_nulls
 from feedworks.sinks.tables import current, publish, upsert, write_ndjson
 from feedworks.sources import files as S
 from helpers import rows_of
@@ -86,7 +85,7 @@ def test_load_from_gzip_files_equals_table_load(spark, scratch):
         assert rows_of(loaded) == rows_of(parse(lines))
 
 
-def test_json_glob_and_table_scans_and_null_keeping_encode(spark, scratch):
+def test_json_glob_and_table_scans(spark, scratch):
     # Made-up API payloads for the test.
     docs = ['{"accounts":[{"number":"1","type":null}],"userId":1}', '{"accounts":[],"userId":2}']
     for i, doc in enumerate(docs):
@@ -94,7 +93,20 @@ def test_json_glob_and_table_scans_and_null_keeping_encode(spark, scratch):
             f.write(doc + "\n")
     df = S.scan_json_glob(spark, f"{scratch}/snap_*.json")
     assert sorted(r["userId"] for r in df.collect()) == [1, 2]
-    encoded = df.where(F.col("userId") == 1).select(to_json_keep_nulls(F.col("accounts")[0])).first()[0]
-    assert json.loads(encoded) == {"number": "1", "type": None}
     publish(spark, df, "t_glob", f"{scratch}/warehouse")
     assert S.scan_table(spark, "t_glob", alias="g").select("g.userId").count() == 2
+
+
+def test_csv_fields_keep_doubled_quotes_and_backslashes(spark, scratch):
+    # A made-up lookup row for the test.
+    names = schemas.BODY_LOOKUP.fieldNames()
+    text = {f.name for f in schemas.BODY_LOOKUP.fields if f.dataType.simpleString() == "string"}
+    value = 'say "hi", ok \\ end'
+    quoted = '"' + value.replace('"', '""') + '"'
+    row = ",".join(quoted if n in text else "" for n in names)
+    with open(f"{scratch}/lookup.csv", "w", encoding="utf-8") as f:
+        f.write(",".join(names) + "\n" + row + "\n")
+    lines = spark.createDataFrame([(1, ",".join(names)), (2, row)], "line_no long, line string")
+    want = tuple(value if n in text else None for n in names)
+    assert [tuple(r) for r in L.lookup_from_lines(lines).collect()] == [want]
+    assert [tuple(r) for r in S.scan_csv(spark, f"{scratch}/lookup.csv").collect()] == [want]

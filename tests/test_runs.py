@@ -2,6 +2,8 @@
 
 import math
 
+from pyspark.sql import functions as F
+
 from conftest import data_dir
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicle_runs as VR
@@ -38,3 +40,18 @@ def test_backfill_equals_text_load_and_reruns_add_nothing(spark):
     assert rows_of(once.drop("loaded_on")) == rows_of(V.text_vehicles(lines))
     again = VR.vehicle_daily_backfill(spark, d)
     assert once.count() == again.count() == again.select("Sent_VIN").distinct().count()
+
+
+def test_backfill_takes_in_files_that_land_later_the_same_day(spark, scratch):
+    lines = V.decode_lines_of(spark, data_dir("odd"))
+    day = F.to_date("received_at")
+    last = lines.agg(F.max(day)).first()[0]
+    files = sorted(r[0] for r in lines.where(day == last).select("feed_file").distinct().collect())
+    late = F.col("feed_file").isin(files[len(files) // 2 :]) & (day == last)
+    root = f"{scratch}/backfill"
+    for part in (lines.where(~late), lines, lines):
+        for d, n in sorted(part.groupBy(day).count().collect()):
+            VR.backfill_day(spark, part, d, n, root)
+    got = VR.read_appended(spark, root, VR.BACKFILL_TABLE, VR.BACKFILL_SCHEMA).drop("loaded_on")
+    assert got.select("Sent_VIN").distinct().count() == got.count()
+    assert {r[0] for r in got.select("Sent_VIN").collect()} == {r[0] for r in V.text_vehicles(lines).select("Sent_VIN").collect()}

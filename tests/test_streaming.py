@@ -2,6 +2,7 @@
 micro-batches and a restart."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -81,3 +82,22 @@ def test_fetch_outcomes_hourly_equals_batch_counts(spark, scratch):
         F.window("fetched_at", "1 hour").start.alias("window_start"), "outcome"
     ).agg(F.count(F.lit(1)).alias("n_fetches"))
     assert rows_of(got) == rows_of(want)
+
+
+def test_a_fetch_that_lands_ten_days_late_is_counted(spark, scratch):
+    # Made-up fetches for the test: the third was fetched ten days before the second, but lands after it.
+    at = [datetime(2026, 1, 20, 5), datetime(2026, 1, 21, 5), datetime(2026, 1, 11, 5)]
+    landing = f"{scratch}/fetches"
+    for i, fetched_at in enumerate(at):
+        row = {"fetch_id": i, "fetched_at": fetched_at, "status_code": 200, "body": "[]"}
+        row = [tuple(row.get(n) for n in schemas.ACCOUNT_FETCHES.fieldNames())]
+        spark.createDataFrame(row, schemas.ACCOUNT_FETCHES).coalesce(1).write.mode("append").parquet(landing)
+        M.fetch_outcomes_to(spark, SA.fetch_stream(spark, landing, 1), f"{scratch}/out")
+    assert current(spark, M.OUTCOMES_TABLE, f"{scratch}/out/tables").agg(F.sum("n_fetches")).first()[0] == 3
+
+
+def test_arrivals_per_hour_equal_batch_counts(spark):
+    d = data_dir("odd")
+    per_hour = V.decode_lines_of(spark, d).groupBy(F.date_trunc("hour", "received_at").alias("h"))
+    want = per_hour.agg(F.count(F.lit(1)), F.count_distinct("feed_file"))
+    assert rows_of(M.feed_arrival_hourly(spark, d).select("window_start", "n_lines", "n_files")) == rows_of(want)
