@@ -131,16 +131,18 @@ def _scores(text: str, model: LanguageModel) -> tuple[int, float]:
     return best, float(share[best] / share.sum())
 
 
-def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score`` (0 to 1) to every row.
+def predict(
+    docs: DataFrame, model: LanguageModel, text_col: str = "text", names: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
+    """Add the language and a score from 0 to 1 to every row, in columns of these ``names``.
 
     Whole texts are scored. A null text or one without a letter gets ``und``
-    with score 0. Existing columns of these two names are replaced. Repeated
+    with score 0. Existing columns of these names are replaced. Repeated
     rows stay; of languages that tie, the first in alphabetical order wins.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score")]
-    schema = docs.select(*kept).withColumns({"lang_pred": F.lit("").cast("string"), "score": F.lit(0.0)}).schema
+    kept = [c for c in docs.columns if c not in names]
+    schema = docs.select(*kept).withColumns({names[0]: F.lit("").cast("string"), names[1]: F.lit(0.0)}).schema
     for field in schema:
         field.nullable = True
 
@@ -153,7 +155,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> Da
                 langs.append(m.languages[best] if best >= 0 else UNDETERMINED)
                 scores.append(share)
             columns = [batch.column(c) for c in kept] + [pa.array(langs, pa.string()), pa.array(scores, pa.float64())]
-            yield pa.RecordBatch.from_arrays(columns, names=[*kept, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(columns, names=[*kept, *names])
 
     letters = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
     return docs.select(*kept, letters.alias("_letters")).mapInArrow(score, schema)
@@ -176,4 +178,5 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Documents whose language is known with at least ``min_score``, with
     their own columns only."""
-    return predict(docs, model).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select(docs.columns)
+    found = predict(docs, model, names=("_language", "_share"))
+    return found.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= min_score)).select(docs.columns)
