@@ -26,12 +26,13 @@ def parse_json_text(text: Column | str, whitespace: str = JSON_WHITESPACE) -> Co
     applies Python's ``str.strip()`` to each line.
 
     The variant parser reads one value and ignores what follows it. The text is
-    therefore parsed as the first element of an array that ends in a digest of
-    the text: only one complete document leaves the digest in second place."""
+    therefore checked as the first element of an array that ends in a digest of
+    the text: only one complete document leaves the digest in second place. The
+    text is then parsed alone, which is cheaper than copying that element."""
     s = F.btrim(_col(text), F.lit(whitespace))
     digest = F.xxhash64(s)
     pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), digest.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "long") == digest, F.variant_get(pair, "$[0]", "variant"))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == digest, F.try_parse_json(s))
 
 
 def parse_json_line(line: Column | str) -> Column:

@@ -96,7 +96,7 @@ def land_bronze_rows(spark: SparkSession, fetches: DataFrame, bronze_dir: str) -
         new = new.join(existing.select("fetch_date", "fetch_id"), ["fetch_date", "fetch_id"], "left_anti")
     write_parquet(new, bronze_dir, mode="append", partition_by=["fetch_date"])
     landed = read_bronze(spark, bronze_dir)
-    ids = bronze_rows(fetches, spark).select("fetch_date", "fetch_id")
+    ids = fetches.select(utc_date("fetched_at", spark).alias("fetch_date"), "fetch_id")
     return landed.join(ids, ["fetch_date", "fetch_id"], "left_semi").select(*schemas.BRONZE.fieldNames())
 
 

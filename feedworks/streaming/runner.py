@@ -30,12 +30,12 @@ def stream_parquet(
 ) -> DataFrame:
     """Read a landing folder of Parquet files as a stream, oldest file first.
 
-    A path naming a single file is matched by a glob, since the file source
-    watches folders."""
+    The file source watches folders, so a single file is named by a glob that
+    matches nothing else."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path if _is_directory(spark, path) else f"{path}*")
+    return reader.parquet(path if _is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]")
 
 
 def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True):
