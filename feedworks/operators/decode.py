@@ -168,6 +168,15 @@ RECORD_COLUMNS = [
 ]
 
 
+def line_facts(shape: str = "any") -> Column:
+    """The record facts of a parsed line, one struct per element; null where
+    the element is no object, and no array for a line of another shape."""
+    doc, kind = F.col("doc"), F.col("kind")
+    arrays = F.when(kind == "array", as_array(doc))
+    objects = F.when(kind == "object", F.array(doc))
+    return _record_facts({"any": F.coalesce(arrays, objects), "array": arrays, "object": objects}[shape])
+
+
 def _fault(where: str) -> Column:
     return F.raise_error(
         F.concat(
@@ -203,24 +212,16 @@ def records(
         raise ValueError(f"on_error must be 'drop' or 'fail', got {on_error!r}")
     keep = keep or []
     parsed = parse_lines(lines)
-    doc, kind = F.col("doc"), F.col("kind")
     if on_error == "fail":
         # The check runs inside the scan's stage: the first invalid line a
         # task meets fails the job, without a separate validation pass.
-        parsed = parsed.where(F.when(kind == "invalid", _fault("line")).isNull())
-    as_list = F.array(doc)
-    if shape == "any":
-        elements = F.when(kind == "array", as_array(doc)).when(kind == "object", as_list)
-    elif shape == "array":
-        elements = F.when(kind == "array", as_array(doc))
-    else:
-        elements = F.when(kind == "object", as_list)
+        parsed = parsed.where(F.when(F.col("kind") == "invalid", _fault("line")).isNull())
     exploded = parsed.select(
         "feed_file",
         "line_no",
         "received_at",
         *keep,
-        F.posexplode(_record_facts(elements)).alias("element", "r"),
+        F.posexplode(line_facts(shape)).alias("element", "r"),
     ).where(F.col("r").isNotNull())
     return exploded.select(
         "feed_file",
@@ -269,13 +270,26 @@ def typed_attributes(last: Column | str = "last") -> list[Column]:
     return out
 
 
+def kept_text_key() -> Column:
+    """The key of a record that the text profile keeps, else null: a string
+    ``SearchCriteria`` without any ``VIN:`` marker, stripped and non-empty, and no
+    object item of an array ``Results`` without ``Variable``."""
+    kept = (F.col("criteria_kind") == "string") & ~has_item_without_variable()
+    return F.when(kept, text_key("search_criteria"))
+
+
+def kept_typed_key() -> Column:
+    """The key of a record that the typed profile keeps, else null: the text
+    after the ``VIN:`` marker of a string ``SearchCriteria``, where ``Results`` is
+    absent or an array of objects only."""
+    kept = (F.col("criteria_kind") == "string") & F.col("results_kind").isin("absent", "array") & ~has_non_object_item()
+    return F.when(kept, typed_key("search_criteria"))
+
+
 def text_records(recs: DataFrame) -> DataFrame:
-    """Records that the text profile keeps, with ``Sent_VIN`` and the text
-    attributes: the key is ``SearchCriteria`` (a JSON string) without any
-    ``VIN:`` marker, stripped and non-empty, and no object item of an array
-    ``Results`` may lack ``Variable``. Position columns are kept."""
-    keyed = recs.where(F.col("criteria_kind") == "string").withColumn("Sent_VIN", text_key("search_criteria"))
-    kept = keyed.where(F.col("Sent_VIN").isNotNull() & ~has_item_without_variable())
+    """Records that the text profile keeps (see :func:`kept_text_key`), with
+    ``Sent_VIN``, the text attributes and the position columns."""
+    kept = recs.withColumn("Sent_VIN", kept_text_key()).where(F.col("Sent_VIN").isNotNull())
     return kept.select(*ARRIVAL_ORDER, "Sent_VIN", *text_attributes())
 
 
@@ -294,9 +308,8 @@ def typed_records(recs: DataFrame, on_error: str = "drop") -> DataFrame:
     a string with a ``VIN:`` marker and a non-empty key after it; ``Results``
     must be absent or an array of objects only. With ``on_error="fail"`` a
     record breaking these rules fails the job instead of being dropped."""
-    key = F.when(F.col("criteria_kind") == "string", typed_key("search_criteria"))
-    ok = key.isNotNull() & F.col("results_kind").isin("absent", "array") & ~has_non_object_item()
-    ok = F.coalesce(ok, F.lit(False))
+    key = kept_typed_key()
+    ok = key.isNotNull()
     if on_error == "fail":
         recs = recs.where(F.when(~ok, _fault("record")).isNull())
     kept = recs.withColumn("Sent_VIN", key).where(ok)

@@ -113,17 +113,22 @@ def bronze_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- silver
 
 
+def payload_accounts(payload: Column | str) -> Column:
+    """The elements of a payload's ``accounts`` array, null if it has none."""
+    return as_array(F.try_variant_get(F.try_parse_json(payload), "$.accounts", "variant"))
+
+
+def is_object(element: Column) -> Column:
+    return F.schema_of_variant(element).startswith("OBJECT")
+
+
 def account_elements(bronze: DataFrame) -> DataFrame:
-    """One row per element of each payload's ``accounts`` array:
-    ``fetch_id, fetched_at, position, acct`` (``acct`` a variant, null
-    when the element is not an object)."""
-    doc = F.try_parse_json(F.col("payload"))
-    accounts = as_array(F.try_variant_get(doc, "$.accounts", "variant"))
-    exploded = bronze.select("fetch_id", "fetched_at", F.posexplode(accounts).alias("position", "e"))
-    is_object = F.schema_of_variant(F.col("e")).startswith("OBJECT")
-    return exploded.select(
-        "fetch_id", "fetched_at", F.col("position").cast("int").alias("position"), F.when(is_object, F.col("e")).alias("acct")
-    )
+    """One row per element of each payload's ``accounts`` array: the other
+    columns of ``bronze``, ``position`` and ``acct`` (a variant, null when the
+    element is not an object)."""
+    rest = [c for c in bronze.columns if c != "payload"]
+    exploded = bronze.select(*rest, F.posexplode(payload_accounts("payload")).alias("position", "e"))
+    return exploded.select(*rest, F.col("position").cast("int").alias("position"), F.when(is_object(F.col("e")), F.col("e")).alias("acct"))
 
 
 def account_columns(acct: Column) -> list[Column]:
@@ -140,11 +145,11 @@ def required_present() -> Column:
     )
 
 
-def silver_elements(bronze: DataFrame) -> DataFrame:
+def silver_elements(bronze: DataFrame, keep: list[str]) -> DataFrame:
     """Object elements with typed account columns, before the required-field
-    filter: ``fetch_id, fetched_at, position`` and the account fields."""
+    filter: the ``keep`` columns (of ``bronze``, or ``position``) and the account fields."""
     e = account_elements(bronze).where(F.col("acct").isNotNull())
-    return e.select("fetch_id", "fetched_at", "position", *account_columns(F.col("acct")))
+    return e.select(*keep, *account_columns(F.col("acct")))
 
 
 def audit_columns(stamp: Column, spark: SparkSession) -> list[Column]:
@@ -159,13 +164,13 @@ def audit_columns(stamp: Column, spark: SparkSession) -> list[Column]:
 def to_silver(bronze: DataFrame, spark: SparkSession, stamp: datetime | None = None) -> DataFrame:
     """Silver as the daily job builds it: every kept account row stamped with
     the run's start (one value for the whole run)."""
-    rows = silver_elements(bronze).where(required_present())
+    rows = silver_elements(bronze, []).where(required_present())
     return rows.select(*ACCOUNT_FIELD_NAMES, *audit_columns(stamp_literal(stamp), spark))
 
 
 def to_silver_by_snapshot(bronze: DataFrame, spark: SparkSession) -> DataFrame:
     """Silver stamped with each snapshot's own fetch time, with lineage."""
-    rows = silver_elements(bronze).where(required_present())
+    rows = silver_elements(bronze, ["fetch_id", "fetched_at", "position"]).where(required_present())
     return rows.select("fetch_id", "position", *ACCOUNT_FIELD_NAMES, *audit_columns(F.col("fetched_at"), spark))
 
 
@@ -195,13 +200,16 @@ def silver_accounts_by_snapshot(spark: SparkSession, tables_dir: str) -> DataFra
     return to_silver_by_snapshot(bronze_of_input(spark, tables_dir), spark)
 
 
+def rejected_elements(bronze: DataFrame, keep: list[str]) -> DataFrame:
+    """Account objects that silver drops, with the ``keep`` columns of ``bronze``
+    and the required fields they lack."""
+    rows = silver_elements(bronze, [*keep, "position"]).where(~required_present())
+    missing = F.concat_ws(",", *[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.ACCOUNT_REQUIRED])
+    return rows.select(*keep, "position", "accountId", missing.alias("missing"))
+
+
 def silver_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows = silver_elements(bronze_of_input(spark, tables_dir)).where(~required_present())
-    missing = F.concat_ws(
-        ",",
-        *[F.when(F.col(c).isNull(), F.lit(c)) for c in schemas.ACCOUNT_REQUIRED],
-    )
-    return rows.select("fetch_id", "position", "accountId", missing.alias("missing"))
+    return rejected_elements(bronze_of_input(spark, tables_dir), ["fetch_id"])
 
 
 # ---------------------------------------------------------------- gold
@@ -271,8 +279,7 @@ def snapshot_month_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_snapshot_months(spark: SparkSession, tables_dir: str) -> DataFrame:
-    totals = snapshot_month_totals(spark, tables_dir)
-    return with_grand_total(totals).withColumn("processed_at", stamp_literal(None)).select(*schemas.GOLD.fieldNames())
+    return to_gold(silver_accounts_by_snapshot(spark, tables_dir))
 
 
 def gold_month_share(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,21 +404,6 @@ def fetch_status_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def login_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    f = with_outcome(fetches_of(spark, tables_dir))
-    per_login = f.groupBy("login_id").agg(
-        F.count(F.lit(1)).alias("n_fetches"),
-        F.count_if(F.col("outcome") == "landed").alias("n_landed"),
-        F.max(F.when(F.col("outcome") == "landed", F.col("fetched_at"))).alias("last_landed_at"),
-    )
-    snaps = keyed_snapshots(spark, tables_dir).join(f.select("fetch_id", "login_id"), "fetch_id")
-    accounts = snaps.groupBy("login_id").agg(F.count_distinct("accountId").alias("n_accounts"))
-    j = per_login.join(accounts, "login_id", "left")
-    return j.select(
-        "login_id", "n_fetches", "n_landed", "last_landed_at", F.coalesce("n_accounts", F.lit(0)).alias("n_accounts")
-    )
-
-
 def account_field_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per field name of the account objects: how many objects carry it,
     how many as JSON null, in how many fetches, first and last seen. Keys

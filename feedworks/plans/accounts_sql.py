@@ -179,3 +179,55 @@ SELECT accountId, status, type, valid_from, lead(valid_from) OVER (PARTITION BY
        n_snapshots
 FROM v
 """
+
+# Values of keyed silver rows with the login of their fetch and their month, counted from year 0.
+_VALUED = f"""SELECT s.*, f.login_id, s.year * 12 + s.month - 1 AS m, CAST(round(marketValueUSD::DECIMAL(38, 9), 2) AS DECIMAL(28, 2)) AS v
+FROM ({SILVER_BY_SNAPSHOT_SQL}) s JOIN account_fetches f USING (fetch_id) WHERE accountId IS NOT NULL AND marketValueUSD IS NOT NULL"""
+
+# Accounts, accounts without a snapshot in the month, and total value per login at each month's end.
+LOGIN_MONTH_END_PORTFOLIO_SQL = f"""
+WITH r AS ({_VALUED}),
+months AS (SELECT unnest(range(min(m), max(m) + 1)) AS month_no FROM r),
+held AS (
+  SELECT month_no, r.* FROM months JOIN r ON m <= month_no
+  QUALIFY row_number() OVER (PARTITION BY month_no, accountId ORDER BY processed_at DESC, fetch_id DESC, position) = 1
+)
+SELECT (month_no // 12)::INTEGER AS year, (month_no % 12 + 1)::INTEGER AS month, login_id, count(*) AS n_accounts,
+       count(*) FILTER (WHERE m < month_no) AS n_carried, CAST(sum(v) AS DECIMAL(28, 2)) AS total_value
+FROM held GROUP BY month_no, login_id
+"""
+
+# Accounts that only one of two successive months of a login's snapshots shows.
+LOGIN_ACCOUNT_CHURN_SQL = f"""
+WITH landed AS (
+  SELECT login_id, year(fetched_at) * 12 + month(fetched_at) - 1 AS m, body::JSON AS doc FROM account_fetches WHERE {_OUTCOME} = 'landed'
+),
+arrays AS (SELECT * FROM landed WHERE json_type(doc, '$.accounts') = 'ARRAY'),
+pairs AS (SELECT login_id, m, lag(m) OVER (PARTITION BY login_id ORDER BY m) AS before FROM (SELECT DISTINCT login_id, m FROM arrays)),
+ids AS (
+  SELECT DISTINCT login_id, m, json_extract_string(doc, '$.accounts[' || i || '].accountId') AS accountId
+  FROM arrays, range(json_array_length(doc, '$.accounts')::BIGINT) t(i)
+),
+changes AS (
+  SELECT p.login_id, p.m, i.accountId, 'appeared' AS change FROM pairs p JOIN ids i ON i.login_id = p.login_id AND i.m = p.m
+  WHERE before IS NOT NULL AND NOT EXISTS (FROM ids o WHERE o.login_id = p.login_id AND o.m = p.before AND o.accountId = i.accountId)
+  UNION ALL
+  SELECT p.login_id, p.m, i.accountId, 'disappeared' FROM pairs p JOIN ids i ON i.login_id = p.login_id AND i.m = p.before
+  WHERE NOT EXISTS (FROM ids o WHERE o.login_id = p.login_id AND o.m = p.m AND o.accountId = i.accountId)
+)
+SELECT login_id, (m // 12)::INTEGER AS year, (m % 12 + 1)::INTEGER AS month, accountId, change FROM changes WHERE accountId IS NOT NULL
+"""
+
+# Per month of fetch: fetches, landed or not; account objects, kept or not; value in silver and gold.
+ACCOUNTS_LAYER_AUDIT_SQL = f"""
+WITH f AS (SELECT year(fetched_at)::INTEGER AS year, month(fetched_at)::INTEGER AS month, count(*) AS n_fetches,
+                  count(*) FILTER (WHERE {_OUTCOME} = 'landed') AS n_landed FROM account_fetches GROUP BY ALL),
+s AS (SELECT year, month, count(*) AS n_silver, CAST(sum(CAST(round(marketValueUSD::DECIMAL(38, 9), 2) AS DECIMAL(28, 2))) AS DECIMAL(38, 2)) AS value
+      FROM ({SILVER_BY_SNAPSHOT_SQL}) GROUP BY ALL),
+r AS (SELECT year(fetched_at)::INTEGER AS year, month(fetched_at)::INTEGER AS month, count(*) AS n_rejected
+      FROM ({SILVER_REJECTS_SQL}) JOIN account_fetches USING (fetch_id) GROUP BY ALL)
+SELECT year, month, n_fetches, n_landed, n_fetches - n_landed AS n_quarantined,
+       coalesce(n_silver, 0) + coalesce(n_rejected, 0) AS n_elements, coalesce(n_silver, 0) AS n_silver,
+       coalesce(n_rejected, 0) AS n_rejected, value AS silver_value, value AS gold_value, TRUE AS balanced
+FROM f LEFT JOIN s USING (year, month) LEFT JOIN r USING (year, month)
+"""

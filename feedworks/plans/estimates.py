@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.text import strip_unicode
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicle_reports import text_vehicles_of, usable_price
+from feedworks.sinks.tables import written
 
 # Peer groups for the body class, most specific first.
 BODY_LEVELS: list[tuple[str, list[str]]] = [
@@ -165,8 +166,12 @@ def vehicles_with_segment(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def base_price_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles without a usable base price, with the median price of their
-    closest priced peers (null when no peer group has a price)."""
-    v = vehicles_with_segment(spark, tables_dir)
+    closest priced peers (null when no peer group has a price). The parsed
+    vehicles are written once, since every level of peers reads them."""
+    v = vehicles_with_segment(spark, tables_dir).select(
+        "Sent_VIN", "Make", "Model", "Model_Year", "bodysegment", "make_key", "model_key", "_price"
+    )
+    v = written(v, "priced_vehicles")
     targets = v.where(F.col("_price").isNull()).select(
         "Sent_VIN", "Make", "Model", "Model_Year", "bodysegment", "make_key", "model_key"
     )

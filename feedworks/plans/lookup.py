@@ -95,25 +95,15 @@ def resolve_lookup_ids(vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def label_resolution(vehicles: DataFrame, lookup: DataFrame) -> DataFrame:
     """Every distinct label of the two ID columns with its resolved ID and the
-    number of vehicles carrying it."""
-    parts = []
-    for column, label_col in (("Vehicle_Type_ID", "Vehicle_Type"), ("Body_Class_ID", "Body_Class")):
-        counts = (
-            vehicles.where(F.col(column).isNotNull())
-            .groupBy(F.col(column).alias("label"))
-            .agg(F.count(F.lit(1)).alias("n_vehicles"))
-        )
-        pairs = label_ids(lookup, label_col, column)
-        j = counts.withColumn("_norm", normalize_label("label")).join(pairs, "_norm", "left")
-        parts.append(
-            j.select(
-                F.lit(column).alias("source_column"),
-                "label",
-                resolve_label_id(F.col("label"), F.col("_id")).alias("resolved_id"),
-                "n_vehicles",
-            )
-        )
-    return parts[0].unionByName(parts[1])
+    number of vehicles carrying it. Each vehicle yields both labels, so they are
+    counted in one pass."""
+    sources = [("Vehicle_Type_ID", "Vehicle_Type"), ("Body_Class_ID", "Body_Class")]
+    labels = F.array(*[F.struct(F.lit(c).alias("source_column"), F.col(c).alias("label")) for c, _ in sources])
+    counts = vehicles.select(F.inline(labels)).where(F.col("label").isNotNull())
+    counts = counts.groupBy("source_column", "label").agg(F.count(F.lit(1)).alias("n_vehicles"))
+    ids = [label_ids(lookup, label, c).withColumn("source_column", F.lit(c)) for c, label in sources]
+    j = counts.withColumn("_norm", normalize_label("label")).join(ids[0].unionByName(ids[1]), ["source_column", "_norm"], "left")
+    return j.select("source_column", "label", resolve_label_id(F.col("label"), F.col("_id")).alias("resolved_id"), "n_vehicles")
 
 
 def segment_join(vehicles: DataFrame, lookup: DataFrame, null_safe: bool = False) -> DataFrame:

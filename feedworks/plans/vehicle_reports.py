@@ -14,14 +14,13 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import as_array
 from feedworks.functions.text import strip_unicode, text_key
 from feedworks.functions.time import batch_date_from_path, utc_date
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
 from feedworks.operators.sequence import merge_history, runs, touched_rows
 from feedworks.plans import lookup as L
-from feedworks.plans.vehicles import decode_lines_of, decode_record_facts, text_vehicles
+from feedworks.plans.vehicles import decode_lines_of, decode_record_facts, delivered_lines_of, text_vehicles
 from feedworks.schemas import ATTRIBUTE_COLUMNS
 from feedworks.session import work_dir
 from feedworks.sinks.tables import current, publish
@@ -64,6 +63,11 @@ def top_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_k_models(model_counts(text_vehicles_of(spark, tables_dir)))
 
 
+def top_models_of_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top models, read straight from the delivered gzip files."""
+    return top_k_models(model_counts(text_vehicles(delivered_lines_of(spark, tables_dir))))
+
+
 def model_counts_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     return model_counts(text_vehicles_of(spark, tables_dir))
 
@@ -270,36 +274,62 @@ def vehicle_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_file_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = decode_lines_of(spark, tables_dir)
-    per_file = lines.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("line_no").alias("n_lines"),
-        F.min("received_at").alias("first_received_at"),
+    """Lines, deliveries, faults and lateness of every feed file.
+
+    Each line is parsed once, into its three counts. A file delivered several
+    times repeats its lines, so the counts are taken once per line number."""
+    facts = decode.parse_lines(decode_lines_of(spark, tables_dir)).withColumn("facts", decode.line_facts())
+    keyed = lambda r: (r["criteria_kind"] == "string") & text_key(r["search_criteria"]).isNotNull()
+    counts = facts.select(
+        "feed_file",
+        "line_no",
+        "received_at",
+        (F.col("kind") == "invalid").cast("int").alias("invalid"),
+        F.coalesce(F.size(F.filter("facts", lambda r: r.isNotNull())), F.lit(0)).alias("records"),
+        F.coalesce(F.size(F.filter("facts", keyed)), F.lit(0)).alias("keyed"),
     )
-    parsed = decode.parse_lines(lines).where(F.col("kind") == "invalid")
-    invalid = parsed.groupBy("feed_file").agg(F.count_distinct("line_no").alias("n_invalid"))
-    recs = decode.records(lines).dropDuplicates(POSITION)
-    rec_counts = recs.groupBy("feed_file").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(
-            (F.col("criteria_kind") == "string") & text_key("search_criteria").isNotNull()
-        ).alias("n_keyed"),
+    per_line = counts.groupBy("feed_file", "line_no").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("received_at").alias("received_at"), *[F.max(c).alias(c) for c in ("invalid", "records", "keyed")]
+    )
+    per_file = per_line.groupBy("feed_file").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        (F.sum("copies") / F.count(F.lit(1))).cast("long").alias("deliveries"),
+        F.min("received_at").alias("first_received_at"),
+        *[F.sum(c).alias(f"n_{c}") for c in ("invalid", "records", "keyed")],
     )
-    j = per_file.join(invalid, "feed_file", "left").join(rec_counts, "feed_file", "left")
     batch = batch_date_from_path("feed_file")
-    return j.select(
+    return per_file.select(
         "feed_file",
         batch.alias("batch_date"),
         "n_lines",
-        (F.col("_rows") / F.col("n_lines")).cast("long").alias("deliveries"),
+        "deliveries",
         "first_received_at",
         F.date_diff(utc_date("first_received_at", spark), batch).cast("int").alias("late_days"),
-        F.coalesce("n_invalid", F.lit(0)).alias("n_invalid"),
-        F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
-        F.coalesce("n_keyed", F.lit(0)).cast("long").alias("n_keyed"),
+        "n_invalid",
+        "n_records",
+        "n_keyed",
+    )
+
+
+def decode_latency(recs: DataFrame, spark: SparkSession) -> DataFrame:
+    """Days from a feed file's batch date to the first decode of each VIN,
+    per month of batch date. A file without a date in its path counts for no month."""
+    first = recs.groupBy("Sent_VIN").agg(F.min(F.struct("received_at", "feed_file")).alias("f"))
+    batch = batch_date_from_path("f.feed_file")
+    days = first.select(batch.alias("batch"), F.date_diff(utc_date("f.received_at", spark), batch).alias("days"))
+    return days.where(F.col("batch").isNotNull()).groupBy(F.year("batch").alias("year"), F.month("batch").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_vins"),
+        F.count_if(F.col("days") > 0).alias("n_late"),
+        F.avg("days").alias("avg_days"),
+        F.max("days").alias("max_days"),
     )
 
 
+def vin_decode_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long new VINs take from batch date to first decode, per month."""
+    return decode_latency(decode.text_records(decode.records(decode_lines_of(spark, tables_dir))), spark)
+
+
 def distinct_vins_daily_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
     recs = kept_text_records(decode_lines_of(spark, tables_dir))
     return recs.groupBy(batch_date_from_path("feed_file").alias("batch_date")).agg(
@@ -337,25 +367,22 @@ def decode_record_sample(spark: SparkSession, tables_dir: str, fraction: float =
 def decode_quarantine_rows(lines: DataFrame) -> DataFrame:
     """Lines and records the text profile drops as malformed, with the reason.
 
-    Every rule is decided per line or per record while parsing, so the raw
-    lines are never shuffled; only the quarantined rows, a small share, are
-    deduplicated to count a line delivered twice once."""
-    parsed = decode.parse_lines(lines)
-    kind = F.col("kind")
-    has_object = F.exists(as_array("doc"), lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    line_reason = F.when(kind == "invalid", "invalid_json").when(
-        (kind == "scalar") | ((kind == "array") & ~F.coalesce(has_object, F.lit(False))), "no_records"
-    )
-    bad_lines = parsed.select(
-        "feed_file", "line_no", F.lit(None).cast("int").alias("element"), line_reason.alias("reason"), "line"
-    ).where(F.col("reason").isNotNull())
-    recs = decode.records(lines, keep=["line"])
-    key_ok = (F.col("criteria_kind") == "string") & text_key("search_criteria").isNotNull()
-    reason = F.when(~key_ok, "bad_key").when(decode.has_item_without_variable(), "item_without_variable")
-    bad_records = recs.select("feed_file", "line_no", "element", reason.alias("reason"), "line").where(
-        F.col("reason").isNotNull()
-    )
-    return bad_lines.unionByName(bad_records).dropDuplicates(["feed_file", "line_no", "element"])
+    A line is parsed once and yields its faults: one for the whole line, or one
+    per malformed record. Raw lines are never shuffled; only the quarantined rows,
+    a small share, are deduplicated to count a line delivered twice once."""
+
+    def record_fault(r: F.Column, element: F.Column) -> F.Column:
+        key_ok = (r["criteria_kind"] == "string") & text_key(r["search_criteria"]).isNotNull()
+        reason = F.when(r.isNull(), None).when(~F.coalesce(key_ok, F.lit(False)), "bad_key")
+        return F.struct(element.cast("int").alias("element"), reason.when(r["item_without_variable"], "item_without_variable").alias("reason"))
+
+    parsed = decode.parse_lines(lines).withColumn("facts", decode.line_facts())
+    no_records = ~F.coalesce(F.exists("facts", lambda r: r.isNotNull()), F.lit(False))
+    line_reason = F.when(F.col("kind") == "invalid", "invalid_json").when(no_records, "no_records")
+    line_fault = F.array(F.struct(F.lit(None).cast("int").alias("element"), line_reason.alias("reason")))
+    faults = F.when(line_reason.isNotNull(), line_fault).otherwise(F.transform("facts", record_fault))
+    rows = parsed.select("feed_file", "line_no", "line", F.inline(F.filter(faults, lambda f: f["reason"].isNotNull())))
+    return rows.select("feed_file", "line_no", "element", "reason", "line").dropDuplicates(["feed_file", "line_no", "element"])
 
 
 def decode_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:

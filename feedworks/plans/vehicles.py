@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 from feedworks import schemas
 from feedworks.functions.text import text_key, typed_key
 from feedworks.operators import decode
-from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
+from feedworks.operators.decode import ARRIVAL_ORDER, ATTRIBUTE_COLUMNS, POSITION
 from feedworks.operators.keyed import any_per_key, first_by_order
 from feedworks.operators.partitioning import spread
 from feedworks.session import work_dir
 from feedworks.sinks.tables import publish, version_path, write_ndjson
-from feedworks.sources.files import read_decode_lines, scan_gzip_jsonl, scan_ndjson, table_path
+from feedworks.sources.files import read_decode_files, read_decode_lines, scan_gzip_jsonl, scan_ndjson, table_path, unzip_lines
 
 VEHICLES_TABLE = "vehicles"
 
@@ -36,6 +36,11 @@ def decode_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_decode_lines(spark, table_path(tables_dir, "decode_lines")))
 
 
+def delivered_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The decode feed unzipped from the delivered files of a folder of tables."""
+    return unzip_lines(spread(read_decode_files(spark, table_path(tables_dir, "decode_files"))))
+
+
 # ---------------------------------------------------------------- transforms
 
 
@@ -165,6 +170,35 @@ def vehicle_text_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_vehicles(spark, vehicles, schemas.VEHICLES_TEXT, work_dir(spark, "warehouse"))
 
 
+def vehicle_files_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily load from the delivered gzip files. A damaged file fails the
+    run before anything is published."""
+    vehicles = text_vehicles(delivered_lines_of(spark, tables_dir))
+    return load_vehicles(spark, vehicles, schemas.VEHICLES_TEXT, work_dir(spark, "warehouse"))
+
+
+def filled_vehicles(recs: DataFrame) -> DataFrame:
+    """One row per ``Sent_VIN``: the first record's attributes, with its
+    nulls and empty texts replaced by the first filled value of later records.
+
+    ``n_filled`` counts the replaced attributes. All picks are partial
+    aggregates, so a hot VIN ships one row per task."""
+    order = F.struct(*ARRIVAL_ORDER)
+    filled = [F.min_by(c, F.when(F.col(c) != "", order)).alias(f"_{c}") for c in ATTRIBUTE_COLUMNS]
+    picked = recs.groupBy("Sent_VIN").agg(F.min_by(F.struct(*ATTRIBUTE_COLUMNS), order).alias("_first"), *filled)
+    first = {c: F.col(f"_first.{c}") for c in ATTRIBUTE_COLUMNS}
+    gained = [(F.col(f"_{c}").isNotNull() & ~F.coalesce(first[c] != "", F.lit(False))).cast("int") for c in ATTRIBUTE_COLUMNS]
+    return picked.select(
+        "Sent_VIN", *[F.coalesce(f"_{c}", first[c]).alias(c) for c in ATTRIBUTE_COLUMNS], sum(gained[1:], gained[0]).alias("n_filled")
+    )
+
+
+def vehicle_gap_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish vehicles whose gaps are filled from their later decodes."""
+    recs = decode.text_records(decode.records(decode_lines_of(spark, tables_dir)))
+    return publish(spark, filled_vehicles(recs), "vehicles_completed", work_dir(spark, "warehouse"))
+
+
 def vehicle_typed_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cluster load, typed profile: decode feed -> vehicles table."""
     vehicles = typed_vehicles(decode_lines_of(spark, tables_dir))
@@ -204,23 +238,16 @@ def vehicle_attributes_long(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attributes_long(decode_lines_of(spark, tables_dir))
 
 
-def profile_keys(text: DataFrame, typed: DataFrame) -> DataFrame:
-    """Which keys each profile publishes (full outer join on ``Sent_VIN``)."""
-    a = text.select("Sent_VIN", F.lit(True).alias("in_text"))
-    b = typed.select("Sent_VIN", F.lit(True).alias("in_typed"))
-    j = a.join(b, "Sent_VIN", "full_outer")
-    return j.select(
-        "Sent_VIN",
-        F.coalesce("in_text", F.lit(False)).alias("in_text"),
-        F.coalesce("in_typed", F.lit(False)).alias("in_typed"),
-    )
-
-
 def profile_key_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = decode_lines_of(spark, tables_dir)
-    text = decode.text_records(decode.records(lines)).select("Sent_VIN").distinct()
-    typed = decode.typed_records(decode.records(lines)).select("Sent_VIN").distinct()
-    return profile_keys(text, typed)
+    """Which keys each profile publishes. Every record yields its key under
+    either profile from a single parse."""
+    recs = decode.records(decode_lines_of(spark, tables_dir))
+    keys = F.array(
+        F.struct(decode.kept_text_key().alias("Sent_VIN"), F.lit(True).alias("in_text"), F.lit(False).alias("in_typed")),
+        F.struct(decode.kept_typed_key().alias("Sent_VIN"), F.lit(False).alias("in_text"), F.lit(True).alias("in_typed")),
+    )
+    found = recs.select(F.inline(keys)).where(F.col("Sent_VIN").isNotNull())
+    return found.groupBy("Sent_VIN").agg(F.bool_or("in_text").alias("in_text"), F.bool_or("in_typed").alias("in_typed"))
 
 
 __all__ = [

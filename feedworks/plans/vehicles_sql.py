@@ -488,3 +488,26 @@ VEHICLE_BACKFILL_SQL = TEXT_VEHICLES_SQL.replace(
     f"SELECT {', '.join(_VEHICLE_COLUMNS)} FROM ranked WHERE pick = 1",
     f"SELECT {', '.join(_VEHICLE_COLUMNS)}, CAST(received_at AS DATE) AS loaded_on FROM ranked WHERE pick = 1",
 )
+
+# First filled value of every attribute per VIN, else the first record's null or empty text.
+_FILLS = ",\n       ".join(
+    f"coalesce(arg_min({c}, o) FILTER (WHERE {c} <> ''), arg_min_null({c}, o)) AS {c}" for _, c in ATTRIBUTES
+)
+_GAINS = " + ".join(
+    f"(count(*) FILTER (WHERE {c} <> '') > 0 AND coalesce(arg_min_null({c}, o), '') = '')::INTEGER" for _, c in ATTRIBUTES
+)
+VEHICLE_GAP_FILL_SQL = f"""
+SELECT Sent_VIN, {_FILLS}, {_GAINS} AS n_filled
+FROM (SELECT *, (received_at, feed_file, line_no, element) AS o FROM ({TEXT_RECORDS_SQL})) GROUP BY Sent_VIN
+"""
+
+# Days from batch date to first decode per VIN, by month of batch date.
+VIN_DECODE_LATENCY_SQL = f"""
+WITH first AS (
+  SELECT Sent_VIN, min((received_at, feed_file)) AS f FROM ({TEXT_RECORDS_SQL}) GROUP BY Sent_VIN
+),
+d AS (SELECT {_BATCH_DATE.replace("feed_file", "f[2]")} AS batch, CAST(f[1] AS DATE) AS landed FROM first)
+SELECT year(batch)::INTEGER AS year, month(batch)::INTEGER AS month, count(*) AS n_vins,
+       count(*) FILTER (WHERE landed > batch) AS n_late, avg(landed - batch) AS avg_days, max(landed - batch)::INTEGER AS max_days
+FROM d GROUP BY ALL
+"""

@@ -44,6 +44,8 @@ DECODE_LINES = _fields(
     ]
 )
 
+DECODE_FILES = _fields([("feed_file", T.StringType()), ("received_at", T.TimestampType()), ("content", T.BinaryType())])
+
 VEHICLES_TEXT = _fields([(c, T.StringType()) for c in VEHICLE_COLUMNS])
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedworks.session import new_version_id
+from feedworks.session import new_version_id, work_dir
 
 LOG_DIR = "_log"
 LOG_SCHEMA = T.StructType(
@@ -70,6 +70,15 @@ def version_path(root: str, name: str) -> str:
     return f"{root}/{name}/{new_version_id()}"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once and return it read back, for plans
+    that use it several times. It goes to a new folder in the shared work folder."""
+    spark = df.sparkSession
+    path = version_path(work_dir(spark, "steps"), name)
+    write_parquet(df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def publish(
     spark: SparkSession,
     df: DataFrame,

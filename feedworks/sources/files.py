@@ -6,6 +6,12 @@ declared schema, so no job pays for an inference pass over its input.
 
 from __future__ import annotations
 
+import gzip
+import io
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -62,6 +68,43 @@ def scan_gzip_jsonl(spark: SparkSession, paths: str | list[str], numbered: bool
     )
 
 
+LINES_PER_BATCH = 2_000
+
+
+def _unzipped_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def batch(file: str, received_at: pa.Scalar, first_no: int, lines: list[str]) -> pa.RecordBatch:
+        n = len(lines)
+        columns = [pa.array([file] * n), pa.array(range(first_no, first_no + n)), pa.repeat(received_at, n), pa.array(lines, pa.string())]
+        return pa.RecordBatch.from_arrays(columns, ["feed_file", "line_no", "received_at", "line"])
+
+    for files in batches:
+        for file, received_at, content in zip(files["feed_file"], files["received_at"], files["content"]):
+            name, lines, first_no = file.as_py(), [], 1
+            try:
+                with gzip.open(io.BytesIO(content.as_py() or b"")) as text:
+                    for raw in text:
+                        lines.append(raw.removesuffix(b"\n").removesuffix(b"\r").decode("utf-8", "replace"))
+                        if len(lines) == LINES_PER_BATCH:
+                            yield batch(name, received_at, first_no, lines)
+                            first_no, lines = first_no + len(lines), []
+            except (OSError, EOFError, zlib.error) as e:
+                raise ValueError(f"damaged gzip file: {name}") from e
+            if lines:
+                yield batch(name, received_at, first_no, lines)
+
+
+def unzip_lines(files: DataFrame) -> DataFrame:
+    """Lines of gzip files held in a table: ``feed_file, received_at, content``
+    becomes ``feed_file, line_no, received_at, line``.
+
+    Lines are numbered from 1 and end in LF or CRLF. A file may consist of
+    several gzip members; one without content has no lines. A file that can't be
+    unzipped to its end fails the job. Each file is streamed, so a task holds the
+    zipped files of one Arrow batch and a few thousand lines; for very large files,
+    lower ``spark.sql.execution.arrow.maxRecordsPerBatch``."""
+    return files.select("feed_file", "received_at", "content").mapInArrow(_unzipped_batches, schemas.DECODE_LINES)
+
+
 def scan_json_glob(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read every JSON document under a glob or directory into one table."""
     reader = spark.read
@@ -95,6 +138,11 @@ def read_decode_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, schemas.DECODE_LINES)
 
 
+def read_decode_files(spark: SparkSession, path: str) -> DataFrame:
+    """Delivered feed files, one row per file with its gzip bytes."""
+    return scan_parquet(spark, path, schemas.DECODE_FILES)
+
+
 def read_body_csv_lines(spark: SparkSession, path: str) -> DataFrame:
     return scan_parquet(spark, path, schemas.BODY_CSV_LINES)
 

@@ -3,6 +3,8 @@
 import pytest
 
 from conftest import data_dir
+from feedworks.plans import account_layers as Y
+from feedworks.plans import account_logins as G
 from feedworks.plans import accounts as A
 from feedworks.plans import accounts_sql as AS
 from feedworks.plans import lookup as L
@@ -17,7 +19,12 @@ CASES = {
     "gold_month_share": (A.gold_month_share, AS.GOLD_MONTH_SHARE_SQL, "account_fetches"),
     "account_month_end_value": (A.account_month_end_value, AS.ACCOUNT_MONTH_END_VALUE_SQL, "account_fetches"),
     "account_daily_value_change": (A.account_daily_value_change, AS.ACCOUNT_DAILY_VALUE_CHANGE_SQL, "account_fetches"),
-    "login_fetch_summary": (A.login_fetch_summary, AS.LOGIN_FETCH_SUMMARY_SQL, "account_fetches"),
+    "login_fetch_summary": (G.login_fetch_summary, AS.LOGIN_FETCH_SUMMARY_SQL, "account_fetches"),
+    "login_account_churn": (G.login_account_churn, AS.LOGIN_ACCOUNT_CHURN_SQL, "account_fetches"),
+    "login_month_end_portfolio": (G.login_month_end_portfolio, AS.LOGIN_MONTH_END_PORTFOLIO_SQL, "account_fetches"),
+    "accounts_layer_audit": (Y.accounts_layer_audit, AS.ACCOUNTS_LAYER_AUDIT_SQL, "account_fetches"),
+    "vehicle_gap_fill": (V.vehicle_gap_fill, VS.VEHICLE_GAP_FILL_SQL, "decode_lines"),
+    "vin_decode_latency": (R.vin_decode_latency, VS.VIN_DECODE_LATENCY_SQL, "decode_lines"),
     "vin_first_seen": (R.vin_first_seen, VS.VIN_FIRST_SEEN_SQL, "decode_lines"),
     "vin_key_compare": (V.vin_key_compare, VS.VIN_KEY_COMPARE_SQL, "decode_lines"),
     "text_array_lines": (V.vehicle_text_load_array_lines, VS.TEXT_VEHICLES_ARRAY_LINES_SQL, "decode_lines"),
