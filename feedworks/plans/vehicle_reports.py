@@ -4,7 +4,7 @@ Inputs are the ``decode_lines`` table (one row per delivered line) and the
 lookup's CSV lines, read from a folder of Parquet tables. Every report is
 one lazy plan: narrow parsing, then aggregations whose partial (map-side)
 step runs before any shuffle, so a hot VIN or make ships one row per task.
-The lookup side of joins is broadcast after a size check.
+Spark broadcasts the lookup side of joins by its measured size.
 """
 
 from __future__ import annotations

@@ -6,9 +6,10 @@ committed folders, so a batch that failed half-way is never seen. When a
 stream restarts and replays a batch that already committed, the write is
 skipped, so no row is written twice and nothing is ever deleted.
 
-Two kinds of dataset use it: append-only ones (every committed batch is part
-of the data) and state tables (each committed batch holds the whole table as
-of that batch, and readers take the newest).
+Three kinds of dataset use it: append-only ones (every committed batch is part
+of the data), change logs (each batch holds the rows it changed, and readers take
+the newest row of every key) and small state tables (each committed batch holds the
+whole table as of that batch, and readers take the newest).
 """
 
 from __future__ import annotations
@@ -16,13 +17,15 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedworks.operators.keyed import latest_per_key
 from feedworks.session import new_version_id
 
 LOG_DIR = "_batches"
+BATCH_COLUMN = "_batch"
 LOG_SCHEMA = T.StructType(
     [
         T.StructField("batch_id", T.LongType()),
@@ -43,7 +46,11 @@ def _log(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
 
 
 def is_committed(spark: SparkSession, root: str, name: str, batch_id: int) -> bool:
-    return any(b == batch_id for b, _ in _log(spark, root, name))
+    try:
+        log = spark.read.schema(LOG_SCHEMA).json(f"{root}/{name}/{LOG_DIR}")
+    except AnalysisException:
+        return False
+    return not log.where(F.col("batch_id") == batch_id).isEmpty()
 
 
 def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
@@ -75,6 +82,19 @@ def read_appended(
     return _read(spark, paths, schema)
 
 
+def write_changes(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
+    """Append the rows that micro-batch ``batch_id`` changed to a change log.
+    The cost depends on the changes, not on the size of the table."""
+    return write_batch(df.withColumn(BATCH_COLUMN, F.lit(batch_id).cast("long")), root, name, batch_id)
+
+
+def read_newest(spark: SparkSession, root: str, name: str, schema: T.StructType, key: list[str], order: list[Column] | None = None) -> DataFrame:
+    """The table a change log describes: per key the row with the greatest
+    ``order``, by default the one changed last. Null keys are keys too."""
+    log = read_appended(spark, root, name, T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())]))
+    return latest_per_key(log, key, order or [F.col(BATCH_COLUMN)], schema.names).select(*schema.names)
+
+
 def read_state(
     spark: SparkSession, root: str, name: str, schema: T.StructType, below: int | None = None
 ) -> DataFrame:

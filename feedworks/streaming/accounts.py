@@ -5,19 +5,19 @@ Bronze and silver are append-only folders written by Spark's file sink,
 which commits each micro-batch's files in its own log, so a restart never
 loses or repeats a row and readers see committed files only. Silver reads
 bronze as a stream through that log. Gold is a streaming aggregation per
-account and fetch month whose changed groups are upserted into the gold
-table; the current-accounts table merges each micro-batch so that only a
-newer snapshot replaces an account's row.
+account and fetch month. Gold and the current accounts are change logs: each
+micro-batch appends the rows it changed, and readers take each key's newest row.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedworks import schemas
 from feedworks.plans import accounts as A
-from feedworks.sinks.tables import current, publish, upsert
+from feedworks.sinks.batches import read_newest, write_changes
 from feedworks.sources.files import table_path
 from feedworks.streaming.runner import run, stream_parquet, stream_root
 
@@ -25,6 +25,10 @@ QUARANTINE_COLUMNS = ["fetch_id", "login_id", "fetched_at", "status_code", "reas
 GOLD_KEY = ["accountId", "year", "month"]
 GOLD_TABLE = "gold_stream_monthly"
 LATEST_TABLE = "current_accounts_stream"
+GOLD_SCHEMA = T.StructType([f for f in schemas.GOLD.fields if f.name in [*GOLD_KEY, "total_market_value"]])
+LATEST_SCHEMA = T.StructType(
+    [T.StructField("fetched_at", T.TimestampType()), *[f for f in schemas.SILVER_BY_SNAPSHOT.fields if f.name in [*A.LATEST_COLUMNS, "position"]]]
+)
 
 
 def fetch_stream(spark: SparkSession, fetches_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -67,28 +71,35 @@ def silver_rows_stream(spark: SparkSession, root: str) -> DataFrame:
 def gold_stream_to(spark: SparkSession, root: str, until_caught_up: bool = True) -> None:
     """Running totals per account and fetch month. The aggregation state
     holds one sum per group; each micro-batch emits the groups it changed,
-    late snapshots included, and they replace those groups in the table."""
+    late snapshots included, and they are appended to the change log."""
     totals = A.monthly_totals(silver_rows_stream(spark, root), [F.col(k) for k in GOLD_KEY])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, GOLD_TABLE, f"{root}/tables", GOLD_KEY)
+        write_changes(batch, root, GOLD_TABLE, batch_id)
 
     run(totals.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/gold", until_caught_up)
 
 
 def latest_stream_to(spark: SparkSession, root: str, until_caught_up: bool = True) -> None:
-    """Merge each micro-batch's newest snapshot per account into the
-    current-accounts table; an older snapshot never wins."""
+    """Append each micro-batch's newest snapshot per account."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        rows = batch.where(F.col("accountId").isNotNull())
-        merged = A.merge_latest(current(s, LATEST_TABLE, f"{root}/tables"), A.latest_accounts(rows))
-        publish(s, merged, LATEST_TABLE, f"{root}/tables")
+        newest = A.latest_accounts(batch.where(F.col("accountId").isNotNull()))
+        write_changes(newest, root, LATEST_TABLE, batch_id)
 
     run(silver_rows_stream(spark, root).writeStream.foreachBatch(merge), f"{root}/_checkpoints/latest", until_caught_up)
 
 
+def streamed_gold(spark: SparkSession, root: str) -> DataFrame:
+    return read_newest(spark, root, GOLD_TABLE, GOLD_SCHEMA, GOLD_KEY)
+
+
+def streamed_latest(spark: SparkSession, root: str) -> DataFrame:
+    """The newest snapshot of every account; one that landed late never wins."""
+    order = [F.col("fetched_at"), F.col("fetch_id"), -F.col("position")]
+    return read_newest(spark, root, LATEST_TABLE, LATEST_SCHEMA, ["accountId"], order).select(*A.LATEST_COLUMNS)
+
+
 def accounts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> str:
     """Run every stage once until caught up; returns the stages' root."""
     root = stream_root(spark, tables_dir, "accounts")
@@ -110,10 +121,8 @@ def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def gold_stream_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = accounts_stream(spark, tables_dir)
-    return current(spark, GOLD_TABLE, f"{root}/tables").select(*GOLD_KEY, "total_market_value")
+    return streamed_gold(spark, accounts_stream(spark, tables_dir))
 
 
 def account_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = accounts_stream(spark, tables_dir)
-    return current(spark, LATEST_TABLE, f"{root}/tables").select(*A.LATEST_COLUMNS)
+    return streamed_latest(spark, accounts_stream(spark, tables_dir))

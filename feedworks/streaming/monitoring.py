@@ -1,24 +1,32 @@
 """Hourly monitoring of both feeds as streaming window aggregations.
 
 Counts per UTC hour are kept in the aggregation state and each micro-batch
-upserts the windows it changed into a monitoring table, so the table is
-current after every batch and a replayed batch rewrites the same values.
+appends the windows it changed to a change log. Readers take the newest row of each
+window, and a replayed batch adds nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedworks import schemas
 from feedworks.functions.time import batch_date_from_path, utc_date
 from feedworks.plans import accounts as A
-from feedworks.sinks.tables import current, upsert
+from feedworks.sinks.batches import read_newest, write_changes
 from feedworks.sources.files import table_path
 from feedworks.streaming.runner import run, stream_parquet, stream_root
 
 ARRIVALS_BY_FILE = "feed_arrivals_by_file"
 OUTCOMES_TABLE = "fetch_outcomes_hourly"
+ARRIVALS_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType()), T.StructField("feed_file", T.StringType())]
+    + [T.StructField(c, T.LongType()) for c in ("n_lines", "n_late_lines")]
+)
+OUTCOMES_SCHEMA = T.StructType(
+    [T.StructField("window_start", T.TimestampType()), T.StructField("outcome", T.StringType()), T.StructField("n_fetches", T.LongType())]
+)
 
 
 def feed_arrivals_to(spark: SparkSession, lines: DataFrame, root: str, until_caught_up: bool = True) -> None:
@@ -31,7 +39,7 @@ def feed_arrivals_to(spark: SparkSession, lines: DataFrame, root: str, until_cau
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, ARRIVALS_BY_FILE, f"{root}/tables", ["window_start", "feed_file"])
+        write_changes(batch, root, ARRIVALS_BY_FILE, batch_id)
 
     run(per_file.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/arrivals", until_caught_up)
 
@@ -40,7 +48,7 @@ def feed_arrival_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_root(spark, tables_dir, "feed_arrivals")
     lines = stream_parquet(spark, table_path(tables_dir, "decode_lines"), schemas.DECODE_LINES)
     feed_arrivals_to(spark, lines, root)
-    per_file = current(spark, ARRIVALS_BY_FILE, f"{root}/tables")
+    per_file = read_newest(spark, root, ARRIVALS_BY_FILE, ARRIVALS_SCHEMA, ["window_start", "feed_file"])
     return per_file.groupBy("window_start").agg(
         F.sum("n_lines").cast("long").alias("n_lines"),
         F.count(F.lit(1)).alias("n_files"),
@@ -56,13 +64,17 @@ def fetch_outcomes_to(spark: SparkSession, fetches: DataFrame, root: str, until_
     counts = counts.select(F.col("window.start").alias("window_start"), "outcome", "n_fetches")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert(batch.sparkSession, batch, OUTCOMES_TABLE, f"{root}/tables", ["window_start", "outcome"])
+        write_changes(batch, root, OUTCOMES_TABLE, batch_id)
 
     run(counts.writeStream.outputMode("update").foreachBatch(merge), f"{root}/_checkpoints/outcomes", until_caught_up)
 
 
+def streamed_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    return read_newest(spark, root, OUTCOMES_TABLE, OUTCOMES_SCHEMA, ["window_start", "outcome"])
+
+
 def fetch_outcomes_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = stream_root(spark, tables_dir, "fetch_outcomes")
     fetches = stream_parquet(spark, table_path(tables_dir, "account_fetches"), schemas.ACCOUNT_FETCHES)
     fetch_outcomes_to(spark, fetches, root)
-    return current(spark, OUTCOMES_TABLE, f"{root}/tables")
+    return streamed_outcomes(spark, root)

@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from conftest import data_dir
 from feedworks import schemas
@@ -13,8 +14,7 @@ from feedworks.plans import accounts as A
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
-from feedworks.sinks.batches import read_appended, read_state
-from feedworks.sinks.tables import current
+from feedworks.sinks.batches import read_appended, read_newest, read_state, write_changes
 from feedworks.streaming import accounts as SA
 from feedworks.streaming import monitoring as M
 from feedworks.streaming import vehicles as SV
@@ -64,9 +64,9 @@ def test_accounts_streams_equal_batch_layers(spark, scratch):
     assert rows_of(quarantine) == rows_of(A.bronze_quarantine(spark, d))
     silver = spark.read.schema(schemas.SILVER_BY_SNAPSHOT).parquet(f"{root}/silver")
     assert rows_of(silver) == rows_of(A.silver_accounts_by_snapshot(spark, d))
-    gold = current(spark, SA.GOLD_TABLE, f"{root}/tables").select(*SA.GOLD_KEY, "total_market_value")
+    gold = SA.streamed_gold(spark, root)
     assert rows_of(gold) == rows_of(A.snapshot_month_totals(spark, d))
-    latest = current(spark, SA.LATEST_TABLE, f"{root}/tables").select(*A.LATEST_COLUMNS)
+    latest = SA.streamed_latest(spark, root)
     assert rows_of(latest) == rows_of(A.latest_accounts(A.keyed_snapshots(spark, d)).select(*A.LATEST_COLUMNS))
 
 
@@ -77,7 +77,7 @@ def test_fetch_outcomes_hourly_equals_batch_counts(spark, scratch):
     land_in_parts(fetches, "fetch_id", 3, landing)
     stream = SA.fetch_stream(spark, landing, 1)
     M.fetch_outcomes_to(spark, stream, f"{scratch}/out")
-    got = current(spark, M.OUTCOMES_TABLE, f"{scratch}/out/tables")
+    got = M.streamed_outcomes(spark, f"{scratch}/out")
     want = A.with_outcome(fetches).groupBy(
         F.window("fetched_at", "1 hour").start.alias("window_start"), "outcome"
     ).agg(F.count(F.lit(1)).alias("n_fetches"))
@@ -93,7 +93,7 @@ def test_a_fetch_that_lands_ten_days_late_is_counted(spark, scratch):
         row = [tuple(row.get(n) for n in schemas.ACCOUNT_FETCHES.fieldNames())]
         spark.createDataFrame(row, schemas.ACCOUNT_FETCHES).coalesce(1).write.mode("append").parquet(landing)
         M.fetch_outcomes_to(spark, SA.fetch_stream(spark, landing, 1), f"{scratch}/out")
-    assert current(spark, M.OUTCOMES_TABLE, f"{scratch}/out/tables").agg(F.sum("n_fetches")).first()[0] == 3
+    assert M.streamed_outcomes(spark, f"{scratch}/out").agg(F.sum("n_fetches")).first()[0] == 3
 
 
 def test_arrivals_per_hour_equal_batch_counts(spark):
@@ -101,3 +101,13 @@ def test_arrivals_per_hour_equal_batch_counts(spark):
     per_hour = V.decode_lines_of(spark, d).groupBy(F.date_trunc("hour", "received_at").alias("h"))
     want = per_hour.agg(F.count(F.lit(1)), F.count_distinct("feed_file"))
     assert rows_of(M.feed_arrival_hourly(spark, d).select("window_start", "n_lines", "n_files")) == rows_of(want)
+
+
+def test_a_change_log_holds_only_changes_and_ignores_replays(spark, scratch):
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    batches = [[("a", 1), ("b", 1), (None, 1)], [("a", 2)], [(None, 3)]]
+    for i, rows in enumerate(batches):
+        assert write_changes(spark.createDataFrame(rows, schema), scratch, "t", i)
+    assert not write_changes(spark.createDataFrame([("a", 9)], schema), scratch, "t", 1)
+    assert read_appended(spark, scratch, "t", schema).count() == 5
+    assert rows_of(read_newest(spark, scratch, "t", schema, ["k"])) == rows_of(spark.createDataFrame([("a", 2), ("b", 1), (None, 3)], schema))
