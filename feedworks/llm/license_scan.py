@@ -1,94 +1,93 @@
 """Find licences in files and pass them down to files that name none.
 
-Every line is compared with licence notices by the cosine of their TF-IDF vectors. A file
-without a notice takes the licence of the nearest directory above it that has a licence file.
+Every line is compared with the wording of the common licences by the cosine of their TF-IDF vectors.
+A file without a notice takes the licence of the nearest directory above it that has a licence file.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Mapping
-from itertools import chain
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedworks.llm.license_templates import NOTICES, REWRITES, Template, standard_templates, weigh
 from feedworks.llm.storage import stored
 
-#: Standard short notices by SPDX identifier.
-NOTICES = {
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "MIT": "Released under the MIT License.",
-    "GPL-3.0": "This work is licensed under the GNU General Public License, version 3.",
-    "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
-    "BSD-3-Clause": "Use of this source code is governed by a BSD-style license.",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-}
+__all__ = ["MIN_COSINE", "NOTICES", "notice_matches", "scan_licenses"]
+
 MIN_COSINE = 0.7
-LICENSE_FILE = r"(?i)^(licen[cs]e|copying|notice)([-._].*)?$"
+LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([-._].*)?$"
+#: Weight of a word that no template has; words of the templates weigh from 1 to about 5.
+OTHER_WEIGHT = 2.0
 
 _BREAKS = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
+#: Every notice that can stand in a line or sentence has this in it.
+_SPEAKS_OF_LICENCES = r"(?i)licen[sc]"
 
 
-def _terms(text: str) -> list[str]:
-    return re.findall(r"(?:[^\W_]|\.(?=\d))+", text.lower())
+def _words(text: Column) -> Column:
+    text = F.lower(text)
+    for pattern, new in REWRITES:
+        text = F.regexp_replace(text, pattern, new)
+    return F.filter(F.split(text, _BREAKS), lambda w: w != "")
 
 
-def _table(values: Mapping[str, float]) -> Column:
-    return F.create_map(*chain.from_iterable((F.lit(k), F.lit(float(v))) for k, v in values.items()))
+def notice_matches(parts: DataFrame, templates: Sequence[Template] | None = None, min_cosine: float = MIN_COSINE) -> DataFrame:
+    """``(id, whole, license, cosine)``: parts of files that match a template, from ``(id, whole, part)``.
 
+    ``whole`` tells headers and licence files from lines and sentences. Only the former are compared with full texts.
+    """
+    spark = parts.sparkSession
+    templates = standard_templates() if templates is None else templates
+    idf, vectors = weigh(templates)
+    rows = [(w, i, x, w in t.required, t.full) for i, (t, v) in enumerate(zip(templates, vectors, strict=True)) for w, x in v.items()]
+    sides = F.broadcast(spark.createDataFrame(rows, "word string, template int, share double, needed boolean, full boolean"))
+    weights = F.broadcast(spark.createDataFrame(list(idf.items()), "word string, idf double"))
+    names = F.broadcast(spark.createDataFrame([(i, t.license, len(t.required)) for i, t in enumerate(templates)], "template int, license string, required int"))
+
+    # numbered once and read back, so that the numbers stay
+    parts = stored(parts.select(F.monotonically_increasing_id().alias("n"), "id", "whole", _words(F.col("part")).alias("words")), "licence-parts")
+    words = parts.select("n", "whole", F.explode("words").alias("word")).groupBy("n", "whole", "word").count()
+    weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(OTHER_WEIGHT))
+    words = stored(words.join(weights, "word", "left").select("n", "whole", "word", weight.alias("weight")), "licence-words")
+    words = words.repartition("n")  # so that the many products of a part are summed where they arise
+    lengths = words.groupBy("n").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
+    products = words.join(sides, "word").where(F.col("whole") | ~F.col("full")).groupBy("n", "template")
+    products = products.agg(F.sum(F.col("weight") * F.col("share")).alias("product"), F.count_if("needed").alias("held"))
+    return (
+        products.join(names, "template")
+        .where("held = required")
+        .join(lengths, "n")
+        .withColumn("cosine", F.col("product") / F.col("length"))
+        .where(F.col("cosine") >= min_cosine)
+        .join(parts.select("n", "id", "whole"), "n")
+        .select("id", "whole", "license", "cosine")
+    )
 
-def notice_matches(lines: DataFrame, notices: Mapping[str, str] = NOTICES, min_cosine: float = MIN_COSINE) -> DataFrame:
-    """``(id, license, cosine)``: lines that match a notice, from ``(id, line)``.
 
-    Document frequencies of the notices' terms are counted over all lines; any other term
-    weighs as one that occurs once. A line is scored only if the terms it shares with a notice can
-    reach ``min_cosine`` at all, which follows from their weight in the notice.
-    """
-    vocabulary = sorted({t for text in notices.values() for t in _terms(text)})
-    words = F.filter(F.split(F.lower("line"), _BREAKS), lambda w: w != "")
-    lines = lines.withColumn("words", words).withColumn("shared", F.array_intersect("words", F.array(*map(F.lit, vocabulary))))
-    lines = stored(lines.where(F.size("shared") > 0).select("id", "words", "shared"), "notice-lines")
-    total = lines.count()
-    seen = dict(lines.select(F.explode("shared").alias("t")).groupBy("t").count().collect())  # the notices' terms only
-    idf = {t: 1 + math.log((1 + total) / (1 + seen.get(t, 0))) for t in vocabulary}
-    other = 1 + math.log((1 + total) / 2)
-
-    found = None
-    for name, text in notices.items():
-        terms = _terms(text)
-        weight = {t: terms.count(t) * idf[t] for t in terms}
-        norm2 = sum(w * w for w in weight.values())
-        squares, products = _table({t: w * w for t, w in weight.items()}), _table({t: w * idf[t] for t, w in weight.items()})
-        own = _table({t: i for t, i in idf.items()})
-        add = lambda table: lambda n, t: n + F.coalesce(table[t], F.lit(0.0))
-        can_match = F.aggregate("shared", F.lit(0.0), add(squares)) >= min_cosine**2 * norm2
-        dot = F.aggregate("words", F.lit(0.0), add(products))
-        distinct = F.array_distinct("words")
-        count = lambda w: F.size(F.filter("words", lambda x: x == w))
-        length2 = F.aggregate(distinct, F.lit(0.0), lambda n, w: n + F.pow(count(w) * F.coalesce(own[w], F.lit(other)), F.lit(2.0)))
-        scored = lines.where(can_match).select("id", F.lit(name).alias("license"), (dot / F.sqrt(length2 * norm2)).alias("cosine"))
-        found = scored if found is None else found.unionAll(scored)
-    return found.where(F.col("cosine") >= min_cosine)
+def _parts(files: DataFrame) -> DataFrame:
+    """``(id, whole, part)``: the lines that speak of licences, from ``(path, text)``."""
+    lines = files.select(F.col("path").alias("id"), F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("part"))
+    return lines.where(F.col("part").rlike(_SPEAKS_OF_LICENCES))
 
 
 def scan_licenses(
-    files: DataFrame, notices: Mapping[str, str] = NOTICES, min_cosine: float = MIN_COSINE, path_col: str = "path", text_col: str = "text"
+    files: DataFrame, templates: Sequence[Template] | None = None, min_cosine: float = MIN_COSINE, path_col: str = "path", text_col: str = "text"
 ) -> DataFrame:
     """``(path, license, cosine, from_path)`` for every row of ``files``.
 
-    A file's own best notice counts first; of equal ones, the first by name. Otherwise the licence
+    A file's own best notice counts first, and its header or whole licence text before single lines; of equal
+    ones, the first by name. ``templates`` replaces the standard wording. Otherwise the licence
     file in the nearest directory above decides, and of several there the best match. ``from_path`` tells where
     the licence was found. All three are null if there is none. Paths separate directories by ``/``. Null
     texts hold no notice and null paths inherit none. Repeated rows stay. Other columns are ignored.
     """
     rows = files.select(F.col(path_col).alias("path"), F.col(text_col).alias("text"))
-    lines = rows.where("path is not null").select(F.col("path").alias("id"), F.explode(F.split("text", "\n")).alias("line"))
-    best = F.max_by(F.struct("license", "cosine"), F.struct("cosine", F.transform(F.split("license", ""), lambda c: -F.ascii(c))))
-    own = stored(
-        notice_matches(lines, notices, min_cosine).groupBy("id").agg(best.alias("m")).select(F.col("id").alias("path"), "m.*"), "file-licenses"
-    )
+    order = F.struct("whole", "cosine", F.transform(F.split("license", ""), lambda c: -F.ascii(c)))
+    matches = notice_matches(_parts(rows.where("path is not null")), templates, min_cosine)
+    best = matches.groupBy("id").agg(F.max_by(F.struct("license", "cosine"), order).alias("m"))
+    own = stored(best.select(F.col("id").alias("path"), "m.*"), "file-licenses")
     parts = F.split("path", "/")
     folder = F.array_join(F.slice(parts, 1, F.size(parts) - 1), "/")
     declared = own.where(F.element_at(parts, -1).rlike(LICENSE_FILE)).withColumn("folder", folder)

@@ -49,3 +49,22 @@ def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark):
         (None, None, None),
     ]
     assert got == sorted(want, key=repr)
+
+
+def licences(spark, want):
+    files = spark.createDataFrame([(path, text) for path, (text, _) in want.items()], "path string, text string")
+    found = {r["path"]: (r["license"], r["from_path"]) for r in scan_licenses(files).collect()}
+    return found, {path: (license_, path) for path, (_, license_) in want.items()}
+
+
+def test_versions_and_variants_of_licences_are_told_apart(spark):
+    want = {
+        "LICENSE": ("MIT License", "MIT"),
+        "a.c": ("// SPDX-License-Identifier: BSD-2-Clause\nint x;", "BSD-2-Clause"),
+        "b.md": ("Licensed under the GNU General Public License, version 2.", "GPL-2.0"),
+        "c.md": ("Licensed under the GNU Lesser General Public License, version 3.", "LGPL-3.0"),
+        "d.md": ("Licensed under CC BY 4.0.", "CC-BY-4.0"),
+        "e.md": ("This project is licensed under the MIT License - see the LICENSE file for details", "MIT"),
+    }
+    got, expected = licences(spark, want)
+    assert got == expected
