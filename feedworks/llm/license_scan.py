@@ -1,7 +1,9 @@
 """Find licences in files and pass them down to files that name none.
 
-Every line is compared with the wording of the common licences by the cosine of their TF-IDF vectors.
-A file without a notice takes the licence of the nearest directory above it that has a licence file.
+The header of each file, which is its leading comments, and each whole licence file are compared with
+the wording of the common licences by the cosine of their TF-IDF vectors. So are single lines and sentences,
+for notices that stand elsewhere. A file without a notice takes the licence of the nearest directory above it
+that has a licence file.
 """
 
 from __future__ import annotations
@@ -22,6 +24,12 @@ LICENSE_FILE = r"(?i)^(un)?(licen[cs]e|copying|notice)([-._].*)?$"
 OTHER_WEIGHT = 2.0
 
 _BREAKS = r"[^\p{L}\p{N}.]+|\.(?!\p{N})"
+# the possessive quantifiers keep long headers from exhausting the stack
+_HEADER = (
+    r"\A\s*+(?:(?:/\*[\s\S]*?\*/|<!--[\s\S]*?-->|\(\*[\s\S]*?\*\)|\"{3}[\s\S]*?\"{3}|'{3}[\s\S]*?'{3}"
+    r"|(?:#|//|--|;|%|!|\.\.)[^\n]*+)\s*+)++"
+)
+_SENTENCE_END = r"(?<=[\p{L}\p{N})\"']{2}[.;!?])\s+|\n[^\p{L}\p{N}\n]*(?=\n)"
 #: Every notice that can stand in a line or sentence has this in it.
 _SPEAKS_OF_LICENCES = r"(?i)licen[sc]"
 
@@ -67,9 +75,15 @@ def notice_matches(parts: DataFrame, templates: Sequence[Template] | None = None
 
 
 def _parts(files: DataFrame) -> DataFrame:
-    """``(id, whole, part)``: the lines that speak of licences, from ``(path, text)``."""
-    lines = files.select(F.col("path").alias("id"), F.lit(False).alias("whole"), F.explode(F.split("text", "\n")).alias("part"))
-    return lines.where(F.col("part").rlike(_SPEAKS_OF_LICENCES))
+    """``(id, whole, part)``: what is compared of each file, from ``(path, text)``."""
+    is_license = F.element_at(F.split("path", "/"), -1).rlike(LICENSE_FILE)
+    whole = F.when(is_license, F.col("text")).otherwise(F.regexp_extract("text", _HEADER, 0))
+    pieces = F.concat(F.split("text", "\n"), F.split("text", _SENTENCE_END))
+    pieces = F.array_distinct(F.filter(pieces, lambda p: p.rlike(_SPEAKS_OF_LICENCES)))
+    pieces = F.when(F.col("text").rlike(_SPEAKS_OF_LICENCES), pieces).otherwise(F.array().cast("array<string>"))
+    part = lambda is_whole: lambda p: F.struct(F.lit(is_whole).alias("whole"), p.alias("part"))
+    both = F.concat(F.transform(F.array(whole), part(True)), F.transform(pieces, part(False)))
+    return files.where("text is not null").select(F.col("path").alias("id"), F.explode(both).alias("p")).select("id", "p.*").where("part != ''")
 
 
 def scan_licenses(

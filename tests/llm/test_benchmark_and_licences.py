@@ -68,3 +68,29 @@ def test_versions_and_variants_of_licences_are_told_apart(spark):
     }
     got, expected = licences(spark, want)
     assert got == expected
+
+
+def test_notices_are_found_in_wrapped_headers_and_whole_licence_files(spark):
+    # Made-up holders and files; the licence wording is the usual one.
+    gnu = (
+        "/*\n * Foo, a tool for bars.\n *\n * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU "
+        "{}General Public License as published by\n * the Free Software Foundation; either version {} of the License, or\n * (at your option) any later version.\n */\nint x;"
+    )
+    bsd = (
+        "Copyright 2021 Jane Roe\n\nRedistribution and use in source and binary forms, with or without modification, are permitted\nprovided that the "
+        "following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this list of\nconditions and the "
+        "following disclaimer.\n\n2. Redistributions in binary form must reproduce the above copyright notice, this list of\nconditions and the following "
+        "disclaimer in the documentation and/or other materials provided with the distribution.\n\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND "
+        'CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED\nWARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A\n'
+        "PARTICULAR PURPOSE ARE DISCLAIMED."
+    )
+    want = {
+        "a/LICENSE": (bsd, "BSD-2-Clause"),
+        "b.c": (gnu.format("", "2"), "GPL-2.0"),
+        "c.c": (gnu.format("Lesser ", "2.1"), "LGPL-2.1"),
+        "d.py": ("# Copyright 2020 Foo Authors. Licensed under the Apache License, Version 2.0.\nx = 1", "Apache-2.0"),
+        "e.py": ("x = 1\n# Licensed under the Apache\n# License, Version 2.0.\n", "Apache-2.0"),
+        "f/COPYING": ("GNU GENERAL PUBLIC LICENSE\nVersion 2, June 1991", "GPL-2.0"),
+    }
+    got, expected = licences(spark, want)
+    assert got == expected
