@@ -1,7 +1,7 @@
 """Find benchmark questions in documents, also with other names and numbers.
 
-Texts are reduced to templates: numbers, capitalised names and units after a
-number become typed placeholders. Windows of template words are joined by
+Texts are reduced to templates: whole numbers such as 1,250.50, runs of capitalised names
+and units after a number become one typed placeholder each. Windows of template words are joined by
 hash. A document holds a question if enough of its windows follow each other
 as in the question and every placeholder stands for one value throughout.
 """
@@ -39,6 +39,9 @@ _codes = np.arange(256)
 _DIGIT = (_codes >= 48) & (_codes <= 57)
 _UPPER = (_codes >= 65) & (_codes <= 90)
 _WORD = _DIGIT | _UPPER | ((_codes >= 97) & (_codes <= 122)) | (_codes >= 128)
+_SEPARATOR = np.isin(_codes, list(b",."))
+#: What may stand between the parts of a name.
+_NAME_GAP = np.isin(_codes, list(b" \t\r\n-'"))
 _LOWER = np.where(_UPPER, _codes + 32, _codes).astype(np.uint8)
 
 
@@ -62,7 +65,11 @@ def words_of(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 
 def _template(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of each word in a block: its document, hash, template value and whether that is a placeholder."""
+    """Of each word, number or name in a block: its document, hash of its whole text, hash that must
+    stay the same throughout a document, template value and whether that is a placeholder.
+
+    A name is known by its last word, as a capitalised word that starts a sentence can stand before it.
+    """
     doc, hashes, first = words_of(starts, data)
     head, second = data[first], data[np.minimum(first + 1, len(data) - 1)]
     number = _DIGIT[head]
@@ -70,10 +77,17 @@ def _template(starts: np.ndarray, data: np.ndarray) -> tuple[np.ndarray, ...]:
     capital = (_UPPER[head] & ~_UPPER[second]) | ((head == 0xC3) & (second >= 0x80) & (second <= 0x9E))
     unit = np.isin(hashes, _word_hashes(UNITS)) & np.r_[False, number[:-1]][: len(first)]
     value = np.where(number, NUMBER, np.where(unit, UNIT, np.where(capital, NAME, hashes)))
-    return doc, hashes, value, number | unit | capital
+
+    breaks = np.cumsum(~(_WORD | _NAME_GAP)[data], dtype=np.int32)[first]
+    more_digits = number[1:] & number[:-1] & _SEPARATOR[data[first[1:] - 1]] & _DIGIT[data[first[1:] - 2]]
+    more_name = capital[1:] & capital[:-1] & (breaks[1:] == breaks[:-1])
+    begin = np.flatnonzero(np.r_[True, ~((more_digits | more_name) & (doc[1:] == doc[:-1]))][: len(first)])
+    end = np.r_[begin[1:], len(first)][: len(begin)]
+    whole = PrefixHash(hashes, 1).of(begin, end)
+    return doc[begin], whole, np.where(capital[begin], hashes[end - 1], whole), value[begin], (number | unit | capital)[begin]
 
 
-_WINDOWS = "id long, hash long, place int, width int, slots array<long>"
+_WINDOWS = "id long, hash long, place int, width int, slots array<long>, text long"
 
 
 def _windows(widths: list[int], accept: np.ndarray | None = None):
@@ -86,10 +100,10 @@ def _windows(widths: list[int], accept: np.ndarray | None = None):
             for row, starts, data in blocks(batch.column(1)):
                 if not len(data):
                     continue
-                doc, hashes, value, slot = _template(starts, data)
+                doc, whole, hashes, value, slot = _template(starts, data)
                 words = np.bincount(doc, minlength=len(starts) - 1)
                 first_word = np.r_[0, np.cumsum(words)][:-1]
-                sums, slots_before = PrefixHash(value, 1), np.r_[0, np.cumsum(slot)]
+                sums, texts, slots_before = PrefixHash(value, 1), PrefixHash(whole), np.r_[0, np.cumsum(slot)]
                 for width in widths:
                     if len(doc) < width:
                         continue
@@ -115,8 +129,9 @@ def _windows(widths: list[int], accept: np.ndarray | None = None):
                             pa.array((at - first_word[doc[at]]).astype(np.int32)),
                             pa.array(np.full(len(at), width, np.int32)),
                             pa.ListArray.from_arrays(pa.array(np.r_[0, ends].astype(np.int32)), values),
+                            pa.array(texts.of(at, at + width).view(np.int64)),
                         ],
-                        names=["id", "hash", "place", "width", "slots"],
+                        names=["id", "hash", "place", "width", "slots", "text"],
                     )
 
     return scan
@@ -160,19 +175,22 @@ def find_overlaps(
         yield from _windows(widths, shared.value)(batches)
 
     found = _ids_and_text(docs, id_col, text_col).where("id is not null").mapInArrow(scan, _WINDOWS)
-    sides = items.select(F.col("id").alias("item_id"), "hash", "width", F.col("place").alias("at"), F.col("slots").alias("own"))
+    sides = items.select(F.col("id").alias("item_id"), "hash", "width", F.col("place").alias("at"), F.col("slots").alias("own"), F.col("text").alias("own_text"))
     matched = found.join(sides, ["hash", "width"]).select(
-        "id", "item_id", "at", (F.col("place") - F.col("at")).alias("shift"), F.arrays_zip("own", "slots").alias("pairs")
+        "id",
+        "item_id",
+        "at",
+        (F.col("place") - F.col("at")).alias("shift"),
+        F.arrays_zip("own", "slots").alias("pairs"),
+        (F.col("text") == F.col("own_text")).alias("same"),
     )
     pairs = F.array_distinct(F.flatten(F.collect_set("pairs")))
-    runs = matched.groupBy("id", "item_id", "shift").agg(F.countDistinct("at").alias("windows"), pairs.alias("pairs"))
+    runs = matched.groupBy("id", "item_id", "shift").agg(F.countDistinct("at").alias("windows"), pairs.alias("pairs"), F.bool_and("same").alias("exact"))
     runs = runs.where(F.size("pairs") == F.size(F.array_distinct("pairs.own")))
     totals = items.groupBy(F.col("id").alias("item_id")).agg(F.countDistinct("place").alias("total"))
     return (
         runs.join(totals, "item_id")
-        .withColumns(
-            {"share": F.col("windows") / F.col("total"), "exact": F.forall("pairs", lambda p: p["own"] == p["slots"])}
-        )
+        .withColumn("share", F.col("windows") / F.col("total"))
         .where(F.col("share") >= min_share)
         .groupBy("id", "item_id")
         .agg(F.max(F.struct("windows", "share", "exact")).alias("best"))

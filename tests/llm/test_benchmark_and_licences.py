@@ -26,6 +26,18 @@ def test_questions_are_found_whatever_their_names_and_numbers(spark):
     assert sorted(kept, key=str) == [3, 4, 5, 6, None]
 
 
+def test_longer_numbers_and_names_do_not_hide_a_question(spark):
+    docs = {
+        1: QUESTION.replace("12", "1,250"),
+        2: QUESTION.replace("12", "1,250.75").replace("Alice", "Mary Ann\nSmith-Jones"),
+        3: "Example " + QUESTION.replace("40", "3.5"),
+        4: QUESTION.replace("12", "1,250", 1).replace("12 more", "3,250 more"),  # one number, two values
+    }
+    df = spark.createDataFrame([(k, FILLER + v) for k, v in docs.items()], "doc_id long, text string")
+    found = find_overlaps(df, spark.createDataFrame([(7, QUESTION)], "item_id long, text string")).collect()
+    assert {r["id"]: (r["share"], r["exact"]) for r in found} == {i: (1.0, False) for i in (1, 2, 3)}
+
+
 def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark):
     files = {
         "LICENSE": NOTICES["MIT"],
