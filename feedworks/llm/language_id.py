@@ -19,7 +19,7 @@ from feedworks.llm.storage import stored
 
 SLOT_BITS = 16
 SLOTS = 1 << SLOT_BITS
-#: Rows of labelled text that a model is fitted on, about, if there are more.
+#: Rows of labelled text that a model is fitted on for each language, about, if there are more.
 FIT_ROWS = 10_000
 #: Characters of each labelled text that are used in fitting, at most.
 FIT_CHARS = 4_000
@@ -85,27 +85,32 @@ def fit(
 ) -> LanguageModel:
     """Fit a model on labelled rows.
 
-    If there are more than ``fit_rows`` rows with a language, about so many are
-    chosen by a hash of id and language, and ``fit_chars`` characters of each are used. The
+    If a language has more than ``fit_rows`` rows with text, about so many are
+    chosen by a hash of id and language; of rarer languages all rows count. How common each language is
+    comes from all rows. Of each chosen row, ``fit_chars`` characters are used. The
     sample is the same on every run. Without labelled rows the model has no
     language and every text is undetermined. More than ``MAX_LANGUAGES``
     languages are an error, as the matrix would no longer be small.
     """
-    labelled = docs.where(F.col(lang_col).isNotNull())
-    share = min(1.0, fit_rows / max(1, labelled.count()))
-    chosen = F.pmod(F.xxhash64(id_col, lang_col), F.lit(1_000_000)) < F.lit(round(share * 1_000_000))
+    lang = F.col(lang_col).cast("string")
+    labelled = docs.where(lang.isNotNull() & F.col(text_col).rlike(r"\p{L}"))
+    sizes = dict(labelled.groupBy(lang.alias("lang")).count().limit(MAX_LANGUAGES + 1).collect())
+    if len(sizes) > MAX_LANGUAGES:
+        raise ValueError(f"more than {MAX_LANGUAGES} languages in {lang_col}")
+    draw = F.pmod(F.xxhash64(id_col, lang_col), F.lit(1_000_000_000))
+    chosen = F.lit(True)
+    for name, rows in sizes.items():
+        if rows > fit_rows:
+            chosen &= (lang != name) | (draw < round(fit_rows / rows * 1_000_000_000))
     counts = (
-        labelled.where(chosen & F.col(text_col).rlike(r"\p{L}"))
-        .select(F.col(lang_col).cast("string").alias("lang"), F.substring(text_col, 1, fit_chars).alias("text"))
+        labelled.where(chosen)
+        .select(lang.alias("lang"), F.substring(text_col, 1, fit_chars).alias("text"))
         .mapInArrow(_count, "lang string, slot int, n long")
         .groupBy("lang", "slot")
         .agg(F.sum("n").alias("n"))
     )
     counts = stored(counts, "language-counts")
-    found = counts.where("slot = -1").select("lang", "n").limit(MAX_LANGUAGES + 1).collect()
-    if len(found) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages in {lang_col}")
-    languages = tuple(sorted(r["lang"] for r in found))
+    languages = tuple(sorted(r["lang"] for r in counts.where("slot = -1").select("lang").collect()))
     place = {lang: i for i, lang in enumerate(languages)}
     weight = np.full((SLOTS, len(languages)), 0.5)
     if languages:
@@ -113,7 +118,7 @@ def fit(
         columns = np.array([place[x] for x in table.column("lang").to_pylist()], np.int64)
         np.add.at(weight, (table.column("slot").to_numpy(), columns), table.column("n").to_numpy())
     log_prob = np.log(weight / weight.sum(axis=0, keepdims=True)).astype(np.float32)
-    rows = np.array([r["n"] for r in sorted(found, key=lambda r: r["lang"])], float)
+    rows = np.array([sizes[lang] for lang in languages], float)
     return LanguageModel(languages, log_prob, np.log(rows / rows.sum()) if languages else rows)
 
 

@@ -93,3 +93,12 @@ def test_languages_of_unseen_texts(spark):
     assert all(0 <= r["score"] <= 1 for r in got)
     none = language_id.fit(docs.where("lang is null"))
     assert {r["lang_pred"] for r in language_id.predict(docs, none).collect()} == {"und"}
+
+
+def test_a_rare_language_is_learned_from_all_its_rows(spark):
+    # Made-up languages: one has 3 rows among 3,000 of the other.
+    rows = [(i, "aa", "mana kole pina") for i in range(3_000)] + [(3_000 + i, "bb", "бегав жидаг зевиб") for i in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string")
+    model = language_id.fit(docs, fit_rows=30)
+    assert model.languages == ("aa", "bb")
+    assert {(r["lang"], r["lang_pred"]) for r in language_id.predict(docs, model).collect()} == {("aa", "aa"), ("bb", "bb")}
