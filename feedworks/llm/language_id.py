@@ -21,8 +21,8 @@ SLOT_BITS = 16
 SLOTS = 1 << SLOT_BITS
 #: Rows of labelled text that a model is fitted on for each language, about, if there are more.
 FIT_ROWS = 10_000
-#: Characters of each labelled text that are used in fitting, at most.
-FIT_CHARS = 4_000
+#: Very long texts are read in pieces of this many characters.
+PIECE_CHARS = 1 << 20
 MAX_LANGUAGES = 100
 UNDETERMINED = "und"
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -55,6 +55,12 @@ def _normal(text: str) -> str:
     return f" {text.lower()} "
 
 
+def _all_slots(text: str) -> Iterator[np.ndarray]:
+    text = _normal(text)
+    for at in range(0, len(text), PIECE_CHARS):
+        yield from _slots(text[at : at + PIECE_CHARS])
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: dict[str, np.ndarray] = {}
     rows: dict[str, int] = {}
@@ -62,7 +68,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
             total = counts.setdefault(lang, np.zeros(SLOTS, np.int64))
             rows[lang] = rows.get(lang, 0) + 1
-            for slots in _slots(_normal(text)):
+            for slots in _all_slots(text):
                 np.add.at(total, slots, 1)
     for lang, total in counts.items():
         used = np.flatnonzero(total)
@@ -81,13 +87,12 @@ def fit(
     text_col: str = "text",
     lang_col: str = "lang",
     fit_rows: int = FIT_ROWS,
-    fit_chars: int = FIT_CHARS,
 ) -> LanguageModel:
     """Fit a model on labelled rows.
 
     If a language has more than ``fit_rows`` rows with text, about so many are
-    chosen by a hash of id and language; of rarer languages all rows count. How common each language is
-    comes from all rows. Of each chosen row, ``fit_chars`` characters are used. The
+    chosen by a hash of id and language; of rarer languages all rows count. Chosen
+    texts are used whole. How common each language is comes from all rows. The
     sample is the same on every run. Without labelled rows the model has no
     language and every text is undetermined. More than ``MAX_LANGUAGES``
     languages are an error, as the matrix would no longer be small.
@@ -104,7 +109,7 @@ def fit(
             chosen &= (lang != name) | (draw < round(fit_rows / rows * 1_000_000_000))
     counts = (
         labelled.where(chosen)
-        .select(lang.alias("lang"), F.substring(text_col, 1, fit_chars).alias("text"))
+        .select(lang.alias("lang"), F.col(text_col).alias("text"))
         .mapInArrow(_count, "lang string, slot int, n long")
         .groupBy("lang", "slot")
         .agg(F.sum("n").alias("n"))
@@ -124,12 +129,9 @@ def fit(
 
 def _scores(text: str, model: LanguageModel) -> tuple[int, float]:
     """The best language of a text and its share of the probability."""
-    total, n = model.log_prior.copy(), 0
-    text = _normal(text)
-    for at in range(0, len(text), 1 << 20):  # a very long text is summed piece by piece
-        for slots in _slots(text[at : at + (1 << 20)]):
-            total += model.log_prob.take(slots, axis=0).sum(axis=0, dtype=np.float64)
-            n += len(slots)
+    total = model.log_prior.copy()
+    for slots in _all_slots(text):
+        total += model.log_prob.take(slots, axis=0).sum(axis=0, dtype=np.float64)
     # n-grams overlap and are not independent: weigh the evidence of one in eight
     share = np.exp((total - total.max()) / 8)
     best = int(share.argmax())

@@ -102,3 +102,12 @@ def test_a_rare_language_is_learned_from_all_its_rows(spark):
     model = language_id.fit(docs, fit_rows=30)
     assert model.languages == ("aa", "bb")
     assert {(r["lang"], r["lang_pred"]) for r in language_id.predict(docs, model).collect()} == {("aa", "aa"), ("bb", "bb")}
+
+
+def test_long_texts_are_learned_to_their_end(spark):
+    # Made-up languages: the long texts of one open with a notice in the other.
+    rows = [(i, "aa", "бегав " * 1_000 + "mana kole pina " * 1_000) for i in range(5)]
+    rows += [(5 + i, "bb", "бегав жидаг зевиб") for i in range(5)]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    short = spark.createDataFrame([("mana kole pina",)], "text string")
+    assert language_id.predict(short, model).first()["lang_pred"] == "aa"
