@@ -23,6 +23,8 @@ SLOTS = 1 << SLOT_BITS
 FIT_ROWS = 10_000
 #: Very long texts are read in pieces of this many characters.
 PIECE_CHARS = 1 << 20
+#: Texts with fewer letters than this are too short for a low score to mean anything.
+MIN_LETTERS = 50
 MAX_LANGUAGES = 100
 UNDETERMINED = "und"
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5)
@@ -184,6 +186,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Documents whose language is known with at least ``min_score``, with
-    their own columns only."""
+    their own columns only. Texts with fewer than ``MIN_LETTERS`` letters give
+    too little evidence for a high score, so they stay if they have a letter."""
     found = predict(docs, model, names=("_language", "_share"))
-    return found.where((F.col("_language") != UNDETERMINED) & (F.col("_share") >= min_score)).select(docs.columns)
+    short = F.length(F.regexp_replace("text", r"\P{L}+", "")) < MIN_LETTERS
+    return found.where((F.col("_language") != UNDETERMINED) & ((F.col("_share") >= min_score) | short)).select(docs.columns)

@@ -111,3 +111,11 @@ def test_long_texts_are_learned_to_their_end(spark):
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     short = spark.createDataFrame([("mana kole pina",)], "text string")
     assert language_id.predict(short, model).first()["lang_pred"] == "aa"
+
+
+def test_short_texts_are_kept_without_a_high_score(spark):
+    # Made-up languages that can't be told apart, so each gets a third of the probability.
+    rows = [(i, lang, "mana kole pina") for i, lang in enumerate(["aa", "bb", "cc"])]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    docs = spark.createDataFrame([(1, "Re."), (2, "mana kole pina " * 20), (3, "12 !"), (4, None)], "doc_id long, text string")
+    assert [r["doc_id"] for r in language_id.keep_identified(docs, model).collect()] == [1]
