@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedworks.llm.components import smallest_member
+from feedworks.llm.components import component_roots, smallest_member
 from feedworks.llm.storage import stored
 from feedworks.llm.text_bytes import mix
 
@@ -196,7 +196,11 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, width: int,
 
 
 def _block_pairs(percent: int):
-    """Pairs of two blocks of one group that are not connected and share enough of their ``FINE`` smallest hashes."""
+    """Pairs of two blocks of one group that are not connected and share enough of their ``FINE`` smallest hashes.
+
+    These hashes settle whether smaller sets are linked. Such links are ``sure``, and a
+    node gets at most one, to the first node that it is connected with.
+    """
 
     def compare(table: pa.Table) -> pa.Table:
         node, comp, n, block = (table.column(c).to_numpy() for c in ("node", "comp", "n", "block"))
@@ -217,8 +221,11 @@ def _block_pairs(percent: int):
         small, large = np.minimum.outer(n[left], n[right]), np.maximum.outer(n[left], n[right])
         enough = np.where(large <= FINE, 100 * overlap >= percent * (small + large - overlap), overlap >= least_overlap(percent, FINE))
         x, y = np.nonzero(enough & (comp[left][:, None] != comp[right]) & (100 * small >= percent * large))
-        ends = np.sort([node[left[x]], node[right[y]]], axis=0)
-        return pa.table({"a": ends[0], "b": ends[1]})
+        sure, x, y = (large <= FINE)[x, y], left[x], right[y]
+        first = component_roots(len(node), [(x[sure], y[sure])])
+        joined = np.flatnonzero(first != np.arange(len(node)))
+        ends = np.sort([node[np.r_[first[joined], x[~sure]]], node[np.r_[joined, y[~sure]]]], axis=0)
+        return pa.table({"a": ends[0], "b": ends[1], "sure": np.arange(len(ends[0])) < len(joined)})
 
     return compare
 
@@ -239,8 +246,8 @@ def _open_pairs(groups: DataFrame, nodes: DataFrame, docs: DataFrame, width: int
     fine = _full_sets(large.select("node"), nodes, docs, width).select(
         "node", (F.length("members") / 8).cast("long").alias("n"), F.substring("members", 1, 8 * FINE).alias("members")
     )
-    compared = dealt.join(fine, "node").groupBy("leader", "i", "j").applyInArrow(_block_pairs(percent), "a long, b long")
-    return likely.unionAll(compared).distinct()
+    compared = dealt.join(fine, "node").groupBy("leader", "i", "j").applyInArrow(_block_pairs(percent), "a long, b long, sure boolean")
+    return likely.withColumn("sure", F.lit(False)).unionAll(compared).distinct()
 
 
 def near_duplicates(
@@ -269,15 +276,21 @@ def near_duplicates(
     groups = stored(entries.join(leaders, "key").select("leader", "node").distinct(), "sketch-groups")
 
     def links(pairs: DataFrame) -> DataFrame:
-        return stored(_confirmed(stored(pairs, "likely-pairs"), nodes, texts, width, percent), "near-links")
+        pairs = stored(pairs, "likely-pairs")
+        judged = _confirmed(pairs.where("not sure").select("a", "b"), nodes, texts, width, percent)
+        return stored(pairs.where("sure").select("a", "b").unionAll(judged), "near-links")
 
     stars = groups.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-    found = links(_likely_pairs(stars, nodes, percent))
-    parts = stored(smallest_member(nodes.select("node", F.col("node").alias("least")), found), "near-parts")
-    placed = groups.join(parts.withColumnRenamed("least", "comp"), "node")
-    rest = links(_open_pairs(placed, nodes, texts, width, percent))
-    members = smallest_member(nodes.select("node", "least"), found.unionAll(rest))
-    named = nodes.select("digest", "node").join(members, "node").select("digest", "least")
+    found = links(_likely_pairs(stars, nodes, percent).withColumn("sure", F.lit(False)))
+    parts = smallest_member(nodes.select("node", F.col("node").alias("least")), found).withColumnRenamed("least", "comp")
+    parts = stored(parts, "near-parts")
+    rest = links(_open_pairs(groups.join(parts, "node"), nodes, texts, width, percent))
+    for end in "ab":
+        rest = rest.join(parts.select(F.col("node").alias(end), "comp"), end).drop(end).withColumnRenamed("comp", end)
+    placed = nodes.select("digest", "node", F.col("least").alias("own")).join(parts, "node")
+    whole = placed.groupBy("comp").agg(F.min("own").alias("least")).withColumnRenamed("comp", "node")
+    members = smallest_member(whole, stored(rest.distinct(), "part-links")).withColumnRenamed("node", "comp")
+    named = placed.join(members, "comp").select("digest", "least")
     return sets.join(named, "digest", "left").select(
         "id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("least")).otherwise(F.col("id")).alias("component_id")
     )
