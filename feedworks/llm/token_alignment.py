@@ -33,9 +33,9 @@ from feedworks.llm.storage import stored
 FIRST = "byte_bpe_50k.json"
 SECOND = "piece_bpe_32k.model"
 #: Characters of text in a chunk, about; a longer text is a chunk of its own.
-CHUNK = 4 << 20
+CHUNK = 1 << 20
 #: Stretches of text whose tokens a task remembers.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 #: Ends of the shorter list that gallop from one starting point.
 STRIDE = 8
 #: An id pair is one integer: the first tokenizer's id times this, plus the second's.
