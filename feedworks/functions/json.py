@@ -9,7 +9,7 @@ array next to their non-object siblings.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks.functions.text import JSON_WHITESPACE, UNICODE_WHITESPACE
@@ -25,14 +25,17 @@ def parse_json_text(text: Column | str, whitespace: str = JSON_WHITESPACE) -> Co
     JSON's own by default, or ``UNICODE_WHITESPACE`` to mirror a reader that
     applies Python's ``str.strip()`` to each line.
 
+    A member name may repeat within an object; its last value counts.
+
     The variant parser reads one value and ignores what follows it. The text is
-    therefore checked as the first element of an array that ends in a digest of
-    the text: only one complete document leaves the digest in second place. The
-    text is then parsed alone, which is cheaper than copying that element."""
+    therefore also scanned, without building values, as the first element of an
+    array that ends in a digest of the text: only one complete document leaves
+    the digest in second place."""
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     s = F.btrim(_col(text), F.lit(whitespace))
-    digest = F.xxhash64(s)
-    pair = F.try_parse_json(F.concat(F.lit("["), s, F.lit(","), digest.cast("string"), F.lit("]")))
-    return F.when(F.try_variant_get(pair, "$[1]", "long") == digest, F.try_parse_json(s))
+    digest = F.xxhash64(s).cast("string")
+    array = F.concat(F.lit("["), s, F.lit(","), digest, F.lit("]"))
+    return F.when(F.get_json_object(array, "$[1]") == digest, F.try_parse_json(s))
 
 
 def parse_json_line(line: Column | str) -> Column:

@@ -69,7 +69,13 @@ def test_json_kinds_and_values(spark):
 
 def test_text_after_a_document_is_invalid_json(spark):
     bad = ['{"a":1} {"b":2}', '{"a":1}}', "1 2", "1,2", "[1],[2]", '{"a":1}],[1', "", "nul", '"a" "b"']
+    bad += ["1,2],[3", "1],[2", "[1,]", "{'a':1}", "01"]
     good = ['{"a":[1,{"b":null}]}', " [1, 2] ", "null", "-1.5", '"x\\"y"', "true", "{}", "[]"]
     df = spark.createDataFrame([(v,) for v in bad + good], "line string")
     got = {r[0]: r[1] for r in df.select("line", parse_json_line("line").isNotNull()).collect()}
     assert got == {**dict.fromkeys(bad, False), **dict.fromkeys(good, True)}
+
+
+def test_last_value_of_a_repeated_name_counts(spark):
+    df = spark.createDataFrame([('{"a":1,"b":{"c":1,"c":2},"a":null}',)], "line string")
+    assert df.select(F.to_json(parse_json_line("line"))).first()[0] == '{"a":null,"b":{"c":2}}'
