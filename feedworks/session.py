@@ -22,8 +22,9 @@ def build_session(master: str | None = None, app_name: str = "feedworks", **conf
     """A session with the settings these jobs are designed for.
 
     Adaptive execution re-plans joins and coalesces or splits shuffle
-    partitions at run time, including skewed ones. Everything else is left to
-    the cluster's defaults; ``conf`` overrides any setting.
+    partitions at run time, including skewed ones. Streams keep their keyed state
+    in RocksDB, which outgrows an executor's memory. Everything else is left to the
+    cluster's defaults; ``conf`` overrides any setting.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -33,6 +34,7 @@ def build_session(master: str | None = None, app_name: str = "feedworks", **conf
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
     }
     settings.update(conf)

@@ -6,10 +6,9 @@ committed folders, so a batch that failed half-way is never seen. When a
 stream restarts and replays a batch that already committed, the write is
 skipped, so no row is written twice and nothing is ever deleted.
 
-Three kinds of dataset use it: append-only ones (every committed batch is part
-of the data), change logs (each batch holds the rows it changed, and readers take
-the newest row of every key) and small state tables (each committed batch holds the
-whole table as of that batch, and readers take the newest).
+Two kinds of dataset use it: append-only ones (every committed batch is part
+of the data) and change logs (each batch holds the rows it changed, and readers take
+the newest row of every key).
 """
 
 from __future__ import annotations
@@ -95,14 +94,6 @@ def read_newest(spark: SparkSession, root: str, name: str, schema: T.StructType,
     return latest_per_key(log, key, order or [F.col(BATCH_COLUMN)], schema.names).select(*schema.names)
 
 
-def read_state(
-    spark: SparkSession, root: str, name: str, schema: T.StructType, below: int | None = None
-) -> DataFrame:
-    """A state table as of its newest committed batch (before ``below``)."""
-    entries = [(b, p) for b, p in _log(spark, root, name) if below is None or b < below]
-    return _read(spark, [entries[-1][1]] if entries else [], schema)
-
-
 def read_batch(spark: SparkSession, root: str, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
     """The committed output of one micro-batch (empty if none)."""
     return _read(spark, [p for b, p in _log(spark, root, name) if b == batch_id], schema)

@@ -1,13 +1,13 @@
 """Continuous vehicle load and the reports it keeps current.
 
-The decode feed is read as a stream of landing files, oldest first. Every
-micro-batch is parsed with the text profile, reduced to the first record of
-each partial VIN in arrival order, and appended to the vehicles dataset
-after an anti join against the VINs of earlier batches, so each VIN is
-appended once. Malformed lines and records go to the quarantine. The same
-micro-batch adds its new vehicles to the model and segment counts, kept as
-state tables. All outputs are written per batch through the batch log, so a
-restart that replays a batch adds nothing twice.
+The decode feed is read as a stream of landing files, oldest first, and parsed
+with the text profile. The first record of each partial VIN is kept as keyed state in
+the stream's checkpoint: a micro-batch looks up only the VINs it holds, however many
+vehicles are stored. New vehicles are appended once, together with what
+they add to the model and segment counts. These outputs are written per batch through
+the batch log, so a restart that replays a batch adds nothing twice.
+
+Malformed lines and records go to the quarantine, by a stream of its own.
 """
 
 from __future__ import annotations
@@ -19,10 +19,9 @@ from pyspark.sql import types as T
 from feedworks import schemas
 from feedworks.operators import decode
 from feedworks.operators.decode import ARRIVAL_ORDER
-from feedworks.operators.keyed import first_by_order
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicle_reports import MODEL_KEYS, decode_quarantine_rows, top_k_models
-from feedworks.sinks.batches import read_appended, read_batch, read_state, write_batch
+from feedworks.sinks.batches import read_appended, read_batch, write_batch
 from feedworks.sources.files import table_path
 from feedworks.streaming.runner import run, stream_parquet, stream_root
 
@@ -31,15 +30,6 @@ QUARANTINE = "decode_quarantine"
 MODEL_COUNTS = "model_counts"
 SEGMENT_COUNTS = "segment_counts"
 
-QUARANTINE_SCHEMA = T.StructType(
-    [
-        T.StructField("feed_file", T.StringType()),
-        T.StructField("line_no", T.LongType()),
-        T.StructField("element", T.IntegerType()),
-        T.StructField("reason", T.StringType()),
-        T.StructField("line", T.StringType()),
-    ]
-)
 MODEL_COUNTS_SCHEMA = T.StructType(
     [T.StructField(c, T.StringType()) for c in MODEL_KEYS] + [T.StructField("total_count", T.LongType())]
 )
@@ -48,48 +38,46 @@ SEGMENT_COUNTS_SCHEMA = T.StructType(
 )
 
 
-def _add_counts(previous: DataFrame, delta: DataFrame, keys: list[str]) -> DataFrame:
-    both = previous.unionByName(delta)
-    return both.groupBy(*keys).agg(F.sum("total_count").cast("long").alias("total_count"))
+def first_records(lines: DataFrame) -> DataFrame:
+    """Per partial VIN of a stream, its first record in arrival order and the
+    times of the first and the last micro-batch that held the VIN.
+
+    In update mode a micro-batch yields the VINs it holds. The two times are
+    equal for those that no batch before it held. Records are reduced
+    in each task before they are shuffled, so a hot VIN costs one row per task."""
+    recs = decode.text_records(decode.records(lines)).withColumn("batch_time", F.current_timestamp())
+    record = F.struct(*schemas.VEHICLES_TEXT.names)
+    return recs.groupBy("Sent_VIN").agg(
+        F.min_by(record, F.struct(*ARRIVAL_ORDER)).alias("record"),
+        F.min("batch_time").alias("first_batch"),
+        F.max("batch_time").alias("last_batch"),
+    )
 
 
 def process_batch(root: str, lookup: DataFrame):
-    """The ``foreachBatch`` function of the vehicle stream."""
+    """The ``foreachBatch`` function of the vehicle stream; takes ``first_records``."""
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
-        try:
-            recs = decode.text_records(decode.records(batch))
-            first = first_by_order(recs, ["Sent_VIN"], ARRIVAL_ORDER).persist()
-            # Which of this batch's VINs were appended before: the stored
-            # keys are scanned against the batch's own VIN set;
-            # the anti join then runs between two batch-sized sides.
-            seen = read_appended(spark, root, VEHICLES, schemas.VEHICLES_TEXT, below=batch_id).select("Sent_VIN")
-            known = seen.join(first.select("Sent_VIN"), "Sent_VIN", "left_semi")
-            new = first.join(known, "Sent_VIN", "left_anti")
-            write_batch(decode.vehicle_columns(new), root, VEHICLES, batch_id)
-            write_batch(decode_quarantine_rows(batch), root, QUARANTINE, batch_id)
-            first.unpersist()
-        finally:
-            batch.unpersist()
-        # Counts are derived from the committed vehicles of this batch, so a
-        # replay after a crash between the two commits adds the same rows.
+        write_batch(batch.where("first_batch = last_batch").select("record.*"), root, VEHICLES, batch_id)
+        # What the batch adds to the counts is derived from its committed vehicles,
+        # so a replay after a crash between the commits adds the same rows.
         added = read_batch(spark, root, VEHICLES, schemas.VEHICLES_TEXT, batch_id)
-        models = added.groupBy(*MODEL_KEYS).agg(F.count(F.lit(1)).alias("total_count"))
-        prev_models = read_state(spark, root, MODEL_COUNTS, MODEL_COUNTS_SCHEMA, below=batch_id)
-        write_batch(_add_counts(prev_models, models, MODEL_KEYS), root, MODEL_COUNTS, batch_id)
-
+        models = added.groupBy(*MODEL_KEYS).agg(F.count("*").alias("total_count"))
+        write_batch(models, root, MODEL_COUNTS, batch_id)
         kept = L.segment_join(L.resolve_lookup_ids(added, lookup), lookup).where(L.segment_filter())
-        segs = kept.groupBy(F.col("LX_BodyClass_lvl1").alias("bodysegment")).agg(
-            F.count(F.lit(1)).alias("total_count")
-        )
-        prev_segs = read_state(spark, root, SEGMENT_COUNTS, SEGMENT_COUNTS_SCHEMA, below=batch_id)
-        write_batch(_add_counts(prev_segs, segs, ["bodysegment"]), root, SEGMENT_COUNTS, batch_id)
+        segments = kept.groupBy(F.col("LX_BodyClass_lvl1").alias("bodysegment")).agg(F.count("*").alias("total_count"))
+        write_batch(segments, root, SEGMENT_COUNTS, batch_id)
 
     return process
 
 
+def counts_so_far(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
+    """Model or segment counts: what all micro-batches added, summed up."""
+    keys = schema.names[:-1]
+    return read_appended(spark, root, name, schema).groupBy(*keys).agg(F.sum("total_count").alias("total_count"))
+
+
 def vehicle_stream(
     spark: SparkSession,
     lines_path: str,
@@ -101,12 +89,23 @@ def vehicle_stream(
     """Run the vehicle stream over the landing folder ``lines_path`` with
     its checkpoint and outputs under ``root``."""
     lines = stream_parquet(spark, lines_path, schemas.DECODE_LINES, max_files_per_trigger)
-    writer = lines.writeStream.foreachBatch(process_batch(root, lookup))
+    writer = first_records(lines).writeStream.outputMode("update").foreachBatch(process_batch(root, lookup))
     return run(writer, f"{root}/_checkpoint", until_caught_up)
 
 
+def quarantine_stream(
+    spark: SparkSession, lines_path: str, root: str, max_files_per_trigger: int | None = None, until_caught_up: bool = True
+):
+    """Append the malformed lines and records of ``lines_path`` to the quarantine under ``root``.
+
+    Faults already appended are keyed state too, so a file delivered again adds none."""
+    lines = stream_parquet(spark, lines_path, schemas.DECODE_LINES, max_files_per_trigger)
+    writer = decode_quarantine_rows(lines).writeStream.format("parquet").option("path", f"{root}/{QUARANTINE}")
+    return run(writer, f"{root}/_checkpoint_{QUARANTINE}", until_caught_up)
+
+
 def _caught_up(spark: SparkSession, tables_dir: str) -> str:
-    root = stream_root(spark, tables_dir, "vehicles")
+    root = stream_root(spark, tables_dir, "keyed_vehicles")
     vehicle_stream(spark, table_path(tables_dir, "decode_lines"), L.body_lookup(spark, tables_dir), root)
     return root
 
@@ -114,17 +113,17 @@ def _caught_up(spark: SparkSession, tables_dir: str) -> str:
 def vin_stream_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vehicles appended by the stream, one row per partial VIN."""
     root = _caught_up(spark, tables_dir)
+    quarantine_stream(spark, table_path(tables_dir, "decode_lines"), root)
     return read_appended(spark, root, VEHICLES, schemas.VEHICLES_TEXT)
 
 
 def top_models_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Top ten model groups over the vehicles streamed so far."""
     root = _caught_up(spark, tables_dir)
-    return top_k_models(read_state(spark, root, MODEL_COUNTS, MODEL_COUNTS_SCHEMA))
+    return top_k_models(counts_so_far(spark, root, MODEL_COUNTS, MODEL_COUNTS_SCHEMA))
 
 
 def segment_counts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Segment report over the vehicles streamed so far."""
     root = _caught_up(spark, tables_dir)
-    counts = read_state(spark, root, SEGMENT_COUNTS, SEGMENT_COUNTS_SCHEMA)
-    return counts.orderBy(F.col("total_count").desc(), "bodysegment")
+    return counts_so_far(spark, root, SEGMENT_COUNTS, SEGMENT_COUNTS_SCHEMA).orderBy(F.col("total_count").desc(), "bodysegment")

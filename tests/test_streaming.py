@@ -14,7 +14,7 @@ from feedworks.plans import accounts as A
 from feedworks.plans import lookup as L
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
-from feedworks.sinks.batches import read_appended, read_newest, read_state, write_changes
+from feedworks.sinks.batches import read_appended, read_newest, write_changes
 from feedworks.streaming import accounts as SA
 from feedworks.streaming import monitoring as M
 from feedworks.streaming import vehicles as SV
@@ -45,12 +45,34 @@ def test_vehicle_stream_equals_batch_load(spark, scratch):
         SV.vehicle_stream(spark, landing, lookup, root, max_files_per_trigger=1)
         got = read_appended(spark, root, SV.VEHICLES, schemas.VEHICLES_TEXT)
         assert rows_of(got) == expected
-    models = read_state(spark, root, SV.MODEL_COUNTS, SV.MODEL_COUNTS_SCHEMA)
+        SV.quarantine_stream(spark, landing, root, max_files_per_trigger=1)
+        assert rows_of(spark.read.parquet(f"{root}/{SV.QUARANTINE}")) == rows_of(R.decode_quarantine_rows(lines))
+    models = SV.counts_so_far(spark, root, SV.MODEL_COUNTS, SV.MODEL_COUNTS_SCHEMA)
     assert rows_of(R.top_k_models(models)) == rows_of(R.top_models(spark, d))
-    segs = read_state(spark, root, SV.SEGMENT_COUNTS, SV.SEGMENT_COUNTS_SCHEMA)
+    segs = SV.counts_so_far(spark, root, SV.SEGMENT_COUNTS, SV.SEGMENT_COUNTS_SCHEMA)
     assert rows_of(segs) == rows_of(R.segment_counts(spark, d))
 
 
+def test_vehicle_stream_knows_vins_from_its_checkpoint_alone(spark, scratch):
+    """Files landing later add only new VINs, also when no stored vehicle can be read."""
+    lines = V.decode_lines_of(spark, data_dir("odd"))
+    landing, lookup = f"{scratch}/landing", L.body_lookup(spark, data_dir("odd"))
+    land_in_parts(lines, ["received_at", "feed_file", "line_no"], 2, landing)
+    late = f"{landing}/part-001.parquet"
+    second = pq.read_table(late)
+    pq.write_table(second.slice(0, 0), late)
+    first_root, next_root = f"{scratch}/first", f"{scratch}/next"
+    SV.vehicle_stream(spark, landing, lookup, first_root)
+    known = rows_of(read_appended(spark, first_root, SV.VEHICLES, schemas.VEHICLES_TEXT))
+    pq.write_table(second, f"{landing}/part-002.parquet")
+    # the same checkpoint, but outputs go to a folder that holds no vehicles yet
+    stream = SV.stream_parquet(spark, landing, schemas.DECODE_LINES)
+    writer = SV.first_records(stream).writeStream.outputMode("update").foreachBatch(SV.process_batch(next_root, lookup))
+    SV.run(writer, f"{first_root}/_checkpoint")
+    new = rows_of(read_appended(spark, next_root, SV.VEHICLES, schemas.VEHICLES_TEXT))
+    assert known and new and sorted(known + new, key=repr) == rows_of(V.text_vehicles(lines))
+
+
 def test_accounts_streams_equal_batch_layers(spark, scratch):
     d = data_dir("odd")
     fetches = A.fetches_of(spark, d)
