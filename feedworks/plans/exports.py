@@ -18,11 +18,12 @@ from feedworks.plans.vehicles import text_vehicles, decode_lines_of
 from feedworks.schemas import ATTRIBUTE_COLUMNS, VEHICLE_COLUMNS
 from feedworks.plans.vehicle_reports import input_tag
 from feedworks.session import work_dir
-from feedworks.sinks.tables import current, publish
-from feedworks.sources.files import read_vehicle_exports, table_path
+from feedworks.sinks.tables import publish, written
+from feedworks.sources.files import path_exists, read_vehicle_exports, table_path
 
 EXPORTS_TABLE = "vehicles_from_exports"
-MERGED_TABLE = "vehicles_merged"
+MERGED_TABLE = "vehicles_by_key"
+MERGE_BUCKETS = 32
 
 
 def export_records(files: DataFrame) -> DataFrame:
@@ -89,21 +90,30 @@ def export_feed_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare_sides(old, new)
 
 
-def merge_new_keys(existing: DataFrame, incoming: DataFrame, key: str = "Sent_VIN") -> DataFrame:
-    """Existing rows unchanged plus incoming rows with unseen keys."""
-    added = incoming.join(existing.select(key), key, "left_anti").withColumn("origin", F.lit("incoming"))
-    return existing.unionByName(added)
+def add_new_keys(incoming: DataFrame, path: str, key: str = "Sent_VIN", buckets: int = MERGE_BUCKETS) -> None:
+    """Add the rows of ``incoming`` whose key the table at ``path`` lacks.
+
+    The table is a folder per ``bucket``, a hash of the key. Only keys are read, and
+    only buckets that get new rows gain a file; no stored row is written again. A
+    run that stopped halfway is completed by the next one."""
+    spark = incoming.sparkSession
+    rows = incoming.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path).select("bucket", key)
+        rows = written(rows.join(known, ["bucket", key], "left_anti"), "new-keys")
+        if rows.isEmpty():
+            return
+    rows.repartition("bucket").write.mode("append").partitionBy("bucket").parquet(path)
 
 
 def vehicle_incremental_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Upsert today's parsed vehicles into the vehicles table (seeded from
-    the freshest exports): known VINs keep their first record. The merge
-    writes a new table version, so a rerun reads the merged table and adds
-    nothing."""
-    root = work_dir(spark, "warehouse", "merge", input_tag(tables_dir))
-    existing = current(spark, MERGED_TABLE, root)
-    if existing is None:
+    """Merge today's parsed vehicles into the vehicles table (seeded from
+    the freshest exports): known VINs keep their first record. A rerun finds
+    nothing new and leaves the table as it is."""
+    path = work_dir(spark, "warehouse", "merge", input_tag(tables_dir), MERGED_TABLE)
+    if not path_exists(spark, path):
         seed = export_latest_vehicles(spark, tables_dir).select(*VEHICLE_COLUMNS)
-        existing = seed.withColumn("origin", F.lit("existing"))
+        add_new_keys(seed.withColumn("origin", F.lit("existing")), path)
     incoming = text_vehicles(decode_lines_of(spark, tables_dir)).select(*VEHICLE_COLUMNS)
-    return publish(spark, merge_new_keys(existing, incoming), MERGED_TABLE, root)
+    add_new_keys(incoming.withColumn("origin", F.lit("incoming")), path)
+    return spark.read.parquet(path).select(*VEHICLE_COLUMNS, "origin")

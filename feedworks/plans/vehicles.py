@@ -108,26 +108,12 @@ def attributes_long(lines: DataFrame) -> DataFrame:
     recs = decode.records(lines).where(F.col("criteria_kind") == "string")
     recs = recs.withColumn("Sent_VIN", text_key("search_criteria"))
     recs = recs.where(F.col("Sent_VIN").isNotNull() & ~decode.has_item_without_variable())
-    # Index the object items with a string Variable, keep each name's last
-    # occurrence (no later item with the same name), then explode.
     named = F.filter("items", lambda i: i["is_object"] & i["variable"].isNotNull())
-    indexed = F.transform(named, lambda i, k: F.struct(k.alias("k"), i["variable"].alias("variable"), i.alias("item")))
-    last = F.filter(
-        indexed,
-        lambda x: ~F.exists(
-            F.slice(named, x["k"] + 2, F.size(named) - x["k"] - 1),
-            lambda y: y["variable"] == x["variable"],
-        ),
-    )
-    rows = recs.select("feed_file", "line_no", "element", "Sent_VIN", F.explode(last).alias("x"))
-    item = F.col("x.item")
-    value = F.when(~item["has_value"], F.lit("")).otherwise(item["value"])
-    out = rows.select(
-        "feed_file", "line_no", "element", "Sent_VIN", F.col("x.variable").alias("variable"), value.alias("value")
-    )
-    # A line delivered twice yields the same rows; dropping them here ships
-    # narrow rows instead of whole records with their item arrays.
-    return out.dropDuplicates([*POSITION, "variable"])
+    rows = recs.select(*POSITION, "Sent_VIN", F.posexplode(named).alias("k", "item"))
+    value = F.when(~F.col("item.has_value"), F.lit("")).otherwise(F.col("item.value"))
+    # The last item of each name wins. The same aggregate merges lines delivered
+    # twice, on narrow rows instead of whole records with their items.
+    return rows.groupBy(*POSITION, "Sent_VIN", F.col("item.variable").alias("variable")).agg(F.max_by(value, "k").alias("value"))
 
 
 # ---------------------------------------------------------------- loads

@@ -19,6 +19,13 @@ from pyspark.sql import types as T
 from feedworks import schemas
 
 
+def path_exists(spark: SparkSession, path: str, folder: bool = False) -> bool:
+    """Whether ``path`` exists on whatever storage it names; with ``folder``, as a folder."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(p) and (not folder or fs.getFileStatus(p).isDirectory())
+
+
 def scan_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Read a Parquet file or directory. With a schema, only its columns are
     requested, so the scan prunes everything else."""

@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from feedworks.session import work_dir
+from feedworks.sources.files import path_exists
 
 
 def stream_root(spark: SparkSession, tables_dir: str, job: str) -> str:
@@ -18,13 +19,6 @@ def stream_root(spark: SparkSession, tables_dir: str, job: str) -> str:
     return work_dir(spark, "streams", tag, job)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isDirectory()
-
-
 def stream_parquet(
     spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -35,7 +29,7 @@ def stream_parquet(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path if _is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]")
+    return reader.parquet(path if path_exists(spark, path, folder=True) else f"{path[:-1]}[{path[-1]}]")
 
 
 def run(writer: DataStreamWriter, checkpoint: str, until_caught_up: bool = True):

@@ -1,6 +1,7 @@
 """Approximate reports stay within their error bounds of exact answers."""
 
 import math
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -9,6 +10,7 @@ from feedworks.functions.time import batch_date_from_path
 from feedworks.plans import accounts as A
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
+from feedworks.plans.vin_summaries import updated_summaries, vins_last_30_days
 
 FOLDER = "sf0.01"
 
@@ -69,3 +71,30 @@ def test_account_value_quantiles_ranks(spark):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got[k][col]]
             assert any(abs(rank - target) <= 0.01 * n for rank in ranks)
+
+
+def test_vins_of_30_days_come_from_daily_summaries(spark):
+    d = data_dir("odd")
+    recs = R.kept_text_records(V.decode_lines_of(spark, d)).select(batch_date_from_path("feed_file").alias("day"), "Sent_VIN")
+    seen = {}
+    for day, vin in recs.where("day is not null").collect():
+        seen.setdefault(day, []).append(vin)
+    got = vins_last_30_days(spark, d).collect()
+    first, last = min(seen), max(seen)
+    assert sorted(r["date"] for r in got) == [first + timedelta(n) for n in range((last - first).days + 1)]
+    for date, n_vins, n_records in got:
+        period = [v for day, vins in seen.items() if date - timedelta(30) < day <= date for v in vins]
+        assert n_records == len(period) and close(n_vins, len(set(period)))
+
+
+def test_late_file_updates_the_summary_of_its_date_only(spark):
+    lines = V.decode_lines_of(spark, data_dir("odd"))
+    late = lines.select(F.max("feed_file")).first()[0]
+    before = updated_summaries(lines.where(F.col("feed_file") != late), None)
+    # made-up marks: a date that is parsed again loses its mark
+    marked = spark.createDataFrame(before.withColumn("n_records", F.lit(-1).cast("long")).collect(), before.schema)
+    after = {r["date"]: r for r in updated_summaries(lines, marked).collect()}
+    parsed_again = [date for date, r in after.items() if r["n_records"] != -1]
+    assert parsed_again == [lines.where(F.col("feed_file") == late).select(batch_date_from_path("feed_file")).first()[0]]
+    whole = {r["date"]: r for r in updated_summaries(lines, None).collect()}
+    assert set(after) == set(whole) and after[parsed_again[0]] == whole[parsed_again[0]]

@@ -1,7 +1,8 @@
 """Export-file jobs against DuckDB reference SQL."""
 
+import glob
+
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from feedworks import schemas
@@ -22,10 +23,7 @@ def test_export_jobs_match_sql(spark, folder):
     assert rows_of(latest) == duck_rows(d, TABLES, XS.EXPORT_LATEST_SQL, latest.columns)
     diff = X.export_feed_diff(spark, d)
     assert rows_of(diff) == duck_rows(d, TABLES, XS.EXPORT_FEED_DIFF_SQL, diff.columns)
-    merged = X.merge_new_keys(
-        X.export_latest_vehicles(spark, d).select(*schemas.VEHICLE_COLUMNS).withColumn("origin", F.lit("existing")),
-        V.text_vehicles(V.decode_lines_of(spark, d)).select(*schemas.VEHICLE_COLUMNS),
-    )
+    merged = X.vehicle_incremental_merge(spark, d)
     assert rows_of(merged) == duck_rows(d, TABLES, XS.VEHICLE_INCREMENTAL_MERGE_SQL, merged.columns)
 
 
@@ -37,3 +35,20 @@ def test_merges_of_two_input_folders_stay_apart(spark):
         old = X.export_latest_vehicles(spark, data_dir(name)).select("Sent_VIN")
         new = V.text_vehicles(V.decode_lines_of(spark, data_dir(name))).select("Sent_VIN")
         assert n == {old.unionAll(new).distinct().count()}
+
+
+def test_merge_touches_only_buckets_with_new_keys(spark, scratch):
+    def files():
+        return set(glob.glob(f"{scratch}/t/bucket=*/*.parquet"))
+
+    def merge(keys, note):
+        X.add_new_keys(spark.createDataFrame([(k, note) for k in keys], "Sent_VIN string, note string"), f"{scratch}/t")
+
+    merge([f"vin{n}" for n in range(500)], "first")
+    before = files()
+    merge(["vin3", "vin499"], "again")
+    assert files() == before
+    merge(["vin3", "new"], "later")
+    assert before < files() and len(files() - before) == 1
+    got = {r["Sent_VIN"]: r["note"] for r in spark.read.parquet(f"{scratch}/t").collect()}
+    assert len(got) == 501 and got["vin3"] == "first" and got["new"] == "later"
