@@ -6,7 +6,8 @@ earlier in the corpus. All such strings are found, at any offset:
 1. Every window of ``length`` bytes has an anchor, the k-gram with the smallest
    hash. Neighbouring windows with one anchor form a run. Equal windows have equal
    anchors, so only runs whose anchor occurs again can repeat.
-2. A run that is equal to an earlier one goes as a whole.
+2. A run that is equal to an earlier one goes as a whole. Runs are equal if their
+   lengths and 128-bit BLAKE2 digests are, for which no two different texts are known.
 3. The different runs of an anchor are compared window by window. Their
    suffixes are sorted by merging, and two suffixes are compared by a binary search
    for their common extension over prefix hashes. Neighbours that agree over
@@ -16,6 +17,7 @@ earlier in the corpus. All such strings are found, at any offset:
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -45,10 +47,10 @@ def _sliding_min(a: np.ndarray, width: int) -> np.ndarray:
 
 
 def _text_runs(starts: np.ndarray, data: np.ndarray, length: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Runs of windows in one block: document, first window, number of windows, anchor, hash of the run's bytes."""
+    """Runs of windows in one block: document, first window, number of windows, anchor, and the two halves of the digest of the run's bytes."""
     n = len(data) - length + 1
     if n <= 0:
-        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.uint64))
+        return tuple(np.empty(0, t) for t in (np.int64, np.int64, np.int64, np.uint64, np.int64, np.int64))
     grams = mix(PrefixHash(data).sliding(gram))
     # the leftmost smallest gram: half of the hash, then the place
     ranked = (grams & ~_PLACE) | np.arange(len(grams), dtype=np.uint64)
@@ -59,10 +61,13 @@ def _text_runs(starts: np.ndarray, data: np.ndarray, length: int, gram: int) ->
     first = np.flatnonzero(new)
     end = np.r_[first[1:], n]
     first, end = first[inside[first]], end[inside[first]]
-    return doc[first], first - starts[doc[first]], end - first, grams[place[first].astype(np.int64)], PrefixHash(data, 1).of(first, end - 1 + length)
+    view = memoryview(np.ascontiguousarray(data))
+    digests = b"".join([blake2b(view[x:y], digest_size=16).digest() for x, y in zip(first.tolist(), (end - 1 + length).tolist())])
+    halves = np.frombuffer(digests, np.int64).reshape(-1, 2)
+    return doc[first], first - starts[doc[first]], end - first, grams[place[first].astype(np.int64)], halves[:, 0], halves[:, 1]
 
 
-_RUNS = "id long, start int, windows int, anchor long, run long, known boolean"
+_RUNS = "id long, start int, windows int, anchor long, run long, run2 long, known boolean"
 
 
 def _joined(id_: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -71,12 +76,12 @@ def _joined(id_: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np
     id_, start, end = id_[order], start[order], (start + windows)[order]
     first = np.flatnonzero(np.r_[True, (id_[1:] != id_[:-1]) | (start[1:] != end[:-1])][: len(id_)])
     last = np.r_[first[1:], len(id_)][: len(first)] - 1
-    return id_[first], start[first], end[last] - start[first], id_[first].astype(np.uint64), id_[first].astype(np.uint64)
+    return id_[first], start[first], end[last] - start[first], id_[first].astype(np.uint64), id_[first], id_[first]
 
 
-def _run_rows(id_, start, windows, anchor, run, known: bool) -> pa.RecordBatch:
-    columns = [id_, start.astype(np.int32), windows.astype(np.int32), anchor.view(np.int64), run.view(np.int64), np.full(len(id_), known)]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "windows", "anchor", "run", "known"])
+def _run_rows(id_, start, windows, anchor, run, run2, known: bool) -> pa.RecordBatch:
+    columns = [id_, start.astype(np.int32), windows.astype(np.int32), anchor.view(np.int64), run, run2, np.full(len(id_), known)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["id", "start", "windows", "anchor", "run", "run2", "known"])
 
 
 def _scan_runs(length: int, gram: int):
@@ -92,12 +97,13 @@ def _scan_runs(length: int, gram: int):
                 parts.append((ids[doc + row], *rest))
             if not parts:
                 continue
-            id_, start, windows, anchor, run = map(np.concatenate, zip(*parts))
-            order = np.lexsort((start, id_, windows, run, anchor))
-            id_, start, windows, anchor, run = (x[order] for x in (id_, start, windows, anchor, run))
-            known = np.r_[False, (anchor[1:] == anchor[:-1]) & (run[1:] == run[:-1]) & (windows[1:] == windows[:-1])][: len(id_)]
+            id_, start, windows, anchor, run, run2 = map(np.concatenate, zip(*parts))
+            order = np.lexsort((start, id_, windows, run2, run, anchor))
+            id_, start, windows, anchor, run, run2 = (x[order] for x in (id_, start, windows, anchor, run, run2))
+            same = [x[1:] == x[:-1] for x in (anchor, run, run2, windows)]
+            known = np.r_[False, np.logical_and.reduce(same)][: len(id_)]
             new = ~known
-            yield _run_rows(id_[new], start[new], windows[new], anchor[new], run[new], False)
+            yield _run_rows(id_[new], start[new], windows[new], anchor[new], run[new], run2[new], False)
             yield _run_rows(*_joined(id_[known], start[known], windows[known]), True)
 
     return scan
@@ -234,7 +240,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, max_runs_sorted: int =
     """``(id, from, to)``: byte ranges of ``docs`` (``id, bytes``) that repeat earlier text. Ranges may overlap."""
     runs = docs.mapInArrow(_scan_runs(length, GRAM), _RUNS)
     anchor = Window.partitionBy("anchor", "known")
-    equal = Window.partitionBy("anchor", "known", "run", "windows").orderBy("id", "start")
+    equal = Window.partitionBy("anchor", "known", "run", "run2", "windows").orderBy("id", "start")
     runs = (
         runs.withColumn("first", (F.rank().over(equal) == 1) & ~F.col("known"))
         .withColumns({"total": F.count("*").over(anchor), "different": F.count_if("first").over(anchor)})

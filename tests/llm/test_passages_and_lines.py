@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from feedworks.llm.line_spread import remove_widespread_lines
@@ -39,6 +40,26 @@ def test_repeats_equal_brute_force(spark, max_runs_sorted):
     assert got == brute_repeats(docs, 100)
 
 
+def test_texts_with_equal_polynomial_hashes_both_stay(spark):
+    """Two different texts whose difference vanishes under every polynomial hash modulo 2**64 with an odd base."""
+    p = np.array([1])
+    for e in [8] * 8 + [2, 100]:  # coefficients of (x^8 - 1)^8 (x^2 - 1) (x^100 - 1)
+        q = np.zeros(len(p) + e, int)
+        q[e:] += p
+        q[:-e] -= p
+        p = q
+    change = np.zeros(168, int)
+    change[: len(p)] = p
+    rng, docs = np.random.default_rng(1), []
+    low, high = np.maximum(32, 32 - change), np.minimum(126, 126 - change)
+    for _ in range(300):
+        one = rng.integers(low, high + 1)
+        docs += [bytes(one.astype(np.uint8)).decode(), bytes((one + change).astype(np.uint8)).decode()]
+    df = spark.createDataFrame([(i, t, "s") for i, t in enumerate(docs)], DOC)
+    got = {r["id"]: bytes(r["kept"]) for r in remove_repeats(df).collect()}
+    assert got == brute_repeats(dict(enumerate(docs)), 100)
+
+
 def test_widespread_lines_are_those_on_enough_sites(spark):
     rng = random.Random(5)
     spread = {f"line {n}": n for n in range(1, 16)}
