@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.llm.license_templates import NOTICES, REWRITES, Template, standard_templates, weigh
+from feedworks.llm.license_templates import GRANTS, NOTICES, REWRITES, Template, standard_templates, weigh
 from feedworks.llm.storage import stored
 
 __all__ = ["MIN_COSINE", "NOTICES", "notice_matches", "scan_licenses"]
@@ -30,8 +30,8 @@ _HEADER = (
     r"|(?:#|//|--|;|%|!|\.\.)[^\n]*+)\s*+)++"
 )
 _SENTENCE_END = r"(?<=[\p{L}\p{N})\"']{2}[.;!?])\s+|\n[^\p{L}\p{N}\n]*(?=\n)"
-#: Every notice that can stand in a line or sentence has this in it.
-_SPEAKS_OF_LICENCES = r"(?i)licen[sc]"
+#: Every notice that can stand in a line or sentence has this in it, as each template of that kind has the word "license" after ``REWRITES``.
+_SPEAKS_OF_LICENCES = rf"(?i)licen[sc]|{GRANTS}"
 
 
 def _words(text: Column) -> Column:

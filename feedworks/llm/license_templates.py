@@ -109,8 +109,10 @@ class Template:
     full: bool = False
 
 
-#: Rewritten in this order before words are cut: spellings of "license", "v2" and "GPLv2", "2.0" as "2".
-REWRITES = [(r"\blicen[sc](?:e[sd]?|ing)\b", "license"), (r"v(?=[0-9])", " "), (r"(?<=[0-9])[.]0(?![0-9]|[.][0-9])", "")]
+#: Words for giving out a work. Before "under" they mean the same as "licensed".
+GRANTS = r"\b(?:distributed|released|available|published|provided|offered)\s+under\b"
+#: Rewritten in this order before words are cut: other words for "licensed", spellings of "license", "v2" and "GPLv2", "2.0" as "2".
+REWRITES = [(GRANTS, "license under"), (r"\blicen[sc](?:e[sd]?|ing)\b", "license"), (r"v(?=[0-9])", " "), (r"(?<=[0-9])[.]0(?![0-9]|[.][0-9])", "")]
 
 
 def terms(text: str) -> list[str]:
@@ -153,6 +155,8 @@ def standard_templates() -> tuple[Template, ...]:
     texts["BSD-4-Clause"] = three[:third] + advertising + three[third + 2 :]
     texts["AGPL-3.0"] = re.sub(r"(?i)GNU General Public", "GNU Affero General Public", texts["GPL-3.0"])
     found += [Template(k, text, full=True) for k, text in texts.items()]
+    # the usual choice of two; either licence may be taken
+    found.append(Template("Apache-2.0", "Dual-licensed under MIT or Apache-2.0", frozenset(terms("license mit or apache 2.0"))))
     grant = texts["MIT"].split("\n\n")[0]  # often the only paragraph between other comments
     found.append(Template("MIT", grant, frozenset({"permission", "sublicense"})))
     return tuple(found)

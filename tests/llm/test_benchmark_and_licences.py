@@ -106,3 +106,15 @@ def test_notices_are_found_in_wrapped_headers_and_whole_licence_files(spark):
     }
     got, expected = licences(spark, want)
     assert got == expected
+
+
+def test_notices_that_do_not_say_license(spark):
+    lines = {
+        "GPL-3.0": "Distributed under GPLv3.",
+        "CC-BY-SA-4.0": "Released under CC BY-SA 4.0.",
+        "Apache-2.0": "This crate is dual-licensed under MIT or Apache-2.0",
+        None: "GPLv3 came out in 2007, and many read about it under a tree.",
+    }
+    files = spark.createDataFrame([(f"{i}/README.md", f"# A tool\n\n{text}\n") for i, text in enumerate(lines.values())], "path string, text string")
+    got = {r["path"]: r["license"] for r in scan_licenses(files).collect()}
+    assert got == {f"{i}/README.md": license_ for i, license_ in enumerate(lines)}
