@@ -113,9 +113,36 @@ def test_long_texts_are_learned_to_their_end(spark):
     assert language_id.predict(short, model).first()["lang_pred"] == "aa"
 
 
-def test_short_texts_are_kept_without_a_high_score(spark):
+def test_texts_are_kept_without_a_high_score_at_any_length(spark):
     # Made-up languages that can't be told apart, so each gets a third of the probability.
     rows = [(i, lang, "mana kole pina") for i, lang in enumerate(["aa", "bb", "cc"])]
     model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
     docs = spark.createDataFrame([(1, "Re."), (2, "mana kole pina " * 20), (3, "12 !"), (4, None)], "doc_id long, text string")
-    assert [r["doc_id"] for r in language_id.keep_identified(docs, model).collect()] == [1]
+    assert [r["doc_id"] for r in language_id.keep_identified(docs, model).collect()] == [1, 2]
+
+
+def test_noise_and_unknown_languages_are_dropped(spark):
+    # Made-up languages: words of a few syllables each.
+    rng = random.Random(8)
+    syllables = {"aa": ["ma", "na", "ko", "le", "pi"], "bb": ["бе", "гав", "жи", "даг", "зе"]}
+
+    def text(lang, n):
+        return " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 4))) for _ in range(n))
+
+    rows = [(i, lang, text(lang, 100)) for i in range(50) for lang in syllables]
+    model = language_id.fit(spark.createDataFrame(rows, "doc_id long, lang string, text string"))
+    clean = [text(lang, n) for lang in syllables for n in (1, 3, 200)]
+    letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(200))
+    noise = [letters, "".join(rng.choices("0123456789abcdef", k=900)), "είναι όλα ελληνικά " * 20, "12 !", None]
+    docs = spark.createDataFrame(list(enumerate(clean + noise)), "doc_id long, text string")
+    assert sorted(r["doc_id"] for r in language_id.keep_identified(docs, model).collect()) == list(range(len(clean)))
+
+
+def test_more_than_a_hundred_languages(spark, monkeypatch):
+    # Made-up languages: each repeats two letters of its own.
+    monkeypatch.setattr(language_id, "MATRIX", 1 << 20)
+    rows = [(i, f"l{i:03d}", f"{chr(0x4E00 + 2 * i)}{chr(0x4E01 + 2 * i)} " * 30) for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, text string").coalesce(1)
+    model = language_id.fit(docs)
+    assert len(model.languages) == 150 and model.log_prob.size <= 1 << 20
+    assert language_id.predict(docs, model).where("lang = lang_pred").count() == 150
