@@ -19,8 +19,10 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +37,7 @@ SECOND = "piece_bpe_32k.model"
 #: Characters of text in a chunk, about; a longer text is a chunk of its own.
 CHUNK = 1 << 20
 #: Stretches of text whose tokens a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 300_000
 #: Ends of the shorter list that gallop from one starting point.
 STRIDE = 8
 #: An id pair is one integer: the first tokenizer's id times this, plus the second's.
@@ -75,6 +77,45 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Ragged(NamedTuple):
+    """Lists of ids, end to end."""
+
+    flat: np.ndarray
+    sizes: np.ndarray
+
+    @classmethod
+    def of(cls, lists: list[list[int]]) -> Ragged:
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return cls(np.fromiter(chain.from_iterable(lists), np.int64, int(sizes.sum())), sizes)
+
+    def plus(self, other: Ragged) -> Ragged:
+        return Ragged(np.r_[self.flat, other.flat], np.r_[self.sizes, other.sizes])
+
+    def take(self, chosen: np.ndarray) -> Ragged:
+        size = self.sizes[chosen]
+        shift = (np.cumsum(self.sizes) - self.sizes)[chosen] - (np.cumsum(size) - size)
+        return Ragged(self.flat[np.repeat(shift, size) + np.arange(size.sum())], size)
+
+
+def _gives_back(tokens: Ragged, written: list[bytes], data: list[bytes]) -> np.ndarray:
+    """Of each list of tokens, whether its bytes are those of ``data``."""
+    found = list(map(written.__getitem__, tokens.flat.tolist()))
+    ends = np.cumsum(tokens.sizes).tolist()
+    return np.array([b"".join(found[x:y]) == d for x, y, d in zip([0, *ends], ends, data)], bool)
+
+
+class _Places(dict):
+    """Numbers keys from 0 in the order in which they are first looked up, and lists the ``new`` ones."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, key: str) -> int:
+        self.new.append(key)
+        self[key] = place = len(self)
+        return place
+
+
 class TokenPair:
     """A byte-level BPE of ``tokenizers`` and a BPE of ``sentencepiece`` with byte fallback, applied to the same text."""
 
@@ -97,24 +138,35 @@ class TokenPair:
         self.written = np.array([b"%d%s" % (i, s) for i in range(count) for s in _SEPARATORS], object)
         self.space = self.second.piece_to_id("▁")
         self.separable = not any(re.search("[^▁]▁", p) for p in pieces)
-        self.known: dict[str, tuple[list[int], list[int]] | None] = {}
+        self.forget()
 
     def stretches(self, text: str) -> list[str]:
         """``text``, which starts with a space, cut where neither tokenizer joins bytes. Each part starts with a space."""
         return _CUT.split(text) if self.separable else [text]
 
-    def encode(self, parts: set[str]) -> dict[str, tuple[list[int], list[int]] | None]:
-        """Both token lists of each part; none where they don't give back its bytes."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in parts if p not in self.known]
-        encoded = self.first.encode_batch(new, add_special_tokens=False)
-        pieces = self.second.encode([p[1:] for p in new], num_threads=1)  # adds the space again
-        for part, one, b in zip(new, encoded, pieces, strict=True):
-            a, b, data = one.ids, b or [self.space], part.encode()
-            same = b"".join(map(self.bytes_a.__getitem__, a)) == data == b"".join(map(self.bytes_b.__getitem__, b))
-            self.known[part] = (a, b) if same else None
-        return self.known
+    def forget(self) -> None:
+        """Start anew with no known stretches."""
+        self.places = _Places()
+        self.tokens = Ragged.of([]), Ragged.of([])
+        self.same = np.zeros(0, bool)
+
+    def places_of(self, parts: Iterable[str], count: int) -> np.ndarray:
+        """Places of ``count`` stretches in ``tokens`` and ``same``, which gain those not seen before.
+
+        ``same`` tells that both token lists give back the bytes of the stretch."""
+        if len(self.places) > REMEMBERED:
+            self.forget()
+        found = np.fromiter(map(self.places.__getitem__, parts), np.int64, count)
+        new, self.places.new = self.places.new, []
+        if new:
+            encoded = self.first.encode_batch_fast(new, add_special_tokens=False)
+            a = Ragged.of([e.ids for e in encoded])
+            b = Ragged.of([x or [self.space] for x in self.second.encode([p[1:] for p in new], num_threads=1)])  # adds the space again
+            data = [p.encode() for p in new]
+            same = _gives_back(a, self.bytes_a, data) & _gives_back(b, self.bytes_b, data)
+            self.tokens = self.tokens[0].plus(a), self.tokens[1].plus(b)
+            self.same = np.r_[self.same, same]
+        return found
 
 
 @lru_cache
@@ -122,15 +174,6 @@ def _pair(first: str, second: str) -> TokenPair:
     return TokenPair(first, second)
 
 
-def _ragged(lists: list[list[int]], chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The chosen lists end to end, and their lengths."""
-    sizes = np.array([len(x) for x in lists], np.int64)
-    flat = np.fromiter((i for x in lists for i in x), np.int64, int(sizes.sum()))
-    size = sizes[chosen]
-    start = (np.cumsum(sizes) - sizes)[chosen]
-    return flat[np.repeat(start - (np.cumsum(size) - size), size) + np.arange(size.sum())], size
-
-
 def align(texts: list[str | None], pair: TokenPair) -> dict[str, np.ndarray | list]:
     """Groups and links of some texts.
 
@@ -138,14 +181,11 @@ def align(texts: list[str | None], pair: TokenPair) -> dict[str, np.ndarray | li
     place of its id pair in ``pairs``). ``pairs`` and ``times`` are the different id pairs and their links.
     """
     parts = [pair.stretches(" " + t) if t else [] for t in texts]
-    different = {p: i for i, p in enumerate(dict.fromkeys(p for ps in parts for p in ps))}
-    known = pair.encode(set(different))
-    lists = [known[p] for p in different]
-    parts = [ps if all(known[p] for p in ps) else [] for ps in parts]
     doc = np.repeat(np.arange(len(texts)), [len(ps) for ps in parts])
-    chosen = np.fromiter((different[p] for ps in parts for p in ps), np.int64, len(doc))
-    a, size_a = _ragged([x[0] if x else [] for x in lists], chosen)
-    b, size_b = _ragged([x[1] if x else [] for x in lists], chosen)
+    chosen = pair.places_of(chain.from_iterable(parts), len(doc))
+    whole = np.bincount(doc[~pair.same[chosen]], minlength=len(texts)) == 0
+    doc, chosen = doc[whole[doc]], chosen[whole[doc]]
+    (a, size_a), (b, size_b) = (tokens.take(chosen) for tokens in pair.tokens)
     n_a, n_b = (np.bincount(doc, size, len(texts)).astype(np.int64) for size in (size_a, size_b))
 
     ends = [np.cumsum(pair.length_a[a]), np.cumsum(pair.length_b[b])]
