@@ -18,6 +18,8 @@ MIN_SITES = 8
 SKETCH_BITS = 10
 #: Estimates within this share of the threshold are counted exactly; over four standard errors.
 MARGIN = 0.15
+#: Tasks that share the rows of one line.
+PARTS = 32
 
 
 def _lines(text: Column) -> Column:
@@ -29,20 +31,18 @@ def _line_key(line: Column) -> Column:
 
 
 def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES) -> DataFrame:
-    """Keys of lines on at least ``min_sites`` distinct sites, from ``(line, site)``.
+    """Keys of lines on at least ``min_sites`` distinct sites, from ``(id, line, site)``.
 
-    Null sites are not counted. Lines of one site alone never reach a sketch.
+    Null sites are not counted. Distinct sites are only listed for lines near the threshold.
     """
-    if min_sites < 2:
-        return lines.where("site is not null").select("line").distinct()
-    # each site counts once before a frequent line's rows meet
-    pairs = stored(lines.where("site is not null").select("line", "site").distinct(), "line-sites")
-    shared = pairs.groupBy("line").agg(F.min("site").alias("a"), F.max("site").alias("b")).where("a <> b").select("line")
-    candidates = pairs.join(shared, "line", "left_semi")
-    spread = candidates.groupBy("line").agg(F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS))).alias("sites"))
-    spread = stored(spread.where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
-    near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN)).select("line")
-    exact = candidates.join(near, "line", "left_semi").groupBy("line").agg(F.countDistinct("site").alias("n"))
+    lines = lines.where("site is not null")
+    sites = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(SKETCH_BITS)))
+    spread = stored(lines.groupBy("line").agg(sites.alias("sites")).where(F.col("sites") >= min_sites * (1 - MARGIN)), "line-spread")
+    near = spread.where(F.col("sites") <= min_sites * (1 + MARGIN))
+    # rows of a frequent line meet in many tasks, where each site counts once before they are brought together
+    near = near.select("line", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    found = lines.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(PARTS)).cast("int")).join(near, ["line", "part"], "left_semi")
+    exact = found.groupBy("line").agg(F.countDistinct("site").alias("n"))
     return spread.where(F.col("sites") > min_sites * (1 + MARGIN)).select("line").unionAll(exact.where(F.col("n") >= min_sites).select("line"))
 
 
