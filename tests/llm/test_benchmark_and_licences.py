@@ -38,6 +38,29 @@ def test_longer_numbers_and_names_do_not_hide_a_question(spark):
     assert {r["id"]: (r["share"], r["exact"]) for r in found} == {i: (1.0, False) for i in (1, 2, 3)}
 
 
+def test_small_edits_do_not_hide_a_question(spark):
+    docs = {
+        1: QUESTION.replace("and then", "and soon then"),
+        2: QUESTION.replace("12", "twelve"),
+        3: QUESTION.upper(),
+        4: QUESTION.lower(),
+        5: QUESTION.replace("Alice", "MARY"),
+        6: QUESTION.replace("buys 12 more crates", "buys 12 crates"),
+        7: QUESTION.replace("and then", "and soon then").replace("12", "35", 1),  # one number, two values
+        8: " ".join(sorted(QUESTION.split())),
+    }
+    df = spark.createDataFrame([(k, FILLER + v + " " + FILLER) for k, v in docs.items()], "doc_id long, text string")
+    found = find_overlaps(df, spark.createDataFrame([(7, QUESTION)], "item_id long, text string")).collect()
+    assert {r["id"]: r["exact"] for r in found} == {1: False, 2: True, 3: True, 4: True, 5: False, 6: False}
+
+
+def test_joined_units_do_not_hide_a_question(spark):
+    question = "The old ferry crosses 12 km of open water in 40 minutes before it turns back to the harbour. How fast is the ferry?"
+    df = spark.createDataFrame([(1, FILLER + question.replace("12 km", "12km").replace("40 minutes", "55min"))], "doc_id long, text string")
+    found = find_overlaps(df, spark.createDataFrame([(7, question)], "item_id long, text string")).collect()
+    assert [(r["share"], r["exact"]) for r in found] == [(1.0, False)]
+
+
 def test_a_file_has_its_own_licence_or_that_of_the_nearest_directory(spark):
     files = {
         "LICENSE": NOTICES["MIT"],
