@@ -10,6 +10,7 @@ Spark broadcasts the lookup side of joins by its measured size.
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -338,16 +339,42 @@ def distinct_vins_daily_approx(spark: SparkSession, tables_dir: str, rsd: float
     ).where(F.col("batch_date").isNotNull())
 
 
-def frequent_vins(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
-    """VINs holding at least ``share`` of all kept records. Counts are a
-    partial aggregate per VIN; the total is a scalar subquery over the same
-    counts, so no row goes to the driver."""
-    recs = kept_text_records(decode_lines_of(spark, tables_dir))
-    counts = recs.groupBy("Sent_VIN").agg(F.count(F.lit(1)).alias("est_count"))
-    total = counts.select(F.sum("est_count")).scalar()
-    return counts.select("Sent_VIN", "est_count", total.alias("n_total")).where(
-        F.col("est_count") >= F.lit(share) * F.col("n_total")
+def repeated_files(lines: DataFrame) -> DataFrame:
+    """``feed_file`` of every file with a line that was delivered more than once.
+
+    Tasks mark the line numbers they meet in bitmaps (4 KB per 32,768 lines of a file),
+    so no line is shuffled and only two columns are read."""
+    marks = F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))
+    parts = lines.groupBy("feed_file", F.bitmap_bucket_number("line_no")).agg(
+        F.count("*").alias("n"), F.bitmap_count(marks).alias("n_distinct")
     )
+    return parts.where("n > n_distinct").select("feed_file").distinct()
+
+
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values of ``column`` that hold at least ``share`` of all rows:
+    ``column, est_count, n_total``.
+
+    Every task fills one sketch of fixed size and only the sketches are shuffled. An
+    estimate is never too low, and too high by at most 2.7% of ``share`` of the rows. It is exact
+    while the column has no more than ``100 / share`` values."""
+    top = f"approx_top_k({column}, {math.ceil(2 / share)}, {math.ceil(100 / share)})"
+    sketch = df.agg(F.expr(top).alias("top"), F.count("*").alias("n_total"))
+    found = sketch.select(F.inline("top").alias(column, "est_count"), "n_total")
+    return found.where(F.col("est_count") >= F.lit(share) * F.col("n_total"))
+
+
+def frequent_vins(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
+    """VINs holding at least ``share`` of all kept records.
+
+    Only records of files delivered more than once are shuffled, to count each
+    once; all others go straight into the sketches."""
+    lines = decode_lines_of(spark, tables_dir)
+    repeated = repeated_files(lines).withColumnRenamed("feed_file", "repeated")
+    in_repeated = F.col("feed_file").eqNullSafe(F.col("repeated"))
+    once = decode.text_records(decode.records(lines.join(repeated, in_repeated, "left_anti")))
+    more = kept_text_records(lines.join(repeated, in_repeated, "left_semi"))
+    return heavy_hitters(once.select("Sent_VIN").unionByName(more.select("Sent_VIN")), "Sent_VIN", share)
 
 
 def sample_records(recs: DataFrame, fraction: float, seed: int, key: list[str]) -> DataFrame:

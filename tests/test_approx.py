@@ -98,3 +98,22 @@ def test_late_file_updates_the_summary_of_its_date_only(spark):
     assert parsed_again == [lines.where(F.col("feed_file") == late).select(batch_date_from_path("feed_file")).first()[0]]
     whole = {r["date"]: r for r in updated_summaries(lines, None).collect()}
     assert set(after) == set(whole) and after[parsed_again[0]] == whole[parsed_again[0]]
+
+
+def test_heavy_hitters_of_many_values(spark):
+    # 200,000 values outgrow the sketch; two hold 2% and 1.2% of the rows, one 0.8%
+    value = F.when(F.col("id") % 50 == 0, "a").when(F.col("id") % 250 < 4, "b").when(F.col("id") % 125 == 7, "c")
+    rows = spark.range(200_000).select(F.coalesce(value, F.col("id").cast("string")).alias("v"))
+    exact = {r["v"]: r["count"] for r in rows.groupBy("v").count().where("count > 1").collect()}
+    got = {r["v"]: r for r in R.heavy_hitters(rows, "v", 0.01).collect()}
+    assert set(got) == {v for v, n in exact.items() if n >= 2000}
+    assert all(r["n_total"] == 200_000 and 0 <= r["est_count"] - exact[v] <= 200 for v, r in got.items())
+    assert R.heavy_hitters(rows.limit(0), "v", 0.01).count() == 0
+
+
+def test_files_with_a_repeated_line(spark):
+    # Made-up positions: only "b" repeats a line
+    lines = [("a", 1), ("a", 2), ("a", 40_000), ("b", 1), ("b", 40_000), ("b", 40_000), (None, 1), ("d", 1)]
+    df = spark.createDataFrame(lines, "feed_file string, line_no long")
+    assert [r[0] for r in R.repeated_files(df).collect()] == ["b"]
+    assert {r[0] for r in R.repeated_files(df.unionAll(df.where("feed_file is null"))).collect()} == {"b", None}
