@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.time import run_stamp, utc_month, utc_year
 from feedworks.plans import accounts as A
+from feedworks.sinks.named_files import write_named_files
 from feedworks.sinks.tables import publish, version_path
 
 
 def write_snapshot_files(bronze: DataFrame, path: str) -> None:
-    """Write each payload to a JSON file of its own, in the folder
-    ``snapshot=<name>/fetch_id=<id>``, so that equal names don't meet."""
-    bronze.select("snapshot", "fetch_id", F.col("payload").alias("value")).write.partitionBy("snapshot", "fetch_id").text(path)
+    """Write each payload to a JSON file named after its snapshot, in a folder per
+    UTC day. The fetch id in the name keeps equal snapshot names apart."""
+    day = F.regexp_extract("snapshot", "([0-9]{8})T", 1)
+    name = F.concat(day, F.lit("/"), "snapshot", F.lit("-"), F.col("fetch_id").cast("string"), F.lit(".json"))
+    write_named_files(bronze.select(name.alias("name"), F.col("payload").alias("content")), path)
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import gzip
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from feedworks.plans import account_logins as G
 from feedworks.plans import accounts as A
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
+from feedworks.sinks.named_files import write_named_files
 from feedworks.sources.files import unzip_lines
 from helpers import rows_of
 
@@ -71,6 +73,23 @@ def test_silver_from_snapshot_files_equals_silver_from_the_table(spark):
     assert rows_of(got.select(*A.ACCOUNT_FIELD_NAMES)) == rows_of(want)
 
 
+def test_snapshot_files_carry_the_names_of_their_snapshots(spark, scratch):
+    bronze = A.bronze_of_input(spark, data_dir("odd")).dropDuplicates(["fetch_id"])
+    Y.write_snapshot_files(bronze, f"{scratch}/files")
+    Y.write_snapshot_files(bronze, f"{scratch}/files")  # as a repeated task would
+    found = {p.name: p.read_bytes().decode() for p in Path(scratch, "files").rglob("*") if p.is_file() and p.name != "_SUCCESS"}
+    assert found == {f"{r['snapshot']}-{r['fetch_id']}.json": r["payload"] for r in bronze.collect()}
+    assert not list(Path(scratch, "files").glob("_staging*"))
+
+
+def test_a_failed_write_of_named_files_is_not_marked_complete(spark, scratch):
+    # Made-up rows; the name of one fails while it is written.
+    rows = spark.range(4).select(F.when(F.col("id") < 3, "a").otherwise(F.raise_error(F.lit("no name"))).alias("name"), F.lit("x").alias("content"))
+    with pytest.raises(Exception, match="no name"):
+        write_named_files(rows, f"{scratch}/files")
+    assert not Path(scratch, "files", "_SUCCESS").exists()
+
+
 @pytest.mark.parametrize("bodies", [[], ['{"accounts": null}', "[1]", "3", '{"accounts":\n {}}']])
 def test_accounts_jobs_on_fetches_without_accounts(spark, scratch, bodies):
     # Made-up responses that hold no accounts; all were fetched at the same time.
