@@ -36,19 +36,21 @@ def runs(
 
     ``bucket`` must not decrease along ``order``. Returns ``key``, the
     ``order_names`` columns of the run's first row, ``values``,
-    ``run_no`` (1-based), ``n_rows`` and ``next_start`` (the first
-    ``order_names[0]`` of the next run, null for the last run).
+    ``run_no`` (1-based), ``n_rows``, ``next_start`` (the first
+    ``order_names[0]`` of the next run, null for the last run) and ``prev_end`` (the
+    last ``order_names[0]`` of the run before, null for the first run).
     """
     vals = F.struct(*[F.col(v) for v in values])
+    row = F.struct(F.col(order_names[0]).alias("at"), vals.alias("values"))
     t = df.select(*key, *[o.alias(n) for o, n in zip(order, order_names)], *values, bucket.alias("_b"))
     in_slice = Window.partitionBy(*key, "_b").orderBy(*[F.col(n) for n in order_names])
     t = t.withColumns({
         "_rn": F.row_number().over(in_slice),
-        "_prev": F.lag(vals).over(in_slice),
+        "_prev": F.lag(row).over(in_slice),
         "_more": F.lead(F.lit(True)).over(in_slice),
     })
 
-    summary = t.where(F.col("_more").isNull()).select(*key, "_b", F.col("_rn").cast("long").alias("_n"), vals.alias("_last"))
+    summary = t.where(F.col("_more").isNull()).select(*key, "_b", F.col("_rn").cast("long").alias("_n"), row.alias("_last"))
     across = Window.partitionBy(*key).orderBy("_b")
     summary = summary.select(
         *key,
@@ -59,8 +61,8 @@ def runs(
     )
     j = t.join(summary, [*key, "_b"])
     prev = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev"))
-    starts = j.where(prev.isNull() | ~vals.eqNullSafe(prev)).select(
-        *key, *order_names, *values, (F.col("_before") + F.col("_rn")).alias("_ord"), "_total"
+    starts = j.where(prev.isNull() | ~vals.eqNullSafe(prev["values"])).select(
+        *key, *order_names, *values, (F.col("_before") + F.col("_rn")).alias("_ord"), "_total", prev["at"].alias("prev_end")
     )
     per_key = Window.partitionBy(*key).orderBy("_ord")
     out = starts.select(
@@ -70,6 +72,7 @@ def runs(
         F.row_number().over(per_key).cast("int").alias("run_no"),
         (F.coalesce(F.lead("_ord").over(per_key), F.col("_total") + 1) - F.col("_ord")).alias("n_rows"),
         F.lead(order_names[0]).over(per_key).alias("next_start"),
+        "prev_end",
     )
     return out
 

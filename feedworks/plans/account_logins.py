@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedworks.functions.time import utc_month, utc_year
+from feedworks.operators.sequence import runs
 from feedworks.plans import accounts as A
 from feedworks.sinks.tables import written
 
@@ -55,6 +56,34 @@ def login_fetch_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------- stale periods
+
+
+def stale_periods(outcomes: DataFrame) -> DataFrame:
+    """Periods in which a login's data went stale: one row per unbroken run of failed fetches.
+
+    ``outcomes`` has ``login_id, fetch_id, fetched_at, failed``. A fetch that landed late
+    counts by its fetch time. ``stale_hours`` runs from the last good fetch to the next one."""
+    order = [F.col("fetched_at"), F.col("fetch_id")]
+    r = runs(outcomes, ["login_id"], order, ["failed_at", "first_fetch_id"], ["failed"], F.date_trunc("hour", "fetched_at"))
+    micros = F.unix_micros("next_start") - F.unix_micros("prev_end")
+    return r.where("failed").select(
+        "login_id",
+        "first_fetch_id",
+        "failed_at",
+        F.col("n_rows").alias("n_failed"),
+        F.col("prev_end").alias("last_good_at"),
+        F.col("next_start").alias("recovered_at"),
+        (micros / 3_600_000_000).alias("stale_hours"),
+    )
+
+
+def login_stale_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each login's account data went stale because its fetches failed, and for how long."""
+    outcomes = A.with_outcome(A.fetches_of(spark, tables_dir)).withColumn("failed", F.col("outcome") != "landed")
+    return stale_periods(written(outcomes.select("login_id", "fetch_id", "fetched_at", "failed"), "fetch_outcomes"))
+
+
 # ---------------------------------------------------------------- churn
 
 

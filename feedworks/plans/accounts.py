@@ -372,7 +372,7 @@ def account_status_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     existing = current(spark, STATUS_HISTORY_TABLE, root)
     mark = None if existing is None else existing.agg(F.max("through_fetch_id")).first()[0]
     fresh = status_history(touched_rows(snaps, ["accountId"], "fetch_id", mark), spark)
-    fresh = fresh.withColumn("through_fetch_id", snaps.select(F.max("fetch_id")).scalar())
+    fresh = fresh.withColumn("through_fetch_id", fetches_of(spark, tables_dir).select(F.max("fetch_id")).scalar())
     merged = merge_history(existing, fresh, ["accountId"])
     return publish(spark, merged, STATUS_HISTORY_TABLE, root).select(*STATUS_HISTORY_COLUMNS)
 

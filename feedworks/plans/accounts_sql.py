@@ -231,3 +231,33 @@ SELECT year, month, n_fetches, n_landed, n_fetches - n_landed AS n_quarantined,
        coalesce(n_rejected, 0) AS n_rejected, value AS silver_value, value AS gold_value, TRUE AS balanced
 FROM f LEFT JOIN s USING (year, month) LEFT JOIN r USING (year, month)
 """
+
+# Unbroken runs of failed fetches per login, with the good fetches around them.
+LOGIN_STALE_PERIODS_SQL = f"""
+WITH f AS (SELECT login_id, fetch_id, fetched_at, {_OUTCOME} <> 'landed' AS failed FROM account_fetches),
+r AS (
+  SELECT *, lag(fetched_at) OVER w AS before, lead(fetched_at) OVER w AS after,
+         row_number() OVER w - row_number() OVER (PARTITION BY login_id, failed ORDER BY fetched_at, fetch_id) AS run
+  FROM f WINDOW w AS (PARTITION BY login_id ORDER BY fetched_at, fetch_id)
+),
+p AS (
+  SELECT login_id, arg_min(fetch_id, (fetched_at, fetch_id)) AS first_fetch_id, min(fetched_at) AS failed_at, count(*) AS n_failed,
+         arg_min_null(before, (fetched_at, fetch_id)) AS last_good_at, arg_max_null(after, (fetched_at, fetch_id)) AS recovered_at
+  FROM r WHERE failed GROUP BY login_id, run
+)
+SELECT *, (epoch_us(recovered_at) - epoch_us(last_good_at)) / 3600000000 AS stale_hours FROM p
+"""
+
+# Largest fall of each account's positive values from their running peak.
+ACCOUNT_MAX_DRAWDOWN_SQL = f"""
+WITH v AS (
+  SELECT accountId, processed_at AS seen_at, marketValueUSD AS v, row_number() OVER (PARTITION BY accountId ORDER BY processed_at, fetch_id, position) AS n
+  FROM {_KEYED} WHERE marketValueUSD > 0 AND marketValueUSD < 'Infinity'::DOUBLE
+),
+p AS (SELECT *, max(v) OVER (PARTITION BY accountId ORDER BY n) AS peak FROM v),
+w AS (SELECT *, (peak - v) / peak AS fall, row_number() OVER (PARTITION BY accountId ORDER BY (peak - v) / peak DESC, n) AS rank FROM p)
+SELECT accountId, fall AS max_fall,
+       CASE WHEN fall > 0 THEN (SELECT min(v.seen_at) FROM v WHERE v.accountId = w.accountId AND v.v = w.peak) END AS peak_at,
+       CASE WHEN fall > 0 THEN peak END AS peak_value, CASE WHEN fall > 0 THEN seen_at END AS low_at, CASE WHEN fall > 0 THEN v END AS low_value
+FROM w WHERE rank = 1
+"""

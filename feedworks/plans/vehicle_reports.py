@@ -265,11 +265,12 @@ def vehicle_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     the table's high-water mark select the VINs whose versions are
     recomputed and merged in as a new table version."""
     root = work_dir(spark, "warehouse", "history", input_tag(tables_dir))
-    recs = kept_text_records(decode_lines_of(spark, tables_dir))
+    lines = decode_lines_of(spark, tables_dir)
+    recs = kept_text_records(lines)
     existing = current(spark, VERSION_HISTORY_TABLE, root)
     mark = None if existing is None else existing.agg(F.max("through_received_at")).first()[0]
     fresh = version_history(touched_rows(recs, ["Sent_VIN"], "received_at", mark))
-    fresh = fresh.withColumn("through_received_at", recs.select(F.max("received_at")).scalar())
+    fresh = fresh.withColumn("through_received_at", lines.select(F.max("received_at")).scalar())
     merged = merge_history(existing, fresh, ["Sent_VIN"])
     return publish(spark, merged, VERSION_HISTORY_TABLE, root).select(*VERSION_HISTORY_COLUMNS)
 

@@ -3,6 +3,7 @@
 import pytest
 
 from conftest import data_dir
+from feedworks.plans import account_drawdown as D
 from feedworks.plans import account_layers as Y
 from feedworks.plans import account_logins as G
 from feedworks.plans import accounts as A
@@ -22,6 +23,8 @@ CASES = {
     "login_fetch_summary": (G.login_fetch_summary, AS.LOGIN_FETCH_SUMMARY_SQL, "account_fetches"),
     "login_account_churn": (G.login_account_churn, AS.LOGIN_ACCOUNT_CHURN_SQL, "account_fetches"),
     "login_month_end_portfolio": (G.login_month_end_portfolio, AS.LOGIN_MONTH_END_PORTFOLIO_SQL, "account_fetches"),
+    "login_stale_periods": (G.login_stale_periods, AS.LOGIN_STALE_PERIODS_SQL, "account_fetches"),
+    "account_max_drawdown": (D.account_max_drawdown, AS.ACCOUNT_MAX_DRAWDOWN_SQL, "account_fetches"),
     "accounts_layer_audit": (Y.accounts_layer_audit, AS.ACCOUNTS_LAYER_AUDIT_SQL, "account_fetches"),
     "vehicle_gap_fill": (V.vehicle_gap_fill, VS.VEHICLE_GAP_FILL_SQL, "decode_lines"),
     "vin_decode_latency": (R.vin_decode_latency, VS.VIN_DECODE_LATENCY_SQL, "decode_lines"),
