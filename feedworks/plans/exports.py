@@ -28,11 +28,15 @@ MERGE_BUCKETS = 32
 
 def export_records(files: DataFrame) -> DataFrame:
     """One row per record object of every export file, with its 0-based
-    position in the file; absent fields are null, ``''`` stays ``''``."""
+    position in the file; absent fields are null, ``''`` stays ``''``.
+
+    A file that can't be read as such fails the job with its name. One without
+    content (null) has no records."""
+    unreadable = F.raise_error(F.concat(F.lit("unreadable export file: "), "export_file"))
     is_ndjson = F.lower(F.col("export_file")).endswith(".ndjson")
     lines = F.filter(F.split(F.col("content"), r"\r?\n"), lambda s: F.btrim(s) != "")
-    ndjson_docs = F.transform(lines, lambda s: F.try_parse_json(s))
-    array_docs = as_array(F.try_parse_json(F.col("content")))
+    ndjson_docs = F.transform(lines, lambda s: F.coalesce(F.try_parse_json(s), unreadable))
+    array_docs = F.coalesce(as_array(F.try_parse_json("content")), F.when(F.col("content").isNotNull(), unreadable))
     docs = F.when(is_ndjson, ndjson_docs).otherwise(array_docs)
     exploded = files.select("export_file", "exported_at", F.posexplode(docs).alias("position", "rec"))
     objects = exploded.where(F.schema_of_variant("rec").startswith("OBJECT"))

@@ -11,6 +11,8 @@ micro-batch appends the rows it changed, and readers take each key's newest row.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -100,29 +102,34 @@ def streamed_latest(spark: SparkSession, root: str) -> DataFrame:
     return read_newest(spark, root, LATEST_TABLE, LATEST_SCHEMA, ["accountId"], order).select(*A.LATEST_COLUMNS)
 
 
-def accounts_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None) -> str:
-    """Run every stage once until caught up; returns the stages' root."""
+def accounts_stream(
+    spark: SparkSession,
+    tables_dir: str,
+    max_files_per_trigger: int | None = None,
+    stages: Sequence[Callable[[SparkSession, str], None]] = (silver_stream_to, gold_stream_to, latest_stream_to),
+) -> str:
+    """Land fetches in bronze, then run each of ``stages``, all until caught up;
+    returns the stages' root. Stages left out catch up when they next run."""
     root = stream_root(spark, tables_dir, "accounts")
     land_bronze_stream(spark, fetch_stream(spark, table_path(tables_dir, "account_fetches"), max_files_per_trigger), root)
-    silver_stream_to(spark, root)
-    gold_stream_to(spark, root)
-    latest_stream_to(spark, root)
+    for stage in stages:
+        stage(spark, root)
     return root
 
 
 def bronze_stream_landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = accounts_stream(spark, tables_dir)
+    root = accounts_stream(spark, tables_dir, stages=())
     return spark.read.parquet(f"{root}/bronze").select(*schemas.BRONZE.fieldNames())
 
 
 def silver_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    root = accounts_stream(spark, tables_dir)
+    root = accounts_stream(spark, tables_dir, stages=(silver_stream_to,))
     return spark.read.schema(schemas.SILVER_BY_SNAPSHOT).parquet(f"{root}/silver")
 
 
 def gold_stream_monthly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streamed_gold(spark, accounts_stream(spark, tables_dir))
+    return streamed_gold(spark, accounts_stream(spark, tables_dir, stages=(silver_stream_to, gold_stream_to)))
 
 
 def account_latest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return streamed_latest(spark, accounts_stream(spark, tables_dir))
+    return streamed_latest(spark, accounts_stream(spark, tables_dir, stages=(silver_stream_to, latest_stream_to)))

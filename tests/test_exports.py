@@ -1,6 +1,7 @@
 """Export-file jobs against DuckDB reference SQL."""
 
 import glob
+from datetime import datetime
 
 import pytest
 
@@ -52,3 +53,16 @@ def test_merge_touches_only_buckets_with_new_keys(spark, scratch):
     assert before < files() and len(files() - before) == 1
     got = {r["Sent_VIN"]: r["note"] for r in spark.read.parquet(f"{scratch}/t").collect()}
     assert len(got) == 501 and got["vin3"] == "first" and got["new"] == "later"
+
+
+def test_an_unreadable_export_fails_with_its_name(spark):
+    # Made-up files: one good, one without content, then one that is cut short on purpose.
+    def records(*files):
+        rows = [(name, datetime(2026, 1, 20), content) for name, content in files]
+        return X.export_records(spark.createDataFrame(rows, "export_file string, exported_at timestamp, content string")).collect()
+
+    good = [("a.json", '[{"Sent_VIN": "1"}]'), ("b.ndjson", '{"Sent_VIN": "2"}\n\n'), ("c.json", None), ("d.ndjson", None)]
+    assert [r["Sent_VIN"] for r in records(*good)] == ["1", "2"]
+    for bad in [("cut.json", '[{"Sent_VIN": "1"'), ("cut.ndjson", '{"Sent_VIN": "1"}\n{"Sent'), ("object.json", "{}")]:
+        with pytest.raises(Exception, match=f"unreadable export file: {bad[0]}"):
+            records(*good, bad)
