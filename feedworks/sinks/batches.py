@@ -34,7 +34,7 @@ LOG_SCHEMA = T.StructType(
 )
 
 
-def _log(spark: SparkSession, root: str, name: str) -> list[tuple[int, str]]:
+def _log(spark: SparkSession, root: str, name: str) -> list[tuple[int, str | None]]:
     """Committed ``(batch_id, path)`` pairs, first commit per batch id."""
     try:
         log = spark.read.schema(LOG_SCHEMA).json(f"{root}/{name}/{LOG_DIR}")
@@ -61,12 +61,38 @@ def write_batch(df: DataFrame, root: str, name: str, batch_id: int) -> bool:
         return False
     path = f"{root}/{name}/batch={batch_id}-{new_version_id()}"
     df.write.mode("errorifexists").parquet(path)
-    entry = [(batch_id, path, datetime.now(timezone.utc))]
-    spark.createDataFrame(entry, LOG_SCHEMA).coalesce(1).write.mode("append").json(f"{root}/{name}/{LOG_DIR}")
+    _commit(spark, root, name, {batch_id: path})
     return True
 
 
-def _read(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+def _commit(spark: SparkSession, root: str, name: str, paths: dict[int, str | None]) -> None:
+    """Add batches to the log, all or none of them. A batch without rows has no path."""
+    now = datetime.now(timezone.utc)
+    entries = spark.createDataFrame([(batch_id, path, now) for batch_id, path in paths.items()], LOG_SCHEMA)
+    entries.coalesce(1).write.mode("append").json(f"{root}/{name}/{LOG_DIR}")
+
+
+def committed(spark: SparkSession, root: str, name: str) -> set[int]:
+    """Ids of all committed batches."""
+    return {batch_id for batch_id, _ in _log(spark, root, name)}
+
+
+def write_batches(df: DataFrame, root: str, name: str, batch_ids: list[int]) -> None:
+    """Write several batches that are not yet committed with one job and commit each of them.
+
+    ``_batch`` holds the id of the batch that a row belongs to. Every batch gets
+    its own folder and log entry, as if it had been written alone."""
+    spark = df.sparkSession
+    path = f"{root}/{name}/batches-{new_version_id()}"
+    # Large batches are written by several tasks, and small ones share a task.
+    df.hint("rebalance", BATCH_COLUMN).write.mode("errorifexists").partitionBy(BATCH_COLUMN).parquet(path)
+    written = spark.read.schema(T.StructType([T.StructField(BATCH_COLUMN, T.LongType())])).parquet(path)
+    filled = {r[0] for r in written.distinct().collect()}
+    _commit(spark, root, name, {b: f"{path}/{BATCH_COLUMN}={b}" if b in filled else None for b in batch_ids})
+
+
+def _read(spark: SparkSession, paths: list[str | None], schema: T.StructType) -> DataFrame:
+    paths = [p for p in paths if p]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)

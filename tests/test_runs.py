@@ -1,6 +1,8 @@
 """Scheduled runs, sampling and backfill."""
 
+import json
 import math
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicle_runs as VR
 from feedworks.plans import vehicles as V
 from feedworks.session import work_dir
+from feedworks.sinks.batches import committed
 from feedworks.sinks.tables import current
 from helpers import rows_of
 
@@ -55,3 +58,30 @@ def test_backfill_takes_in_files_that_land_later_the_same_day(spark, scratch):
     got = VR.read_appended(spark, root, VR.BACKFILL_TABLE, VR.BACKFILL_SCHEMA).drop("loaded_on")
     assert got.select("Sent_VIN").distinct().count() == got.count()
     assert {r[0] for r in got.select("Sent_VIN").collect()} == {r[0] for r in V.text_vehicles(lines).select("Sent_VIN").collect()}
+
+
+def test_backfill_commits_each_day_with_jobs_that_do_not_grow_with_the_days(spark, scratch):
+    # Made-up decodes: every day repeats the first day's VIN and adds one of its own, except the second.
+    def lines_of(n_days):
+        start = datetime(2026, 1, 1, 12, tzinfo=timezone.utc)
+        vins = [["A"], ["A"], *[["A", f"D{k}"] for k in range(2, n_days)]]
+        line = [json.dumps([{"SearchCriteria": f"VIN:{v}", "Results": [{"Variable": "Make", "Value": str(k)}]} for v in vs]) for k, vs in enumerate(vins)]
+        rows = [(f"f{k}", k, text, start + timedelta(days=k)) for k, text in enumerate(line)]
+        return spark.createDataFrame(rows, "feed_file string, line_no long, line string, received_at timestamp")
+
+    def jobs_of(n_days):
+        group = f"backfill-{n_days}"
+        spark.sparkContext.setJobGroup(group, group)
+        days = {date(2026, 1, 1) + timedelta(days=k): 1 for k in range(n_days)}
+        assert VR.backfill_days(spark, lines_of(n_days), days, f"{scratch}/{n_days}") == sorted(days)
+        assert VR.backfill_days(spark, lines_of(n_days), days, f"{scratch}/{n_days}") == []
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    assert jobs_of(12) <= jobs_of(4) + 2
+    assert len(committed(spark, f"{scratch}/12", VR.BACKFILL_TABLE)) == 12
+    for n_days in (1, 2, 3, 12):  # the table as each day left it
+        below = (date(2026, 1, 1) + timedelta(days=n_days) - date(1970, 1, 1)).days << 40
+        table = VR.read_appended(spark, f"{scratch}/12", VR.BACKFILL_TABLE, VR.BACKFILL_SCHEMA, below)
+        want = [("A", "0", "2026-01-01"), *[(f"D{k}", str(k), f"2026-01-{k + 1:02d}") for k in range(2, n_days)]]
+        assert rows_of(table.select("Sent_VIN", "Make", "loaded_on")) == sorted(want)
