@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from feedworks.functions.text import strip_unicode, text_key
 from feedworks.functions.time import batch_date_from_path, utc_date
 from feedworks.operators import decode
-from feedworks.operators.decode import ARRIVAL_ORDER, POSITION
+from feedworks.operators.decode import ARRIVAL_ORDER, POSITION, repeated_files
 from feedworks.operators.sequence import merge_history, runs, touched_rows
 from feedworks.plans import lookup as L
 from feedworks.plans.vehicles import decode_lines_of, decode_record_facts, delivered_lines_of, text_vehicles
@@ -340,18 +340,6 @@ def distinct_vins_daily_approx(spark: SparkSession, tables_dir: str, rsd: float
     ).where(F.col("batch_date").isNotNull())
 
 
-def repeated_files(lines: DataFrame) -> DataFrame:
-    """``feed_file`` of every file with a line that was delivered more than once.
-
-    Tasks mark the line numbers they meet in bitmaps (4 KB per 32,768 lines of a file),
-    so no line is shuffled and only two columns are read."""
-    marks = F.bitmap_construct_agg(F.bitmap_bit_position("line_no"))
-    parts = lines.groupBy("feed_file", F.bitmap_bucket_number("line_no")).agg(
-        F.count("*").alias("n"), F.bitmap_count(marks).alias("n_distinct")
-    )
-    return parts.where("n > n_distinct").select("feed_file").distinct()
-
-
 def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
     """Values of ``column`` that hold at least ``share`` of all rows:
     ``column, est_count, n_total``.

@@ -14,7 +14,7 @@ hot VIN ships one row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedworks import schemas
@@ -102,18 +102,34 @@ def key_comparison(lines: DataFrame) -> DataFrame:
     )
 
 
+def _last_of_each_variable(items: Column) -> Column:
+    """The last object item of every ``Variable``, as structs ``variable, k, value``."""
+    named = F.filter(items, lambda i: i["is_object"] & i["variable"].isNotNull())
+    value = lambda i: F.when(~i["has_value"], F.lit("")).otherwise(i["value"])
+    ordered = F.sort_array(F.transform(named, lambda i, k: F.struct(i["variable"].alias("variable"), k.alias("k"), value(i).alias("value"))))
+    # The outer transform binds the sorted array, which is so computed once per record.
+    return F.transform(
+        F.array(ordered), lambda s: F.filter(s, lambda x, k: ~F.get(s, k + 1)["variable"].eqNullSafe(x["variable"]))
+    )[0]
+
+
 def attributes_long(lines: DataFrame) -> DataFrame:
     """Every decoded variable of every kept record, one row per record and
-    distinct variable name, valued by the name's last item."""
-    recs = decode.records(lines).where(F.col("criteria_kind") == "string")
-    recs = recs.withColumn("Sent_VIN", text_key("search_criteria"))
-    recs = recs.where(F.col("Sent_VIN").isNotNull() & ~decode.has_item_without_variable())
-    named = F.filter("items", lambda i: i["is_object"] & i["variable"].isNotNull())
-    rows = recs.select(*POSITION, "Sent_VIN", F.posexplode(named).alias("k", "item"))
-    value = F.when(~F.col("item.has_value"), F.lit("")).otherwise(F.col("item.value"))
-    # The last item of each name wins. The same aggregate merges lines delivered
-    # twice, on narrow rows instead of whole records with their items.
-    return rows.groupBy(*POSITION, "Sent_VIN", F.col("item.variable").alias("variable")).agg(F.max_by(value, "k").alias("value"))
+    distinct variable name, valued by the name's last item.
+
+    Only rows of files delivered more than once are shuffled, to merge the copies
+    of a line; all others leave the task that parsed them."""
+    repeated = F.broadcast(decode.repeated_files(lines).withColumnRenamed("feed_file", "repeated"))
+    in_repeated = F.col("feed_file").eqNullSafe(F.col("repeated"))
+
+    def rows(part: DataFrame) -> DataFrame:
+        recs = decode.records(part).withColumn("Sent_VIN", decode.kept_text_key()).where(F.col("Sent_VIN").isNotNull())
+        return recs.select(*POSITION, "Sent_VIN", F.inline(_last_of_each_variable(F.col("items"))))
+
+    once = rows(lines.join(repeated, in_repeated, "left_anti")).drop("k")
+    copies = rows(lines.join(repeated, in_repeated, "left_semi"))
+    merged = copies.groupBy(*POSITION, "Sent_VIN", "variable").agg(F.max_by("value", "k").alias("value"))
+    return once.unionByName(merged)
 
 
 # ---------------------------------------------------------------- loads

@@ -1,5 +1,6 @@
 """Vehicle loads and reports against DuckDB and against hand-built lines."""
 
+import json
 from datetime import datetime
 
 import duckdb
@@ -154,3 +155,18 @@ def test_dedup_any_picks_one_typed_record_per_vin(spark):
 
     candidates = set(rows_of(decode.vehicle_columns(decode.typed_records(decode.records(lines)))))
     assert all(r in candidates for r in anyrow)
+
+
+def test_attribute_rows_of_files_delivered_once_stay_in_their_task(spark):
+    # Made-up decodes in four partitions, one file each; f3 is delivered twice. A later item of a name wins, also without a value.
+    items = [("b", "1"), ("a", "2"), ("b", "3"), ("B", None), ("a ", "4")]
+    line = json.dumps({"SearchCriteria": "VIN:X", "Results": [*[{"Variable": n, "Value": v} for n, v in items], {"Variable": "a"}, 5]})
+    files = spark.range(0, 4, 1, 4).select(
+        F.concat(F.lit("f"), "id").alias("feed_file"), F.lit(1).cast("long").alias("line_no"), F.lit(line).alias("line"), F.current_timestamp().alias("received_at")
+    )
+    got = V.attributes_long(files.unionAll(files.where("feed_file = 'f3'"))).withColumn("task", F.spark_partition_id()).collect()
+    want = {("a", ""), ("b", "3"), ("B", None), ("a ", "4")}
+    for f in ("f0", "f1", "f2", "f3"):
+        rows = [(r["variable"], r["value"]) for r in got if r["feed_file"] == f]
+        assert len(rows) == 4 and set(rows) == want
+    assert len({r["task"] for r in got if r["feed_file"] != "f3"}) == 3
