@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from feedworks.functions.time import run_stamp, utc_month, utc_year
 from feedworks.plans import accounts as A
-from feedworks.sinks.named_files import write_named_files
+from feedworks.sinks.named_files import read_named_files, write_named_files
 from feedworks.sinks.tables import publish, version_path
 
 
@@ -27,9 +27,8 @@ def write_snapshot_files(bronze: DataFrame, path: str) -> None:
 
 
 def read_snapshot_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every JSON document below ``path`` as one ``payload`` row, whatever its shape."""
-    files = spark.read.option("recursiveFileLookup", True).text(path, wholetext=True)
-    return files.select(F.col("value").alias("payload"))
+    """Every JSON document in the folders of ``path`` as one ``payload`` row, whatever its shape."""
+    return read_named_files(spark, path).select(F.col("content").alias("payload"))
 
 
 def silver_snapshot_files(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -82,6 +82,15 @@ def test_snapshot_files_carry_the_names_of_their_snapshots(spark, scratch):
     assert not list(Path(scratch, "files").glob("_staging*"))
 
 
+def test_named_files_are_listed_by_tasks(spark, scratch):
+    # Made-up documents, of which one is larger than a task holds at once; one name is no plain ASCII.
+    want = [("d1/a.json", "1\n"), ("d1/b ü.json", "x" * (9 << 20)), ("d2/a.json", "{}"), ("d2/e/a.json", "ü")]
+    write_named_files(spark.createDataFrame(want, "name string, content string"), f"{scratch}/files")
+    got = Y.read_snapshot_files(spark, f"{scratch}/files")
+    assert got.inputFiles() == []  # the plan holds no list of files
+    assert sorted(r[0] for r in got.collect()) == sorted(c for _, c in want)
+
+
 def test_a_failed_write_of_named_files_is_not_marked_complete(spark, scratch):
     # Made-up rows; the name of one fails while it is written.
     rows = spark.range(4).select(F.when(F.col("id") < 3, "a").otherwise(F.raise_error(F.lit("no name"))).alias("name"), F.lit("x").alias("content"))
