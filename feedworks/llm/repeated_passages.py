@@ -236,18 +236,22 @@ def _windows_seen_before(runs: DataFrame, length: int) -> DataFrame:
     return windows.join(first, "window").where(F.struct("id", "from") > F.col("first")).select("id", "from", (F.col("from") + length).alias("to"))
 
 
-def repeated_spans(docs: DataFrame, length: int = LENGTH, max_runs_sorted: int = MAX_RUNS_SORTED) -> DataFrame:
-    """``(id, from, to)``: byte ranges of ``docs`` (``id, bytes``) that repeat earlier text. Ranges may overlap."""
-    runs = docs.mapInArrow(_scan_runs(length, GRAM), _RUNS)
+def _repeated_runs(runs: DataFrame) -> DataFrame:
+    """Runs whose anchor occurs again: whether each is the ``first`` of its equals, and how many ``different`` ones its anchor has."""
     anchor = Window.partitionBy("anchor", "known")
     equal = Window.partitionBy("anchor", "known", "run", "run2", "windows").orderBy("id", "start")
-    runs = (
-        runs.withColumn("first", (F.rank().over(equal) == 1) & ~F.col("known"))
+    return (
+        runs.repartition("anchor", "known")  # serves both windows, which would otherwise shuffle all runs once each
+        .withColumn("first", (F.rank().over(equal) == 1) & ~F.col("known"))
         .withColumns({"total": F.count("*").over(anchor), "different": F.count_if("first").over(anchor)})
         .where("known or total > 1")
         .select("id", "start", "windows", "anchor", "first", "different")
     )
-    runs = stored(runs, "repeated-runs")
+
+
+def repeated_spans(docs: DataFrame, length: int = LENGTH, max_runs_sorted: int = MAX_RUNS_SORTED) -> DataFrame:
+    """``(id, from, to)``: byte ranges of ``docs`` (``id, bytes``) that repeat earlier text. Ranges may overlap."""
+    runs = stored(_repeated_runs(docs.mapInArrow(_scan_runs(length, GRAM), _RUNS)), "repeated-runs")
     whole = runs.where(~F.col("first")).select(
         "id", F.col("start").cast("long").alias("from"), (F.col("start") + F.col("windows") + F.lit(length - 1)).cast("long").alias("to")
     )

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from feedworks.llm.line_spread import remove_widespread_lines
-from feedworks.llm.repeated_passages import remove_repeats
+from feedworks.llm.repeated_passages import _RUNS, _repeated_runs, remove_repeats
 
 DOC = "doc_id long, text string, source string"
 
@@ -76,3 +76,11 @@ def test_widespread_lines_are_those_on_enough_sites(spark):
         kept = [x for x in lines if x.strip() not in common]
         want.append((i, len(lines), len(lines) - len(kept), None if text is None else "\n".join(kept)))
     assert sorted(map(tuple, got), key=repr) == sorted(want, key=repr)
+
+
+def test_runs_are_shuffled_once(spark):
+    # Made-up runs: two equal ones and another with the same anchor, one known to repeat, one with its own anchor.
+    rows = [(1, 0, 5, 7, 1, 1, False), (2, 3, 5, 7, 1, 1, False), (3, 0, 4, 7, 2, 2, False), (4, 0, 9, 4, 4, 4, True), (5, 0, 5, 8, 1, 1, False)]
+    runs = _repeated_runs(spark.createDataFrame(rows, _RUNS))
+    assert runs._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r["id"], r["first"], r["different"]) for r in runs.collect()) == [(1, True, 2), (2, False, 2), (3, True, 2), (4, False, 0)]
