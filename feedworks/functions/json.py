top_models_stream: decode only the feed items that a vehicle needs

Symptom: top_models_stream spends nearly all its time reading decode lines, at about 0.6 ms of CPU a line, so its cost follows the number of lines steeply.
Evidence: a profile over 72,000 lines shows a quarter of the time in parsing JSON. Most of the rest derives types and texts for every item of every record, with a cast of its own for each item, although a vehicle keeps ten attributes.
Fix: an array is cast to structs of its named members at once, and the facts of single items are derived after the records are listed, so Spark leaves them out where nothing reads them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 754 -> 652 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 49 -> 38 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3360 -> 2201 s, shuffle 0.84 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 2.49 -> 2.49 GB, longest task 103 -> 70 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 855 -> 623 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 54 -> 34 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -44,11 +44,17 @@ def parse_json_line(line: Column | str) -> Column:
     return parse_json_text(line, UNICODE_WHITESPACE)
 
 
-def as_array(v: Column | str) -> Column:
-    """The elements of a JSON array as ``array<variant>``, else null."""
-    return F.try_variant_get(_col(v), "$", "array<variant>")
+def _struct_type(names: list[str]) -> str:
+    return f"struct<{', '.join(f'`{n}`: variant' for n in names)}>"
 
 
+def as_array(v: Column | str, names: list[str] | None = None) -> Column:
+    """The elements of a JSON array as ``array<variant>``, else null.
+
+    With ``names``, every element is a struct of its named members, as
+    :func:`members` gives it. This takes one cast for the whole array."""
+    return F.try_variant_get(_col(v), "$", f"array<{_struct_type(names) if names else 'variant'}>")
+
 
 def json_type(v: Column | str) -> Column:
     """Coarse JSON type of a variant: ``string``, ``number``, ``boolean``,
@@ -84,5 +90,4 @@ def members(v: Column | str, names: list[str]) -> Column:
     value is not an object; a member is SQL null when absent and a variant
     null when it is JSON ``null``.
     """
-    fields = ", ".join(f"`{n}`: variant" for n in names)
-    return F.try_variant_get(_col(v), "$", f"struct<{fields}>")
+    return F.try_variant_get(_col(v), "$", _struct_type(names))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedworks.functions.json import as_array, members, parse_json_line
+from feedworks.functions.json import as_array, members, parse_json_line, value_as_text
 from feedworks.functions.text import UNICODE_WHITESPACE, digits_to_long, lenient_float, text_key, typed_key
 from feedworks.schemas import (
     ATTRIBUTE_COLUMNS,
@@ -46,7 +46,7 @@ def line_kind(line: Column | str, parsed: Column | str) -> Column:
     kind, which is far cheaper than inspecting the decoded value."""
     line = F.col(line) if isinstance(line, str) else line
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    first = F.substring(F.btrim(line, F.lit(UNICODE_WHITESPACE)), 1, 1)
+    first = F.substring(F.ltrim(line, F.lit(UNICODE_WHITESPACE)), 1, 1)
     return (
         F.when(parsed.isNull(), "invalid")
         .when(first == "{", "object")
@@ -62,49 +62,31 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return with_doc.withColumn("kind", line_kind("line", "doc"))
 
 
-def _item_facts(x: Column) -> Column:
-    """Facts of one ``Results`` element, from its ``Variable``/``Value`` struct."""
-    m = x["m"]
-    var_type, val_type = x["var_type"], x["val_type"]
-    return F.struct(
-        m.isNotNull().alias("is_object"),
-        m["Variable"].isNotNull().alias("has_variable"),
-        F.when(var_type == "STRING", F.variant_get(m["Variable"], "$", "string")).alias("variable"),
-        m["Value"].isNotNull().alias("has_value"),
-        F.when(val_type == "VOID", F.lit(None).cast("string"))
-        .when(val_type == "STRING", F.variant_get(m["Value"], "$", "string"))
-        .otherwise(F.to_json(m["Value"]))
-        .alias("value"),
-    )
-
+def _item_facts(items: Column) -> Column:
+    """Facts of every ``Results`` element, from its ``Variable``/``Value`` struct.
 
-def _items(results: Column) -> Column:
-    """``Results`` as an array of item facts (null unless it is an array).
-
-    Each stage is its own ``transform`` so that a decoded member is computed
-    once per item: lambda variables defeat common-subexpression elimination.
+    The types have a ``transform`` of their own so that each is computed once per
+    item: lambda variables defeat common-subexpression elimination.
     """
-    raw = F.transform(as_array(results), lambda it: members(it, ["Variable", "Value"]))
-    typed = F.transform(
-        raw,
-        lambda m: F.struct(
-            m.alias("m"),
-            F.schema_of_variant(m["Variable"]).alias("var_type"),
-            F.schema_of_variant(m["Value"]).alias("val_type"),
+    typed = F.transform(items, lambda m: F.struct(m.alias("m"), F.schema_of_variant(m["Variable"]).alias("var_type")))
+    return F.transform(
+        typed,
+        lambda x: F.struct(
+            x["m"].isNotNull().alias("is_object"),
+            x["m"]["Variable"].isNotNull().alias("has_variable"),
+            F.when(x["var_type"] == "STRING", F.variant_get(x["m"]["Variable"], "$", "string")).alias("variable"),
+            x["m"]["Value"].isNotNull().alias("has_value"),
+            value_as_text(x["m"]["Value"]).alias("value"),
         ),
     )
-    return F.transform(typed, _item_facts)
 
 
-def _last_named(items: Column) -> Column:
-    """For each of the 10 attribute names, the last object item carrying
-    exactly that ``Variable`` (null if none), as one array in name order."""
-    names = [v for v, _ in VEHICLE_ATTRIBUTES]
-    named = F.filter(items, lambda i: i["is_object"] & i["variable"].isin(names))
-    return F.transform(
-        F.array(*[F.lit(n) for n in names]),
-        lambda n: F.try_element_at(F.filter(named, lambda i: i["variable"] == n), F.lit(-1)),
-    )
+def _last_named(items: Column, backwards: Column) -> Column:
+    """For each of the 10 attribute names, the last item carrying exactly that
+    ``Variable`` (null if none), as one array in name order. ``backwards`` lists
+    the items' ``Variable`` texts from last to first."""
+    position = lambda name: F.size(backwards) - F.array_position(backwards, F.lit(name)).cast("int")
+    return F.array(*[F.get(items, position(v)) for v, _ in VEHICLE_ATTRIBUTES])
 
 
 def _criteria_kind(sc: Column, sc_type: Column) -> Column:
@@ -126,10 +108,9 @@ def _results_kind(res: Column, items: Column) -> Column:
     )
 
 
-def _record_facts(elements: Column) -> Column:
+def _record_facts(recs: Column) -> Column:
     """Per element of a line: null for a non-object, else a struct of the
-    record's key and ``Results`` facts, computed in stages (see ``_items``)."""
-    recs = F.transform(elements, lambda e: members(e, ["SearchCriteria", "Results"]))
+    record's key and ``Results`` facts, computed in stages (see ``_item_facts``)."""
     staged = F.transform(
         recs,
         lambda r: F.when(
@@ -138,32 +119,24 @@ def _record_facts(elements: Column) -> Column:
                 r["SearchCriteria"].alias("sc"),
                 F.schema_of_variant(r["SearchCriteria"]).alias("sc_type"),
                 r["Results"].alias("res"),
-                _items(r["Results"]).alias("items"),
+                as_array(r["Results"], ["Variable", "Value"]).alias("items"),
             ),
         ),
     )
-    with_named = F.transform(
-        staged, lambda x: F.when(x.isNotNull(), F.struct(x.alias("x"), _last_named(x["items"]).alias("last")))
-    )
     return F.transform(
-        with_named,
-        lambda y: F.when(
-            y.isNotNull(),
+        staged,
+        lambda x: F.when(
+            x.isNotNull(),
             F.struct(
-                _criteria_kind(y["x"]["sc"], y["x"]["sc_type"]).alias("criteria_kind"),
-                F.when(y["x"]["sc_type"] == "STRING", F.variant_get(y["x"]["sc"], "$", "string")).alias(
-                    "search_criteria"
-                ),
-                _results_kind(y["x"]["res"], y["x"]["items"]).alias("results_kind"),
-                F.size(F.filter(y["x"]["items"], lambda i: i["is_object"])).alias("n_objects"),
+                _criteria_kind(x["sc"], x["sc_type"]).alias("criteria_kind"),
+                F.when(x["sc_type"] == "STRING", F.variant_get(x["sc"], "$", "string")).alias("search_criteria"),
+                _results_kind(x["res"], x["items"]).alias("results_kind"),
+                F.size(F.filter(x["items"], lambda i: i.isNotNull())).alias("n_objects"),
                 F.coalesce(
-                    F.exists(y["x"]["items"], lambda i: i["is_object"] & ~i["has_variable"]), F.lit(False)
+                    F.exists(x["items"], lambda i: i.isNotNull() & i["Variable"].isNull()), F.lit(False)
                 ).alias("item_without_variable"),
-                F.coalesce(F.exists(y["x"]["items"], lambda i: ~i["is_object"]), F.lit(False)).alias(
-                    "non_object_item"
-                ),
-                y["x"]["items"].alias("items"),
-                y["last"].alias("last"),
+                F.coalesce(F.exists(x["items"], lambda i: i.isNull()), F.lit(False)).alias("non_object_item"),
+                x["items"].alias("items"),
             ),
         ),
     )
@@ -175,8 +148,6 @@ RECORD_COLUMNS = [
     "results_kind",
     "item_without_variable",
     "non_object_item",
-    "items",
-    "last",
 ]
 
 
@@ -184,8 +155,8 @@ def line_facts(shape: str = "any") -> Column:
     """The record facts of a parsed line, one struct per element; null where
     the element is no object, and no array for a line of another shape."""
     doc, kind = F.col("doc"), F.col("kind")
-    arrays = F.when(kind == "array", as_array(doc))
-    objects = F.when(kind == "object", F.array(doc))
+    arrays = F.when(kind == "array", as_array(doc, ["SearchCriteria", "Results"]))
+    objects = F.when(kind == "object", F.array(members(doc, ["SearchCriteria", "Results"])))
     return _record_facts({"any": F.coalesce(arrays, objects), "array": arrays, "object": objects}[shape])
 
 
@@ -212,11 +183,12 @@ def records(
     search_criteria, results_kind, n_items, item_without_variable,
     non_object_item, items, last``. ``items`` lists one struct of facts per
     element of ``Results``; ``last`` holds, per attribute name, the last
-    object item with that ``Variable``. ``keep`` names extra line columns to
-    carry along (e.g. ``line``).
+    object item with that ``Variable``, as its ``Variable`` and ``Value``.
+    ``keep`` names extra line columns to carry along (e.g. ``line``).
 
-    All record facts are computed inside the generator's input, once per
-    line, so later filters read plain columns instead of re-decoding JSON.
+    The facts that filters need are computed inside the generator's input, once
+    per line, so later filters read plain columns instead of re-decoding JSON.
+    ``items`` and ``last`` are computed after it, and only where a caller uses them.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
@@ -235,7 +207,7 @@ def records(
         *keep,
         F.posexplode(line_facts(shape)).alias("element", "r"),
     ).where(F.col("r").isNotNull())
-    return exploded.select(
+    recs = exploded.select(
         "feed_file",
         "line_no",
         "received_at",
@@ -243,7 +215,11 @@ def records(
         *keep,
         *[F.col(f"r.{c}").alias(c) for c in RECORD_COLUMNS],
         F.when(F.col("r.results_kind") == "array", F.col("r.n_objects").cast("long")).alias("n_items"),
+        F.col("r.items").alias("_items"),
+        F.reverse(F.transform("r.items", lambda i: F.try_variant_get(i["Variable"], "$", "string"))).alias("_backwards"),
     )
+    items, last = _item_facts(F.col("_items")), _last_named(F.col("_items"), F.col("_backwards"))
+    return recs.withColumns({"items": items, "last": last}).drop("_items", "_backwards")
 
 
 def has_item_without_variable() -> Column:
@@ -261,8 +237,8 @@ def text_attributes(last: Column | str = "last") -> list[Column]:
     last = F.col(last) if isinstance(last, str) else last
     out = []
     for k, (_, column) in enumerate(VEHICLE_ATTRIBUTES):
-        item = last[k]
-        out.append(F.when(item.isNull() | ~item["has_value"], F.lit("")).otherwise(item["value"]).alias(column))
+        value = last[k]["Value"]
+        out.append(F.when(value.isNull(), F.lit("")).otherwise(value_as_text(value)).alias(column))
     return out
 
 
@@ -272,8 +248,7 @@ def typed_attributes(last: Column | str = "last") -> list[Column]:
     last = F.col(last) if isinstance(last, str) else last
     out = []
     for k, (_, column) in enumerate(VEHICLE_ATTRIBUTES):
-        item = last[k]
-        value = F.when(item.isNotNull() & item["has_value"], item["value"])
+        value = value_as_text(last[k]["Value"])
         if column in TYPED_INTEGER_COLUMNS:
             value = digits_to_long(value)
         elif column in TYPED_FLOAT_COLUMNS:

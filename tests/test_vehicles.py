@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from feedworks import schemas
+from feedworks.operators import decode
 from feedworks.plans import vehicle_reports as R
 from feedworks.plans import vehicles as V
 from feedworks.plans import vehicles_sql as VS
@@ -85,6 +86,26 @@ def test_record_rules_of_both_profiles(spark):
     assert typed["FFF"]["Make"] is None and typed["GGG"]["Make"] is None
 
 
+def test_attributes_come_from_the_last_item_of_their_name(spark):
+    items = '{"Variable":"Make","Value":"first"},null,7,{"Variable":7,"Value":"x"},{"Variable":null,"Value":"x"},{"Variable":{"Make":1}},'
+    items += '{"Variable":"Make","Value":{"a":[1,null]}},{"Variable":"make","Value":"x"},{"Variable":"Model","Value":12},{"Variable":"Trim","Value":null}'
+    lines = [f'{{"SearchCriteria":"VIN:A","Results":[{items}]}}', '{"SearchCriteria":"VIN:B","Results":{"Variable":"Make","Value":"x"}}']
+    got = {r["Sent_VIN"]: r for r in V.text_vehicles(lines_df(spark, [*lines, f"[[{lines[0]}]]"])).collect()}
+    assert [got["A"][c] for c in ("Make", "Model", "Trim", "Model_Year")] == ['{"a":[1,null]}', "12", None, ""]
+    assert {got["B"][c] for c in schemas.ATTRIBUTE_COLUMNS} == {""}
+    facts = decode.records(lines_df(spark, lines)).orderBy("line_no").select("n_items", "results_kind", "item_without_variable", "non_object_item", "items").collect()
+    assert [tuple(r)[:4] for r in facts] == [(8, "array", False, True), (None, "other", False, False)]
+    assert [i["variable"] for i in facts[0]["items"]] == ["Make", None, None, None, None, None, "Make", "make", "Model", "Trim"]
+
+
+def test_vehicle_loads_leave_out_facts_of_single_items(spark):
+    """Facts of every item cost more than parsing the line; loads need ten items only."""
+    lines = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[]}'])
+    plan = lambda df: df._jdf.queryExecution().optimizedPlan().toString()
+    assert "has_variable" in plan(decode.records(lines).select("items"))
+    assert "has_variable" not in plan(V.text_vehicles(lines)) + plan(V.typed_vehicles(lines))
+
+
 def test_fail_fast_load_names_the_faulty_line(spark, tmp_path):
     good = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[]}'])
     assert [r["Sent_VIN"] for r in V.strict_text_vehicles(good).collect()] == ["A"]
