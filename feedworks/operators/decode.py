export_feed_diff: look up the ten attributes in code that gets compiled

Symptom: export_feed_diff spends about nine tenths of its CPU seconds reading the decode feed, so its cost follows the number of lines.
Evidence: a profile shows a fifth of the decoding time in one generated method of 13,993 bytes. The JVM compiles no method of more than 8,000 bytes, so it ran interpreted.
Fix: one array expression looks up all ten attributes and their texts, in place of code written out for each of them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 707 -> 469 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 109 -> 109 MB; at 6 GB of input CPU 3346 -> 1984 s, shuffle 0.88 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 2.53 -> 2.53 GB, longest task 103 -> 61 s, peak JVM execution memory of a task 254 -> 254 MB; with hot keys, at 1 GB of input CPU 641 -> 498 s, shuffle 0.14 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 50 -> 36 s, peak JVM execution memory of a task 109 -> 109 MB.

@@ -82,11 +82,16 @@ def _item_facts(items: Column) -> Column:
 
 
 def _last_named(items: Column, backwards: Column) -> Column:
-    """For each of the 10 attribute names, the last item carrying exactly that
-    ``Variable`` (null if none), as one array in name order. ``backwards`` lists
-    the items' ``Variable`` texts from last to first."""
-    position = lambda name: F.size(backwards) - F.array_position(backwards, F.lit(name)).cast("int")
-    return F.array(*[F.get(items, position(v)) for v, _ in VEHICLE_ATTRIBUTES])
+    """For each of the 10 attribute names, whether the last item carrying exactly
+    that ``Variable`` has a ``Value``, and its text, as one array in name order.
+    ``backwards`` lists the items' ``Variable`` texts from last to first.
+
+    One expression serves all names: written out per name, the generated code
+    outgrows what the JVM compiles, and runs interpreted."""
+    names = F.array(*[F.lit(v) for v, _ in VEHICLE_ATTRIBUTES])
+    position = lambda name: F.size(backwards) - F.array_position(backwards, name).cast("int")
+    values = F.transform(names, lambda name: F.get(items, position(name))["Value"])
+    return F.transform(values, lambda v: F.struct(v.isNotNull().alias("has_value"), value_as_text(v).alias("value")))
 
 
 def _criteria_kind(sc: Column, sc_type: Column) -> Column:
@@ -183,7 +188,7 @@ def records(
     search_criteria, results_kind, n_items, item_without_variable,
     non_object_item, items, last``. ``items`` lists one struct of facts per
     element of ``Results``; ``last`` holds, per attribute name, the last
-    object item with that ``Variable``, as its ``Variable`` and ``Value``.
+    object item with that ``Variable``, as ``has_value`` and ``value``.
     ``keep`` names extra line columns to carry along (e.g. ``line``).
 
     The facts that filters need are computed inside the generator's input, once
@@ -237,8 +242,7 @@ def text_attributes(last: Column | str = "last") -> list[Column]:
     last = F.col(last) if isinstance(last, str) else last
     out = []
     for k, (_, column) in enumerate(VEHICLE_ATTRIBUTES):
-        value = last[k]["Value"]
-        out.append(F.when(value.isNull(), F.lit("")).otherwise(value_as_text(value)).alias(column))
+        out.append(F.when(last[k]["has_value"], last[k]["value"]).otherwise(F.lit("")).alias(column))
     return out
 
 
@@ -248,7 +252,7 @@ def typed_attributes(last: Column | str = "last") -> list[Column]:
     last = F.col(last) if isinstance(last, str) else last
     out = []
     for k, (_, column) in enumerate(VEHICLE_ATTRIBUTES):
-        value = value_as_text(last[k]["Value"])
+        value = last[k]["value"]
         if column in TYPED_INTEGER_COLUMNS:
             value = digits_to_long(value)
         elif column in TYPED_FLOAT_COLUMNS:

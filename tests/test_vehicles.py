@@ -106,6 +106,14 @@ def test_vehicle_loads_leave_out_facts_of_single_items(spark):
     assert "has_variable" not in plan(V.text_vehicles(lines)) + plan(V.typed_vehicles(lines))
 
 
+def test_generated_code_of_vehicle_loads_is_compiled(spark):
+    """The JVM leaves methods of more than 8,000 bytes interpreted."""
+    recs = decode.records(V.decode_lines_of(spark, data_dir("sf0.001")))
+    for kept in (decode.text_records(recs), decode.typed_records(recs)):
+        stages = kept._jdf.queryExecution().debug().codegenToSeq()
+        assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
+
+
 def test_fail_fast_load_names_the_faulty_line(spark, tmp_path):
     good = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[]}'])
     assert [r["Sent_VIN"] for r in V.strict_text_vehicles(good).collect()] == ["A"]
