vehicle_text_load_array_lines: parse only the lines that hold an array

Symptom: vehicle_text_load_array_lines reads array lines only, yet its cost follows the number of all lines.
Evidence: the shape of a line was tested after parsing, so every line holding a single object was validated, decoded and then dropped.
Fix: where invalid lines are dropped anyway, lines are filtered by their first character before they are parsed. The strict load still parses every line.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 541 -> 346 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 44 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB; at 6 GB of input CPU 2390 -> 1428 s, shuffle 0.54 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 2.46 -> 2.46 GB, longest task 77 -> 53 s, peak JVM execution memory of a task 151 -> 151 MB; with hot keys, at 1 GB of input CPU 541 -> 360 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.41 -> 0.41 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 71 -> 71 MB.

@@ -26,6 +26,7 @@ ARRIVAL_ORDER = ["received_at", "feed_file", "line_no", "element"]
 POSITION = ["feed_file", "line_no", "element"]
 
 SHAPES = ("any", "array", "object")
+OPENING = {"array": "[", "object": "{"}
 
 
 def repeated_files(lines: DataFrame) -> DataFrame:
@@ -40,17 +41,21 @@ def repeated_files(lines: DataFrame) -> DataFrame:
     return parts.where("n > n_distinct").select("feed_file").distinct()
 
 
+def _first_character(line: Column) -> Column:
+    return F.substring(F.ltrim(line, F.lit(UNICODE_WHITESPACE)), 1, 1)
+
+
 def line_kind(line: Column | str, parsed: Column | str) -> Column:
     """``invalid``, ``object``, ``array`` or ``scalar`` (strings, numbers,
     booleans and ``null``). A valid document's first character fixes its
     kind, which is far cheaper than inspecting the decoded value."""
     line = F.col(line) if isinstance(line, str) else line
     parsed = F.col(parsed) if isinstance(parsed, str) else parsed
-    first = F.substring(F.ltrim(line, F.lit(UNICODE_WHITESPACE)), 1, 1)
+    first = _first_character(line)
     return (
         F.when(parsed.isNull(), "invalid")
-        .when(first == "{", "object")
-        .when(first == "[", "array")
+        .when(first == OPENING["object"], "object")
+        .when(first == OPENING["array"], "array")
         .otherwise("scalar")
     )
 
@@ -200,6 +205,9 @@ def records(
     if on_error not in ("drop", "fail"):
         raise ValueError(f"on_error must be 'drop' or 'fail', got {on_error!r}")
     keep = keep or []
+    if shape != "any" and on_error == "drop":
+        # A line of another shape has no records, so it isn't parsed.
+        lines = lines.where(_first_character(F.col("line")) == OPENING[shape])
     parsed = parse_lines(lines)
     if on_error == "fail":
         # The check runs inside the scan's stage: the first invalid line a

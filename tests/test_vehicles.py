@@ -114,6 +114,16 @@ def test_generated_code_of_vehicle_loads_is_compiled(spark):
         assert max(stages.apply(i)._3().maxMethodCodeSize() for i in range(stages.size())) <= 8000
 
 
+def test_only_lines_of_the_wanted_shape_are_parsed(spark):
+    lines = ['{"SearchCriteria":"VIN:A"}', '\u3000 [{"SearchCriteria":"VIN:B"},[]]', "[{bad", "{bad", "", "7", None, ' {"SearchCriteria":"VIN:C"}']
+    keys = lambda shape: [r[0] for r in decode.records(lines_df(spark, lines), shape).orderBy("line_no").select("search_criteria").collect()]
+    assert (keys("any"), keys("array"), keys("object")) == (["VIN:A", "VIN:B", "VIN:C"], ["VIN:B"], ["VIN:A", "VIN:C"])
+    plan = V.vehicle_text_load_array_lines(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.rindex("parseJson") < plan.rindex("Filter")  # inputs stand below what reads them
+    with pytest.raises(Exception, match=r"line_no 4"):
+        V.strict_text_vehicles(lines_df(spark, [*lines[:2], "[]", "{bad"]), "array").collect()
+
+
 def test_fail_fast_load_names_the_faulty_line(spark, tmp_path):
     good = lines_df(spark, ['{"SearchCriteria":"VIN:A","Results":[]}'])
     assert [r["Sent_VIN"] for r in V.strict_text_vehicles(good).collect()] == ["A"]
